@@ -24,7 +24,8 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
                   extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings (and no web UI)."""
     b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false") \
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config("spark.driver.memory", "8g")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config("spark.driver.memory", "8g") \
+        .config("spark.ui.showConsoleProgress", "false")
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
