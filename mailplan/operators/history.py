@@ -51,8 +51,9 @@ def top_files_per_offer(history: DataFrame, k: int = 5) -> DataFrame:
     g = ["recommendation_date", "campaign_name"]
     w = Window.partitionBy(*g).orderBy(F.col("volume").desc(), F.col("id").asc())
     ranked = history.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k + 1)
-    more = ranked.groupBy(*g).agg((F.max("rank") > k).alias("truncated"))
-    return (ranked.where(F.col("rank") <= k).join(more, g)
+    # Same partitioning as the ranking, so no second shuffle; null keys stay groups.
+    more = F.max("rank").over(Window.partitionBy(*g)) > k
+    return (ranked.withColumn("truncated", more).where(F.col("rank") <= k)
             .select(*g, "rank", "id", "datafile", "isp_name", "volume", "cpm", "truncated"))
 
 

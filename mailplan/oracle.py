@@ -1,3 +1,184 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state."""
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can
+state, over the landed tables registered as views under their own names.
 
-ORACLE_SQL: dict[str, str] = {}
+Tests compare each job with its statement; the fragments below restate the
+cleaning rules once so every statement applies them the same way."""
+
+from __future__ import annotations
+
+# Unicode white space characters, by code point.
+_WS_CODES = [9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+_WS = "||".join(f"chr({c})" for c in _WS_CODES)
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_AS_OF = "TIMESTAMP '2025-04-30 12:00:00'"
+_CUTOFF = "TIMESTAMP '2025-04-27 12:00:00'"
+
+
+def _key(c: str) -> str:
+    return f"coalesce(lower(trim({c}, {_WS})), 'none')"
+
+
+def _number(c: str) -> str:
+    t = f"trim({c}, {_WS})"
+    d = f"TRY_CAST({t} AS DOUBLE)"
+    return f"(CASE WHEN regexp_full_match({t}, '{_NUM}') AND isfinite({d}) THEN {d} END)"
+
+
+def _money(c: str) -> str:
+    return _number(f"replace(replace({c}, '$', ''), ',', '')")
+
+
+def _offer_date(c: str) -> str:
+    return (f"coalesce(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d') "
+            f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END, {_AS_OF})")
+
+
+def _priority(tags: str) -> str:
+    t = f"coalesce(lower({tags}), '')"
+    new, top, must = f"contains({t}, 'new')", f"contains({t}, 'top')", f"contains({t}, 'must try')"
+    return (f"CAST(CASE WHEN {new} AND {top} AND {must} THEN 1 WHEN {new} AND {must} THEN 2 "
+            f"WHEN {new} AND {top} THEN 3 WHEN {new} THEN 4 ELSE 99 END AS INTEGER)")
+
+
+def _category(f: str) -> str:
+    return (f"CASE WHEN contains(upper({f}), 'CLS') THEN 'CLS' WHEN contains(upper({f}), 'OPS') THEN 'OPS' "
+            f"ELSE 'Normal' END")
+
+
+CLEAN_REPORT_SQL = f"""
+SELECT report_id, offer_code, {_offer_date('offer_date')} AS offer_date,
+       {_money('cpm')} AS cpm, {_money('sent')} AS sent, {_money('opens')} AS opens,
+       {_money('clicks')} AS clicks, {_money('revenue')} AS revenue, {_money('epc')} AS epc,
+       {_key('campaign_name')} AS campaign_name, {_key('isp_name')} AS isp_name, datafile, esp_name, sub_id,
+       mailer_name, landed_at
+FROM send_report"""
+
+CLEAN_CAMPAIGNS_SQL = f"""
+SELECT catalog_id, cid, {_key('campaign_name')} AS campaign_name, sponsor, category, sub_url, unsub_url,
+       {_money('payout')} AS payout, campaign_id, payment_type, status, tags, description
+FROM campaigns"""
+
+LOAD_INVENTORY_SQL = f"""
+SELECT inventory_id, {_key('isp_name')} AS isp_name, datafile, CAST(trunc({_number('df_count')}) AS BIGINT) AS df_count,
+       file_type
+FROM list_inventory"""
+
+LOAD_SEND_LOG_SQL = """
+SELECT campaign_name, datafile, isp_name,
+       CASE WHEN regexp_full_match(send_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(send_date, '%Y-%m-%d') AS DATE) END AS send_date
+FROM send_log"""
+
+CAMPAIGN_TAG_PRIORITY_SQL = f"""
+SELECT catalog_id, {_key('campaign_name')} AS campaign_name, tags, {_priority('tags')} AS priority
+FROM campaigns"""
+
+INVENTORY_FILE_CATEGORIES_SQL = f"""
+SELECT inventory_id, {_key('isp_name')} AS isp_name, datafile, {_category('datafile')} AS file_category
+FROM list_inventory"""
+
+_MERGED_CTE = f"""
+WITH r AS ({CLEAN_REPORT_SQL}),
+c AS ({CLEAN_CAMPAIGNS_SQL}),
+i AS ({LOAD_INVENTORY_SQL}),
+rc AS (
+  SELECT r.*, c.catalog_id, c.payout, c.sponsor, c.tags FROM r JOIN c USING (campaign_name)
+  UNION ALL
+  SELECT r.*, CAST(NULL AS BIGINT), 0.0, 'Unknown', '' FROM r
+  WHERE NOT EXISTS (SELECT 1 FROM r r2 JOIN c c2 USING (campaign_name))),
+merged AS (
+  SELECT rc.report_id, rc.catalog_id, i.inventory_id, rc.campaign_name, rc.isp_name, rc.datafile, rc.offer_code,
+         rc.offer_date, coalesce(rc.cpm, 0) AS cpm, coalesce(rc.sent, 0) AS sent, coalesce(rc.opens, 0) AS opens,
+         coalesce(rc.clicks, 0) AS clicks, coalesce(rc.revenue, 0) AS revenue, coalesce(rc.epc, 0) AS epc,
+         coalesce(rc.payout, 0) AS payout, rc.sponsor, rc.tags, coalesce(i.df_count, 0) AS df_count, i.file_type
+  FROM rc LEFT JOIN i ON rc.isp_name = i.isp_name AND rc.datafile IS NOT DISTINCT FROM i.datafile),
+scoped AS (SELECT * FROM merged WHERE isp_name IS NOT NULL AND sponsor IS NOT NULL)"""
+
+BUILD_MERGED_SQL = _MERGED_CTE + "\nSELECT * FROM merged"
+
+SCOPE_ROWS_SQL = _MERGED_CTE + "\nSELECT * FROM scoped"
+
+FIRST_OFFER_SQL = _MERGED_CTE + f"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY isp_name, campaign_name
+                               ORDER BY report_id NULLS FIRST, catalog_id NULLS FIRST, inventory_id NULLS FIRST) AS rn
+  FROM scoped WHERE revenue > 0 OR cpm > 0)
+SELECT isp_name, campaign_name, report_id, catalog_id, inventory_id, offer_code, offer_date, cpm, revenue, sponsor,
+       tags, {_priority('tags')} AS priority
+FROM ranked WHERE rn = 1"""
+
+PERFORMANCE_THRESHOLDS_SQL = _MERGED_CTE + """
+SELECT quantile_cont(revenue, 0.5) AS revenue_p50, quantile_cont(revenue, 0.75) AS revenue_p75,
+       quantile_cont(cpm, 0.5) AS cpm_p50, quantile_cont(cpm, 0.75) AS cpm_p75
+FROM scoped"""
+
+RECENT_OFFER_COUNT_SQL = _MERGED_CTE + f"""
+SELECT CAST(count(*) FILTER (WHERE offer_date >= {_CUTOFF} AND cpm >= 1.75) AS BIGINT) AS recent_count FROM scoped"""
+
+TOP_CODES_SQL = _MERGED_CTE + """
+, g AS (SELECT offer_code, avg(revenue) AS mean_revenue, CAST(count(*) AS BIGINT) AS rows
+        FROM merged WHERE offer_code IS NOT NULL GROUP BY offer_code)
+SELECT CAST(row_number() OVER (ORDER BY mean_revenue DESC, offer_code) AS INTEGER) AS rank, offer_code,
+       mean_revenue, rows
+FROM g ORDER BY mean_revenue DESC, offer_code LIMIT 5"""
+
+HISTORY_FILE_USAGE_SQL = """
+SELECT recommendation_date, datafile, CAST(count(*) AS BIGINT) AS uses,
+       CAST(count(DISTINCT isp_name) AS BIGINT) AS isp_count, count(*) >= 2 AS exhausted
+FROM plan_history GROUP BY recommendation_date, datafile"""
+
+HISTORY_ISP_AUDIT_SQL = """
+SELECT recommendation_date, isp_name, CAST(coalesce(sum(volume), 0) AS BIGINT) AS total_volume,
+       CAST(count(DISTINCT campaign_name) AS BIGINT) AS offer_count,
+       coalesce(sum(volume), 0) > 800000 AS over_budget, count(DISTINCT campaign_name) < 10 AS too_few,
+       count(DISTINCT campaign_name) > 15 AS too_many
+FROM plan_history GROUP BY recommendation_date, isp_name"""
+
+HISTORY_OFFER_SUMMARY_SQL = """
+SELECT recommendation_date, campaign_name, CAST(sum(volume) AS BIGINT) AS total_volume, avg(cpm) AS mean_cpm,
+       arg_min(isp_name, id) FILTER (WHERE isp_name IS NOT NULL) AS isp_name,
+       arg_min(sponsor, id) FILTER (WHERE sponsor IS NOT NULL) AS sponsor,
+       arg_min(category, id) FILTER (WHERE category IS NOT NULL) AS category,
+       arg_min(last_send_date, id) FILTER (WHERE last_send_date IS NOT NULL) AS last_send_date
+FROM plan_history GROUP BY recommendation_date, campaign_name"""
+
+HISTORY_DEDUP_SQL = """
+SELECT * FROM plan_history
+WHERE id IN (SELECT min(id) FROM plan_history GROUP BY recommendation_date, campaign_name, datafile, isp_name)"""
+
+HISTORY_TOP_FILES_SQL = """
+WITH r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY recommendation_date, campaign_name ORDER BY volume DESC, id)
+                 AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY recommendation_date, campaign_name) AS n
+  FROM plan_history)
+SELECT recommendation_date, campaign_name, rank, id, datafile, isp_name, volume, cpm, n > 5 AS truncated
+FROM r WHERE rank <= 5"""
+
+FORMAT_PLAN_DISPLAY_SQL = """
+SELECT id, campaign_name, datafile, isp_name, category AS Category, printf('%.2f', cpm) AS cpm_text,
+       format('{:,}', volume) AS volume_text, priority
+FROM plan_history"""
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_report": CLEAN_REPORT_SQL,
+    "clean_campaigns": CLEAN_CAMPAIGNS_SQL,
+    "load_list_inventory": LOAD_INVENTORY_SQL,
+    "load_send_log": LOAD_SEND_LOG_SQL,
+    "campaign_tag_priority": CAMPAIGN_TAG_PRIORITY_SQL,
+    "inventory_file_categories": INVENTORY_FILE_CATEGORIES_SQL,
+    "build_merged": BUILD_MERGED_SQL,
+    "scope_rows": SCOPE_ROWS_SQL,
+    "first_offer_per_isp_campaign": FIRST_OFFER_SQL,
+    "performance_thresholds": PERFORMANCE_THRESHOLDS_SQL,
+    "recent_offer_count": RECENT_OFFER_COUNT_SQL,
+    "top_codes_by_mean_revenue": TOP_CODES_SQL,
+    "history_file_usage": HISTORY_FILE_USAGE_SQL,
+    "history_isp_audit": HISTORY_ISP_AUDIT_SQL,
+    "history_offer_summary": HISTORY_OFFER_SUMMARY_SQL,
+    "history_dedup": HISTORY_DEDUP_SQL,
+    "history_top_files_per_offer": HISTORY_TOP_FILES_SQL,
+    "format_plan_display": FORMAT_PLAN_DISPLAY_SQL,
+}
