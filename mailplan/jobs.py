@@ -436,3 +436,44 @@ def train_classifier_as_written(spark: SparkSession, folder: str) -> DataFrame:
     preds = [_train(spark, folder, b, with_target=True).withColumn("basis", F.lit(b)) for b in ml.BASES]
     return preds[0].unionByName(preds[1]).select("report_id", "catalog_id", "inventory_id", "basis", "label",
                                                  "prediction")
+
+
+# ---- streams ------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = output_path(spark, job)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def stream_clean_report(spark: SparkSession, folder: str) -> DataFrame:
+    from mailplan.streaming import jobs as streams
+    out, ckpt = _stream_paths(spark, "stream_clean_report")
+    streams.clean_report_stream(streams.read_stream(spark, folder, "send_report"), out, ckpt, DEFAULT.as_of)
+    return spark.read.parquet(out)
+
+
+def stream_envelope_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from mailplan.streaming import jobs as streams
+    out, ckpt = _stream_paths(spark, "stream_envelope_ingest")
+    streams.envelope_ingest_stream(streams.read_stream(spark, folder, "landed_responses"), out, ckpt, "report")
+    return spark.read.parquet(os.path.join(out, "rows")).drop("batch")
+
+
+def stream_file_performance(spark: SparkSession, folder: str) -> DataFrame:
+    from mailplan.streaming import jobs as streams
+    out, ckpt = _stream_paths(spark, "stream_file_performance")
+    campaigns = clean.clean_campaigns(read_table(spark, folder, "campaigns"))
+    inventory = clean.load_inventory(read_table(spark, folder, "list_inventory"))
+    streams.file_performance_stream(streams.read_stream(spark, folder, "send_report"), campaigns, inventory,
+                                    out, ckpt, DEFAULT)
+    return streams.file_performance_from(inventory, streams.latest_snapshot(spark, out))
+
+
+def stream_first_offer_per_isp_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    from mailplan.streaming import jobs as streams
+    out, ckpt = _stream_paths(spark, "stream_first_offer")
+    campaigns = clean.clean_campaigns(read_table(spark, folder, "campaigns"))
+    inventory = clean.load_inventory(read_table(spark, folder, "list_inventory"))
+    streams.first_offer_stream(streams.read_stream(spark, folder, "send_report"), campaigns, inventory,
+                               out, ckpt, DEFAULT)
+    return streams.latest_snapshot(spark, out)

@@ -24,15 +24,18 @@ def list_performance(scoped: DataFrame) -> DataFrame:
                                                       F.max("clicks").alias("max_clicks"))
 
 
-def file_performance(inventory: DataFrame, scoped: DataFrame) -> DataFrame:
+def file_performance(inventory: DataFrame, scoped: DataFrame | None, perf: DataFrame | None = None) -> DataFrame:
     """One row per (ISP, file) of the in-scope inventory: attributes of its
     first inventory row and its best past CPM and clicks, 0 when never sent.
 
-    A null file name is one value, matched null-safe."""
-    inv = inventory_in_scope(inventory, scoped)
+    A null file name is one value, matched null-safe.  ``perf`` may hold the
+    per-(ISP, file) maxima already (as a stream publishes them); its ISPs
+    are then the ISPs in scope."""
+    perf = list_performance(scoped) if perf is None else perf
+    inv = inventory.join(perf.select("isp_name").distinct(), "isp_name", "left_semi")
     first = inv.groupBy("isp_name", "datafile").agg(
         F.min(F.struct("inventory_id", "df_count", "file_type")).alias("f"))
-    perf = list_performance(scoped).withColumnsRenamed({"isp_name": "_isp", "datafile": "_file"})
+    perf = perf.withColumnsRenamed({"isp_name": "_isp", "datafile": "_file"})
     j = first.join(perf, (first["isp_name"] == perf["_isp"]) & first["datafile"].eqNullSafe(perf["_file"]), "left")
     return j.select(
         "isp_name", "datafile", F.col("f.inventory_id").alias("inventory_id"),
