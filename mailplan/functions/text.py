@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (Java's \s under UNICODE_CHARACTER_CLASS) at either end.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Unicode white space characters (the White_Space property), by code point.
+WHITE_SPACE = "".join(chr(c) for c in [9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233,
+                                       8239, 8287, 12288])
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -19,7 +20,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove Unicode white space (tabs, newlines, no-break spaces...) at both ends."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def name_key(c) -> Column:
@@ -40,7 +41,7 @@ def parse_number_text(c) -> Column:
 
 def parse_money(c) -> Column:
     """Money and count text such as '$1,234.50' or '12,000' as a double; junk is null."""
-    return parse_number_text(F.regexp_replace(_col(c), r"[$,]", ""))
+    return parse_number_text(F.translate(_col(c), "$,", ""))
 
 
 def bad_money(c) -> Column:

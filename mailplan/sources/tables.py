@@ -59,10 +59,21 @@ class PlannerInputs:
     send_log: DataFrame
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` across the cluster's cores when the
+    scan yields fewer splits than cores (a small table in one row group);
+    large inputs already arrive in many splits and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_inputs(spark: SparkSession, folder: str) -> PlannerInputs:
-    """The four raw inputs of a planning run."""
+    """The four raw inputs of a planning run.  The report, the table that
+    grows, is spread over all cores before its per-row cleaning."""
     return PlannerInputs(
-        report=read_table(spark, folder, "send_report"),
+        report=spread(read_table(spark, folder, "send_report"), "report_id"),
         campaigns=read_table(spark, folder, "campaigns"),
         inventory=read_table(spark, folder, "list_inventory"),
         send_log=read_table(spark, folder, "send_log"),
