@@ -44,7 +44,9 @@ def parse_envelope(body: str | None, fields: tuple[str, ...]):
     """Classify one body and extract its records as text.
 
     Returns (outcome, records); records is a list of tuples in ``fields``
-    order, empty unless the outcome is 'ok'."""
+    order, empty unless ``data`` is a non-empty array.  An array holding
+    something other than objects gives one null record per element: it is
+    counted as usable data but yields no rows."""
     if body is None:
         return "not_json", []
     try:
@@ -61,7 +63,7 @@ def parse_envelope(body: str | None, fields: tuple[str, ...]):
     if not data:
         return "empty_data", []
     if not all(isinstance(rec, dict) for rec in data):
-        return "not_objects", []
+        return "not_objects", [None] * len(data)
     return "ok", [tuple(_text(rec.get(f)) for f in fields) for rec in data]
 
 
@@ -83,7 +85,7 @@ def _parser_udf(fields: tuple[str, ...]):
         for body in bodies:
             outcome, recs = parse_envelope(body, fields)
             outcomes.append(outcome)
-            records.append([dict(zip(fields, r)) for r in recs])
+            records.append([dict(zip(fields, r)) if r is not None else None for r in recs])
         return pd.DataFrame({"outcome": outcomes, "records": records})
     return parse
 
@@ -117,6 +119,7 @@ def ingest_envelopes(responses: DataFrame, source: str, fields) -> DataFrame:
     p = _parsed(responses.where(F.col("source") == source), fields)
     return (p.where(F.col("outcome") == "ok")
             .select("response_id", "landed_at", F.posexplode("parsed.records").alias("position", "rec"))
+            .where(F.col("rec").isNotNull())
             .select("response_id", F.col("position").cast("int").alias("position"), "landed_at",
                     *[F.col("rec")[f].alias(f) for f in fields]))
 
