@@ -105,8 +105,7 @@ def blocked_pairs(pairs: DataFrame, files: DataFrame, send_log: DataFrame, param
               .select("isp_name", "campaign_name", F.explode(starts).alias("pos"), "len")
               .where(F.col("pos") >= 1)
               .select("isp_name", "campaign_name",
-                      F.substring(F.col("campaign_name"), F.col("pos"), F.col("len")).alias("log_name"))
-              .distinct())
+                      F.substring(F.col("campaign_name"), F.col("pos"), F.col("len")).alias("log_name")))
     empty_names = lg.where(F.col("log_name") == "").select("isp_name", "datafile")
     hits = pieces.where(F.col("log_name") != "").join(lg, ["isp_name", "log_name"]).select(
         "isp_name", "campaign_name", "datafile")

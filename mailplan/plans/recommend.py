@@ -64,7 +64,8 @@ def isp_slots(spark: SparkSession, merged: DataFrame, scoped: DataFrame, params:
     return slots.join(present, "isp_key", "left_semi")
 
 
-def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams) -> tuple[DataFrame, DataFrame]:
+def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams,
+                  cut: bool = True) -> tuple[DataFrame, DataFrame]:
     """Candidate lists per ISP key, cut to the exact bound of the module docstring,
     and the number of size-0 lists per ISP key."""
     max_offers = params.tier.max_offers
@@ -78,8 +79,10 @@ def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams) -
         ties = [F.col(k).asc_nulls_first() for k in ["k1", "k2", "k3", "k4"]]
         per_file = Window.partitionBy("isp_key", "datafile")
         rows = (rows.withColumn("_rc", F.row_number().over(per_file.orderBy(F.col("cpm").desc(), *ties)))
-                .withColumn("_rk", F.row_number().over(per_file.orderBy(F.col("clicks").desc(), *ties)))
-                .where((F.col("_rc") <= FILES_PER_OFFER) | (F.col("_rk") == 1)))
+                .withColumn("_rk", F.row_number().over(per_file.orderBy(F.col("clicks").desc(), *ties))))
+        if cut:
+            # A shortlist holds at most five rows of one list; a category pick takes its top row.
+            rows = rows.where((F.col("_rc") <= FILES_PER_OFFER) | (F.col("_rk") == 1))
         best = (rows.where(F.col("_rc") == 1)
                 .select("isp_key", "datafile", "volume", "file_category", "k1", "k2", "k3", "k4",
                         F.col("cpm").alias("_cpm_best")))
@@ -102,8 +105,8 @@ def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams) -
               .withColumn("_r1", F.row_number().over(Window.partitionBy("isp_key").orderBy(score_cpm.desc(), *ties)))
               .withColumn("_r2", F.row_number().over(
                   Window.partitionBy("isp_key", "file_category").orderBy(score_cat.desc(), *ties))))
-    keep = ranked.where((F.col("_r1") <= 5 + placements + F.col("_z"))
-                        | (F.col("_r2") <= 1 + placements + F.col("_z"))).select("isp_key", "datafile", "_z")
+    bound = (F.col("_r1") <= 5 + placements + F.col("_z")) | (F.col("_r2") <= 1 + placements + F.col("_z"))
+    keep = ranked.where(bound if cut else F.lit(True)).select("isp_key", "datafile", "_z")
     kept = rows.join(keep, ["isp_key", "datafile"], "left_semi") if params.mode == "as_written" else \
         rows.join(keep.drop("_z"), ["isp_key", "datafile"], "left_semi")
     zeros = keep.groupBy("isp_key").agg(F.max("_z").alias("zero_lists"))
@@ -111,7 +114,7 @@ def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams) -
                        "k1", "k2", "k3", "k4"), zeros
 
 
-def _kernel_offers(spark, scoped, send_log, slots, files, zeros, params: PlanParams) -> DataFrame:
+def _kernel_offers(spark, scoped, send_log, slots, files, zeros, params: PlanParams, cut: bool = True) -> DataFrame:
     tier = params.tier
     cutoff = F.to_timestamp(F.lit(params.cutoff))
     offers = first_offers(scoped)
@@ -164,7 +167,7 @@ def _kernel_offers(spark, scoped, send_log, slots, files, zeros, params: PlanPar
             | (F.col("is_recent") & (F.col("_r_recent") <= recent_cut))
             | (F.col("is_historical") & ~F.col("logged") & (F.col("_r_hist") <= tier.historical_limit))
             | (F.col("is_new") & ~F.col("logged") & (F.col("_r_new") <= tier.new_limit + m)))
-    cand = cand.where(keep)
+    cand = cand.where(keep if cut else F.lit(True))
     return cand.join(slots, "isp_key").select(
         "slot", "isp_key", "isp_label", "role", "campaign_name", "cpm", "priority", "sponsor", "offer_date",
         "is_recent", "is_historical", "is_new", "logged", "o1", "o2", "o3", "blocked")
@@ -184,13 +187,16 @@ def kernel_config(scoped: DataFrame, params: PlanParams) -> KernelConfig:
 
 
 def allocate_plan(spark: SparkSession, merged: DataFrame, inventory: DataFrame, send_log: DataFrame,
-                  params: PlanParams) -> DataFrame:
+                  params: PlanParams, cut: bool = True) -> DataFrame:
     """Raw placements of every ISP slot (before de-duplication and trims).
 
     The narrow scoped table feeds six branches (offers, lists, cooldown,
     percentiles, borrowing, ISP order), so it is written once to the
     checkpoint folder; the small kernel inputs and the plan are checkpointed
-    too, which keeps each branch from re-reading the report."""
+    too, which keeps each branch from re-reading the report.
+
+    ``cut=False`` hands the walk every candidate instead of the exact bound;
+    the plan is the same, only slower and unbounded in memory."""
     work_dir(spark)
     scoped = scope(merged, params).select(*SCOPED_COLUMNS).checkpoint()
     if not params.all_isps:
@@ -198,9 +204,9 @@ def allocate_plan(spark: SparkSession, merged: DataFrame, inventory: DataFrame,
         inventory = inventory.where(F.lower("isp_name").isin(keys))
     slots = isp_slots(spark, merged, scoped, params)
     files, zeros = _kernel_files(inventory.join(slots.select(F.col("isp_key").alias("isp_name")).distinct(),
-                                                "isp_name", "left_semi"), scoped, params)
+                                                "isp_name", "left_semi"), scoped, params, cut)
     files = files.join(slots.select("isp_key").distinct(), "isp_key", "left_semi").checkpoint()
-    offers = _kernel_offers(spark, scoped, send_log, slots, files, zeros, params).checkpoint()
+    offers = _kernel_offers(spark, scoped, send_log, slots, files, zeros, params, cut).checkpoint()
     # Groups of ISPs linked through the lists they may use; slots of one ISP share its group.
     groups = components(files.select(F.col("isp_key").alias("isp_name"), "datafile").unionByName(
         slots.select(F.col("isp_key").alias("isp_name"), F.lit(None).cast("string").alias("datafile"))))
@@ -226,12 +232,12 @@ def dedup_plan(plan: DataFrame) -> DataFrame:
 
 
 def recommend(spark: SparkSession, merged: DataFrame, inventory: DataFrame, send_log: DataFrame,
-              params: PlanParams) -> DataFrame:
+              params: PlanParams, cut: bool = True) -> DataFrame:
     """The recommended plan: placements of every ISP, de-duplicated, then
     trimmed to the budget and the offer maximum where an ISP exceeds them.
 
     Rows carry ``isp_position`` and ``placement``, the plan order."""
-    plan = dedup_plan(allocate_plan(spark, merged, inventory, send_log, params))
+    plan = dedup_plan(allocate_plan(spark, merged, inventory, send_log, params, cut))
     tier = params.tier
     keyed = plan.withColumn("recommendation_date", F.lit(params.run_date)).withColumn(
         "id", F.col("isp_position").cast("long") * 1_000_000 + F.col("placement"))

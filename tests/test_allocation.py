@@ -128,3 +128,54 @@ def test_plan_properties_on_landed_tables(spark, data_dir):
     labels = {"Recent High CPM Offer", "Historical Best Offer", "New Test Offer", "Other ISP Selected Offer",
               "Additional Historical Offer", "Additional Recent Offer"}
     assert {r.category for r in rows} <= labels
+
+
+def plans_equal(a, b):
+    key = lambda r: (r.isp_position, r.placement)
+    return [tuple(r) for r in sorted(a, key=key)] == [tuple(r) for r in sorted(b, key=key)]
+
+
+@pytest.mark.parametrize("mode,volume", [("repaired", 800_000), ("repaired", 5_000_000), ("as_written", 800_000)])
+def test_input_cut_is_exact_on_landed_tables(spark, data_dir, mode, volume):
+    from mailplan import jobs
+    params = PlanParams(projection_volume=volume, mode=mode)
+    i = jobs.Inputs(spark, f"{data_dir}/sf0.01", params)
+    cut = recommend(spark, i.merged, i.inventory, i.send_log, params).collect()
+    full = recommend(spark, i.merged, i.inventory, i.send_log, params, cut=False).collect()
+    assert cut and plans_equal(cut, full)
+
+
+@pytest.mark.parametrize("mode", ["repaired", "as_written"])
+def test_input_cut_is_exact_with_many_lists_and_blocks(spark, mode):
+    # Made-up data: two ISPs sharing some of 150 lists, 60 campaigns, size-0 lists and cooldown blocks.
+    inventory, rows = [], []
+    for isp_i, isp in enumerate(["p", "q"]):
+        for f in range(150):
+            size = 0 if f % 37 == 0 else 1_000 + (f * 7919) % 20_000
+            name = f"f{f}_{'cls' if f % 3 == 0 else 'ops' if f % 3 == 1 else 'all'}" if f < 40 else f"{isp}{f}"
+            inventory.append((len(inventory) + 1, isp, name, size, "T"))
+    rid = 0
+    for c in range(60):
+        for k in range(3):
+            rid += 1
+            isp = "p" if (c + k) % 2 else "q"
+            f = (c * 13 + k * 29) % 150
+            name = inventory[f][2] if isp == "p" else inventory[150 + f][2]
+            day = 1 + (c * 7 + k) % 29
+            tags = ["new, top", "evergreen", "New, Top, Must Try", "top"][c % 4]
+            rows.append((rid, f"camp {c}", tags, isp, name, datetime(2025, 4, day), 0.5 + (c * 37 % 40) / 10,
+                         10.0 + c))
+    log_rows = [(f"camp {c}", inventory[(c * 13) % 150][2], "P", datetime(2025, 4, 25).date())
+                for c in range(0, 60, 5)]
+    for volume in (700_000, 2_000_000):
+        merged = merged_of(spark, rows, inventory)
+        inv = spark.createDataFrame(inventory, "inventory_id long, isp_name string, datafile string, "
+                                               "df_count long, file_type string")
+        log = spark.createDataFrame(log_rows, "campaign_name string, datafile string, isp_name string, "
+                                              "send_date date")
+        params = PlanParams(projection_volume=volume, mode=mode)
+        cut = recommend(spark, merged, inv, log, params).collect()
+        full = recommend(spark, merged, inv, log, params, cut=False).collect()
+        assert plans_equal(cut, full)
+        # As written, a large budget drops every ISP whose new-offer tests placed under two rows.
+        assert cut or (mode == "as_written" and volume >= 1_500_000)
