@@ -28,11 +28,15 @@ def _money(c: str) -> str:
     return _number(f"replace(replace({c}, '$', ''), ',', '')")
 
 
-def _offer_date(c: str) -> str:
-    return (f"coalesce(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+def _date_text(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN try_strptime({c}, '%Y-%m-%d') "
             f"WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
-            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END, {_AS_OF})")
+            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def _offer_date(c: str) -> str:
+    return f"coalesce({_date_text(c)}, {_AS_OF})"
 
 
 def _priority(tags: str) -> str:
@@ -162,6 +166,241 @@ SELECT id, campaign_name, datafile, isp_name, category AS Category, printf('%.2f
        format('{:,}', volume) AS volume_text, priority
 FROM plan_history"""
 
+_KEY_ORDER = "report_id NULLS FIRST, catalog_id NULLS FIRST, inventory_id NULLS FIRST"
+_COOLDOWN_START = "TIMESTAMP '2025-04-15 12:00:00'"
+
+# Everything derived from the merged table, as named steps any statement may use.
+_PLANNING_CTE = _MERGED_CTE + f"""
+, offers AS (
+  SELECT isp_name, campaign_name, report_id, catalog_id, inventory_id, offer_code, offer_date, cpm, revenue,
+         sponsor, tags, {_priority('tags')} AS priority
+  FROM (SELECT *, row_number() OVER (PARTITION BY isp_name, campaign_name ORDER BY {_KEY_ORDER}) AS rn
+        FROM scoped WHERE revenue > 0 OR cpm > 0) WHERE rn = 1),
+logged AS (
+  SELECT o.isp_name, o.campaign_name, CAST(count(*) AS BIGINT) AS log_rows
+  FROM offers o JOIN send_log l ON l.campaign_name = o.campaign_name AND lower(l.isp_name) = o.isp_name
+  GROUP BY o.isp_name, o.campaign_name),
+recent AS (SELECT * FROM offers WHERE offer_date >= {_CUTOFF} AND cpm >= 1.75),
+historical AS (
+  SELECT * FROM offers o WHERE offer_date < {_CUTOFF} AND cpm >= 1.5
+  AND NOT EXISTS (SELECT 1 FROM logged g WHERE g.isp_name = o.isp_name AND g.campaign_name = o.campaign_name)),
+new_tagged AS (SELECT * FROM offers WHERE contains(lower(tags), 'new')),
+th AS (SELECT quantile_cont(revenue, 0.5) AS r50, quantile_cont(revenue, 0.75) AS r75,
+              quantile_cont(cpm, 0.5) AS c50, quantile_cont(cpm, 0.75) AS c75 FROM scoped),
+tq AS (SELECT s.* FROM scoped s, th WHERE s.revenue > th.r75 OR s.cpm > th.c75),
+targets AS (SELECT DISTINCT isp_name AS target_isp FROM scoped),
+cross_pick AS (
+  SELECT t.target_isp, q.campaign_name, q.isp_name AS source_isp, q.report_id, q.catalog_id, q.inventory_id,
+         q.cpm, q.revenue,
+         row_number() OVER (PARTITION BY t.target_isp, q.campaign_name ORDER BY {_KEY_ORDER.replace('report_id', 'q.report_id').replace('catalog_id', 'q.catalog_id').replace('inventory_id', 'q.inventory_id')}) AS rn
+  FROM targets t JOIN tq q ON q.isp_name <> t.target_isp),
+cross_isp AS (
+  SELECT * EXCLUDE (rn) FROM cross_pick c WHERE rn = 1 AND NOT EXISTS (
+    SELECT 1 FROM send_log l WHERE l.campaign_name = c.campaign_name AND lower(l.isp_name) <> c.target_isp)),
+inv AS ({LOAD_INVENTORY_SQL}),
+inv_s AS (SELECT * FROM inv WHERE isp_name IN (SELECT isp_name FROM scoped)),
+inv_first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY isp_name, datafile ORDER BY inventory_id) AS rn
+                 FROM inv_s) WHERE rn = 1),
+perf AS (SELECT isp_name, datafile, max(cpm) AS max_cpm, max(clicks) AS max_clicks FROM scoped GROUP BY ALL),
+fp AS (
+  SELECT f.isp_name, f.datafile, f.inventory_id, coalesce(f.df_count, 0) AS df_count, f.file_type,
+         {_category('f.datafile')} AS file_category, coalesce(p.max_cpm, 0) AS max_cpm,
+         coalesce(p.max_clicks, 0) AS max_clicks
+  FROM inv_first f LEFT JOIN perf p ON p.isp_name = f.isp_name AND p.datafile IS NOT DISTINCT FROM f.datafile),
+slog AS ({LOAD_SEND_LOG_SQL}),
+blocked AS (
+  SELECT DISTINCT o.isp_name, o.campaign_name, f.datafile
+  FROM offers o JOIN fp f ON f.isp_name = o.isp_name
+  JOIN slog l ON lower(l.isp_name) = o.isp_name AND l.datafile = f.datafile
+   AND contains(o.campaign_name, l.campaign_name) AND CAST(l.send_date AS TIMESTAMP) >= {_COOLDOWN_START}),
+codes AS (
+  SELECT campaign_name, offer_code FROM (
+    SELECT campaign_name, offer_code, row_number() OVER (PARTITION BY campaign_name ORDER BY {_KEY_ORDER}) AS rn
+    FROM merged) WHERE rn = 1),
+recent_pairs AS (
+  SELECT o.isp_name, o.campaign_name, c.offer_code FROM offers o JOIN codes c USING (campaign_name)
+  WHERE c.offer_code IS NOT NULL AND c.offer_code <> ''
+    AND c.offer_code IN (SELECT offer_code FROM merged WHERE offer_date >= {_CUTOFF} AND offer_code IS NOT NULL)),
+top_codes AS (
+  SELECT offer_code FROM (SELECT offer_code, avg(revenue) AS m FROM merged WHERE offer_code IS NOT NULL GROUP BY 1)
+  ORDER BY m DESC, offer_code LIMIT 5)"""
+
+
+def _top(source: str, k: int, order: str, cols: str) -> str:
+    return _PLANNING_CTE + f"""
+SELECT {cols} FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY isp_name ORDER BY {order}, {_KEY_ORDER}) AS INTEGER) AS rank
+  FROM {source}) WHERE rank <= {k}"""
+
+
+RECENT_OFFERS_SQL = _PLANNING_CTE + """
+SELECT isp_name, campaign_name, report_id, offer_date, cpm, priority FROM recent"""
+
+HISTORICAL_OFFERS_SQL = _PLANNING_CTE + """
+SELECT isp_name, campaign_name, report_id, offer_date, cpm, priority FROM historical"""
+
+NEW_TAGGED_OFFERS_SQL = _PLANNING_CTE + """
+SELECT isp_name, campaign_name, report_id, tags, cpm, priority FROM new_tagged"""
+
+LOGGED_SAME_ISP_SQL = _PLANNING_CTE + "\nSELECT * FROM logged"
+
+TOP_RECENT_SQL = _top("recent", 5, "cpm DESC", "isp_name, rank, campaign_name, cpm, offer_date")
+TOP_HISTORICAL_SQL = _top("historical", 7, "cpm DESC", "isp_name, rank, campaign_name, cpm, offer_date")
+TOP_NEW_SQL = _top(
+    "(SELECT * FROM new_tagged n WHERE NOT EXISTS (SELECT 1 FROM logged g WHERE g.isp_name = n.isp_name "
+    "AND g.campaign_name = n.campaign_name))", 5, "priority", "isp_name, rank, campaign_name, priority, cpm")
+
+RECENCY_LABELS_SQL = _PLANNING_CTE + f"""
+SELECT isp_name, campaign_name,
+       CASE WHEN offer_date < {_CUTOFF} THEN 'Additional Historical Offer' ELSE 'Additional Recent Offer' END
+         AS recency_label,
+       coalesce(strftime(offer_date, '%Y-%m-%d'), 'N/A') AS last_send_date
+FROM offers"""
+
+RECENT_ACTIVITY_SQL = _PLANNING_CTE + "\nSELECT * FROM recent_pairs"
+
+CATEGORIZE_SQL = _PLANNING_CTE + """
+SELECT o.isp_name, o.campaign_name,
+       CASE WHEN r.campaign_name IS NOT NULL AND o.cpm >= 1.5 THEN 'Recent high-CPM offer'
+            WHEN c.offer_code IN (SELECT offer_code FROM top_codes) THEN 'Historical best offer'
+            WHEN contains(lower(o.tags), 'new') THEN 'New offer' ELSE 'Other' END AS label
+FROM offers o LEFT JOIN recent_pairs r USING (isp_name, campaign_name) LEFT JOIN codes c USING (campaign_name)"""
+
+TOP_QUARTILE_SQL = _PLANNING_CTE + """
+SELECT report_id, catalog_id, inventory_id, isp_name, campaign_name, revenue, cpm FROM tq"""
+
+BUDGET_TIERS_SQL = _PLANNING_CTE + """
+SELECT DISTINCT isp_name, CAST(800000 AS BIGINT) AS budget, CAST(5 AS BIGINT) AS recent_limit,
+       CAST(7 AS INTEGER) AS historical_limit, CAST(0 AS INTEGER) AS new_limit, CAST(10 AS INTEGER) AS min_offers,
+       CAST(15 AS INTEGER) AS max_offers
+FROM scoped"""
+
+CROSS_ISP_SQL = _PLANNING_CTE + "\nSELECT * FROM cross_isp"
+
+FILE_PERFORMANCE_SQL = _PLANNING_CTE + "\nSELECT * FROM fp"
+
+FILE_PERFORMANCE_AS_WRITTEN_SQL = _PLANNING_CTE + """
+SELECT i.inventory_id, i.isp_name, i.datafile, coalesce(i.df_count, 0) AS df_count, i.file_type, s.report_id,
+       s.catalog_id, s.inventory_id AS report_inventory_id, coalesce(s.cpm, 0) AS cpm,
+       coalesce(s.clicks, 0) AS clicks
+FROM inv_s i LEFT JOIN scoped s ON s.isp_name = i.isp_name AND s.datafile IS NOT DISTINCT FROM i.datafile"""
+
+SHORTLIST_SQL = _PLANNING_CTE + """
+SELECT isp_name, rank, datafile, inventory_id, df_count, max_cpm FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY isp_name ORDER BY max_cpm DESC, inventory_id) AS INTEGER) AS rank
+  FROM fp) WHERE rank <= 5"""
+
+BEST_PER_CATEGORY_SQL = _PLANNING_CTE + """
+SELECT isp_name, file_category, datafile, inventory_id, max_cpm, max_clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY isp_name, file_category ORDER BY
+    CASE WHEN file_category = 'CLS' THEN max_clicks ELSE max_cpm END DESC, inventory_id) AS rn
+  FROM fp) WHERE rn = 1"""
+
+COOLDOWN_SQL = _PLANNING_CTE + "\nSELECT * FROM blocked"
+
+
+def _count(source: str, name: str, isp: str = "isp_name") -> str:
+    return f"(SELECT {isp} AS isp_name, CAST(count(*) AS BIGINT) AS {name} FROM {source} GROUP BY 1)"
+
+
+CANDIDATE_COUNTS_SQL = _PLANNING_CTE + f"""
+SELECT t.target_isp AS isp_name, coalesce(a.offers, 0) AS offers, coalesce(b.recent, 0) AS recent,
+       coalesce(c.historical, 0) AS historical, coalesce(d.new_tagged, 0) AS new_tagged,
+       coalesce(e.borrowable, 0) AS borrowable, coalesce(f.lists, 0) AS lists,
+       coalesce(g.blocked_pairs, 0) AS blocked_pairs
+FROM targets t
+LEFT JOIN {_count('offers', 'offers')} a ON a.isp_name = t.target_isp
+LEFT JOIN {_count('recent', 'recent')} b ON b.isp_name = t.target_isp
+LEFT JOIN {_count('historical', 'historical')} c ON c.isp_name = t.target_isp
+LEFT JOIN {_count('new_tagged', 'new_tagged')} d ON d.isp_name = t.target_isp
+LEFT JOIN {_count('cross_isp', 'borrowable', 'target_isp')} e ON e.isp_name = t.target_isp
+LEFT JOIN {_count('fp', 'lists')} f ON f.isp_name = t.target_isp
+LEFT JOIN {_count('blocked', 'blocked_pairs')} g ON g.isp_name = t.target_isp"""
+
+ML_LABEL_ROWS_SQL = _PLANNING_CTE + """
+SELECT report_id, catalog_id, inventory_id, 'revenue' AS basis, sent, opens, clicks, payout, revenue AS target,
+       CAST(coalesce(revenue > r50, false) AS INTEGER) AS label FROM scoped, th
+UNION ALL
+SELECT report_id, catalog_id, inventory_id, 'cpm', sent, opens, clicks, payout, cpm,
+       CAST(coalesce(cpm > c50, false) AS INTEGER) FROM scoped, th"""
+
+ISP_ORDER_SQL = _MERGED_CTE + f"""
+, firsts AS (SELECT isp_name, min(struct_pack(a := report_id, b := catalog_id, c := inventory_id)) AS f
+             FROM merged GROUP BY isp_name)
+SELECT isp_name, CAST(row_number() OVER (ORDER BY f.a, f.b NULLS FIRST, f.c NULLS FIRST) AS INTEGER) AS position,
+       isp_name IN (SELECT isp_name FROM scoped) AS has_scoped_rows
+FROM firsts"""
+
+JOIN_FALLBACK_SQL = f"""
+WITH r AS ({CLEAN_REPORT_SQL}), c AS ({CLEAN_CAMPAIGNS_SQL}),
+rn AS (SELECT campaign_name, CAST(count(*) AS BIGINT) AS report_rows FROM r GROUP BY 1),
+cn AS (SELECT campaign_name, CAST(count(*) AS BIGINT) AS catalog_rows FROM c GROUP BY 1),
+j AS (SELECT rn.campaign_name, report_rows, coalesce(catalog_rows, 0) AS catalog_rows,
+             report_rows * coalesce(catalog_rows, 0) AS joined_rows FROM rn LEFT JOIN cn USING (campaign_name))
+SELECT *, (SELECT max(joined_rows) = 0 FROM j) AS fallback FROM j"""
+
+QUARANTINE_SQL = f"""
+WITH r AS (SELECT * FROM send_report)
+SELECT report_id, 'offer_date' AS column_name, offer_date AS raw_value FROM r
+WHERE {_date_text('offer_date')} IS NULL
+""" + "".join(f"""UNION ALL
+SELECT report_id, '{c}', {c} FROM r WHERE {c} IS NOT NULL AND {_money(c)} IS NULL
+""" for c in ["cpm", "sent", "opens", "clicks", "revenue", "epc"])
+
+FILTER_OPTIONS_SQL = _MERGED_CTE + """
+, v AS (SELECT DISTINCT 'isp' AS dimension, isp_name AS value FROM merged WHERE isp_name IS NOT NULL
+        UNION SELECT DISTINCT 'sponsor', sponsor FROM merged WHERE sponsor IS NOT NULL)
+SELECT dimension, CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) AS position, value
+FROM v
+UNION ALL SELECT 'isp', 0, 'All ISPs' UNION ALL SELECT 'sponsor', 0, 'All Sponsors'"""
+
+CHECK_CONTRACT_SQL = "SELECT id, list_filter([" + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in
+    ["campaign_name", "datafile", "cpm", "volume", "priority", "isp_name", "sponsor", "category",
+     "last_send_date"]) + "], lambda x: x IS NOT NULL) AS violations, NULL AS valid FROM plan_history"
+CHECK_CONTRACT_SQL = f"SELECT id, violations, len(violations) = 0 AS valid FROM ({CHECK_CONTRACT_SQL})"
+
+_SLICE_EQ = ("h.recommendation_date IS NOT DISTINCT FROM t.recommendation_date "
+             "AND h.isp_name IS NOT DISTINCT FROM t.isp_name")
+
+TRIM_MAX_OFFERS_SQL = f"""
+WITH h AS (SELECT * FROM plan_history),
+t AS (SELECT recommendation_date, isp_name, count(DISTINCT campaign_name) AS n FROM h GROUP BY ALL),
+tagged AS (SELECT h.*, t.n FROM h JOIN t ON {_SLICE_EQ}),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY recommendation_date, isp_name, campaign_name
+                                                      ORDER BY id) AS r1 FROM tagged WHERE n > 15) WHERE r1 = 1),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY recommendation_date, isp_name
+                                                    ORDER BY cpm DESC NULLS LAST, id) AS r2 FROM firsts)
+         WHERE r2 <= 15)
+SELECT id, recommendation_date, isp_name, campaign_name, datafile, cpm FROM tagged WHERE n <= 15
+UNION ALL SELECT id, recommendation_date, isp_name, campaign_name, datafile, cpm FROM best"""
+
+TRIM_VOLUME_SQL = f"""
+WITH RECURSIVE h AS (SELECT * FROM plan_history),
+t AS (SELECT recommendation_date, isp_name, sum(volume) AS s FROM h GROUP BY ALL),
+tagged AS (SELECT h.*, t.s FROM h JOIN t ON {_SLICE_EQ}),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY recommendation_date, isp_name
+                                         ORDER BY cpm DESC NULLS LAST, volume DESC, id) AS k
+            FROM tagged WHERE s > 800000),
+walk AS (
+  SELECT recommendation_date, isp_name, k, id,
+         CASE WHEN coalesce(volume, 0) <= 800000 THEN coalesce(volume, 0) ELSE 0 END AS used,
+         coalesce(volume, 0) <= 800000 AS kept
+  FROM ordered WHERE k = 1
+  UNION ALL
+  SELECT o.recommendation_date, o.isp_name, o.k, o.id,
+         CASE WHEN w.used + coalesce(o.volume, 0) <= 800000 THEN w.used + coalesce(o.volume, 0) ELSE w.used END,
+         w.used + coalesce(o.volume, 0) <= 800000
+  FROM walk w JOIN ordered o ON o.recommendation_date IS NOT DISTINCT FROM w.recommendation_date
+   AND o.isp_name IS NOT DISTINCT FROM w.isp_name AND o.k = w.k + 1)
+SELECT id, recommendation_date, isp_name, campaign_name, datafile, cpm, volume FROM tagged WHERE s <= 800000
+   OR s IS NULL
+UNION ALL
+SELECT id, recommendation_date, isp_name, campaign_name, datafile, cpm, volume FROM h
+WHERE id IN (SELECT id FROM walk WHERE kept)"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "clean_report": CLEAN_REPORT_SQL,
     "clean_campaigns": CLEAN_CAMPAIGNS_SQL,
@@ -181,4 +420,34 @@ ORACLE_SQL: dict[str, str] = {
     "history_dedup": HISTORY_DEDUP_SQL,
     "history_top_files_per_offer": HISTORY_TOP_FILES_SQL,
     "format_plan_display": FORMAT_PLAN_DISPLAY_SQL,
+    "recent_high_cpm_offers": RECENT_OFFERS_SQL,
+    "historical_strong_offers": HISTORICAL_OFFERS_SQL,
+    "new_tagged_offers": NEW_TAGGED_OFFERS_SQL,
+    "logged_same_isp_exclusions": LOGGED_SAME_ISP_SQL,
+    "top_recent_offers_per_isp": TOP_RECENT_SQL,
+    "top_historical_offers_per_isp": TOP_HISTORICAL_SQL,
+    "top_new_offers_per_isp": TOP_NEW_SQL,
+    "offer_recency_labels": RECENCY_LABELS_SQL,
+    "recent_activity_pairs": RECENT_ACTIVITY_SQL,
+    "categorize_offer_pairs": CATEGORIZE_SQL,
+    "top_quartile_rows": TOP_QUARTILE_SQL,
+    "isp_budget_tiers": BUDGET_TIERS_SQL,
+    "cross_isp_candidates": CROSS_ISP_SQL,
+    "file_performance": FILE_PERFORMANCE_SQL,
+    "file_performance_as_written": FILE_PERFORMANCE_AS_WRITTEN_SQL,
+    "file_shortlist_per_isp": SHORTLIST_SQL,
+    "best_file_per_category": BEST_PER_CATEGORY_SQL,
+    "cooldown_blocked_pairs": COOLDOWN_SQL,
+    "isp_candidate_counts": CANDIDATE_COUNTS_SQL,
+    "ml_label_rows": ML_LABEL_ROWS_SQL,
+    "isp_processing_order": ISP_ORDER_SQL,
+    "join_report_campaigns_with_fallback": JOIN_FALLBACK_SQL,
+    "quarantine_bad_report_values": QUARANTINE_SQL,
+    "distinct_filter_options": FILTER_OPTIONS_SQL,
+    "check_history_contract": CHECK_CONTRACT_SQL,
+    "history_trim_max_offers": TRIM_MAX_OFFERS_SQL,
+    "history_trim_volume": TRIM_VOLUME_SQL,
+    "stream_clean_report": CLEAN_REPORT_SQL,
+    "stream_file_performance": FILE_PERFORMANCE_SQL,
+    "stream_first_offer_per_isp_campaign": FIRST_OFFER_SQL,
 }
