@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailplan.session import work_dir
+from mailplan.session import cut_lineage
 
 MAX_ROUNDS = 64
 
@@ -33,15 +33,14 @@ def components(isp_files: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     the smallest label among itself and its neighbours, until nothing changes.
     The link list holds at most one row per pair of linked ISPs, whatever
     the inventory's size; it is checkpointed each round to keep lineage short."""
-    work_dir(isp_files.sparkSession)  # makes sure a checkpoint folder is set
-    edges = _links(isp_files).checkpoint()
-    labels = isp_files.select("isp_name").distinct().withColumn("group_id", F.col("isp_name")).checkpoint()
+    edges = cut_lineage(_links(isp_files))
+    labels = cut_lineage(isp_files.select("isp_name").distinct().withColumn("group_id", F.col("isp_name")))
     for _ in range(max_rounds):
         proposed = (edges.join(labels.withColumnRenamed("isp_name", "b"), "b")
                     .groupBy(F.col("a").alias("isp_name")).agg(F.min("group_id").alias("cand")))
         new = (labels.join(proposed, "isp_name", "left")
                .select("isp_name", F.least("group_id", F.coalesce("cand", "group_id")).alias("group_id")))
-        new = new.checkpoint()
+        new = cut_lineage(new)
         changed = new.join(labels.withColumnRenamed("group_id", "old"), "isp_name").where(
             F.col("group_id") != F.col("old")).limit(1).count()
         labels = new

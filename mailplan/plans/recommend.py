@@ -18,6 +18,11 @@ placed in that phase, so beyond all blocked offers only the first
 size-0 placements do not count) can matter.  Fixed-length phase lists keep
 their first ``k`` (``k + max_offers`` for the new-offer list, which is cut
 after used offers are removed).
+
+Each cut is its own ranking with a literal limit, and the kept keys are the
+union of the cuts.  That lets Spark limit every ISP to k rows inside each
+map task before the shuffle (``WindowGroupLimit``), so no task ever holds
+all the offers or lists of a large ISP.
 """
 
 from __future__ import annotations
@@ -38,7 +43,7 @@ from mailplan.operators.stats import cross_isp_candidates, recent_count
 from mailplan.params import (
     FILES_PER_OFFER, HISTORICAL_MIN_CPM, RECENT_MIN_CPM, TEST_PHASES_MIN_BUDGET, PlanParams,
 )
-from mailplan.session import ship_package, work_dir
+from mailplan.session import cut_lineage, ship_package, work_dir
 from mailplan.operators.merge import ROW_KEY
 from mailplan.plans.kernel import PLAN_COLUMNS, PLAN_SCHEMA, KernelConfig, allocate
 
@@ -64,10 +69,23 @@ def isp_slots(spark: SparkSession, merged: DataFrame, scoped: DataFrame, params:
     return slots.join(present, "isp_key", "left_semi")
 
 
+def _top_keys(df: DataFrame, partition: list[str], order: list, k: int, keys: list[str]) -> DataFrame:
+    """Keys of the first ``k`` rows per ``partition`` by ``order``.  The literal
+    limit lets Spark keep only k rows per partition key in every map task
+    before the shuffle, so a large ISP never reaches one task whole."""
+    w = Window.partitionBy(*partition).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).select(*keys)
+
+
+def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).dropDuplicates()
+    return df.join(k, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in cols], "left_semi")
+
+
 def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams,
-                  cut: bool = True) -> tuple[DataFrame, DataFrame]:
+                  cut: bool = True) -> tuple[DataFrame, int]:
     """Candidate lists per ISP key, cut to the exact bound of the module docstring,
-    and the number of size-0 lists per ISP key."""
+    and the largest number of size-0 lists of any ISP."""
     max_offers = params.tier.max_offers
     placements = FILES_PER_OFFER * max_offers
     if params.mode == "as_written":
@@ -77,44 +95,46 @@ def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams,
             F.col("inventory_id").alias("k1"), F.col("report_id").alias("k2"), F.col("catalog_id").alias("k3"),
             F.col("report_inventory_id").alias("k4"))
         ties = [F.col(k).asc_nulls_first() for k in ["k1", "k2", "k3", "k4"]]
-        per_file = Window.partitionBy("isp_key", "datafile")
-        rows = (rows.withColumn("_rc", F.row_number().over(per_file.orderBy(F.col("cpm").desc(), *ties)))
-                .withColumn("_rk", F.row_number().over(per_file.orderBy(F.col("clicks").desc(), *ties))))
-        if cut:
-            # A shortlist holds at most five rows of one list; a category pick takes its top row.
-            rows = rows.where((F.col("_rc") <= FILES_PER_OFFER) | (F.col("_rk") == 1))
-        best = (rows.where(F.col("_rc") == 1)
-                .select("isp_key", "datafile", "volume", "file_category", "k1", "k2", "k3", "k4",
-                        F.col("cpm").alias("_cpm_best")))
-        best_clicks = rows.where(F.col("_rk") == 1).select("isp_key", "datafile", F.col("clicks").alias("_clk_best"))
-        files = best.join(best_clicks, ["isp_key", "datafile"])
-        score_cpm, score_cat = F.col("_cpm_best"), F.when(
-            F.col("file_category") == "CLS", F.col("_clk_best")).otherwise(F.col("_cpm_best"))
+        per_file = ["isp_key", "datafile"]
+        # Each list's best row by CPM and by clicks stands for the list when lists are ranked.
+        best = (rows.groupBy(*per_file).agg(
+            F.min(F.struct((-F.col("cpm")).alias("s"), *[F.col(k) for k in ["k1", "k2", "k3", "k4"]])).alias("bc"),
+            F.min(F.struct((-F.col("clicks")).alias("s"), *[F.col(k) for k in ["k1", "k2", "k3", "k4"]])).alias("bk"),
+            F.first("file_category").alias("file_category"),
+            F.max((F.col("volume") == 0).cast("int")).alias("_zero")))
+        files = best.select(*per_file, "file_category", "_zero", (-F.col("bc.s")).alias("_cpm"),
+                            (-F.col("bk.s")).alias("_clk"), *[F.col(f"bc.{k}").alias(k) for k in ["k1", "k2", "k3", "k4"]])
+        score_cpm = F.col("_cpm")
+        score_cat = F.when(F.col("file_category") == "CLS", F.col("_clk")).otherwise(F.col("_cpm"))
     else:
         rows = file_performance(inventory, scoped).select(
             F.col("isp_name").alias("isp_key"), "datafile", F.col("df_count").alias("volume"), "file_type",
             "file_category", F.col("max_cpm").alias("cpm"), F.col("max_clicks").alias("clicks"),
             F.col("inventory_id").alias("k1"), F.lit(None).cast("long").alias("k2"),
             F.lit(None).cast("long").alias("k3"), F.lit(None).cast("long").alias("k4"))
-        files = rows
+        files = rows.withColumn("_zero", (F.col("volume") == 0).cast("int"))
         ties = [F.col("k1").asc()]
         score_cpm = F.col("cpm")
         score_cat = F.when(F.col("file_category") == "CLS", F.col("clicks")).otherwise(F.col("cpm"))
-    zero = files.where(F.col("volume") == 0).groupBy("isp_key").agg(F.count(F.lit(1)).alias("_z"))
-    ranked = (files.join(zero, "isp_key", "left").fillna(0, subset=["_z"])
-              .withColumn("_r1", F.row_number().over(Window.partitionBy("isp_key").orderBy(score_cpm.desc(), *ties)))
-              .withColumn("_r2", F.row_number().over(
-                  Window.partitionBy("isp_key", "file_category").orderBy(score_cat.desc(), *ties))))
-    bound = (F.col("_r1") <= 5 + placements + F.col("_z")) | (F.col("_r2") <= 1 + placements + F.col("_z"))
-    keep = ranked.where(bound if cut else F.lit(True)).select("isp_key", "datafile", "_z")
-    kept = rows.join(keep, ["isp_key", "datafile"], "left_semi") if params.mode == "as_written" else \
-        rows.join(keep.drop("_z"), ["isp_key", "datafile"], "left_semi")
-    zeros = keep.groupBy("isp_key").agg(F.max("_z").alias("zero_lists"))
-    return kept.select("isp_key", "datafile", "volume", "file_type", "file_category", "cpm", "clicks",
-                       "k1", "k2", "k3", "k4"), zeros
-
-
-def _kernel_offers(spark, scoped, send_log, slots, files, zeros, params: PlanParams, cut: bool = True) -> DataFrame:
+    files = cut_lineage(files)
+    zmax = files.groupBy("isp_key").agg(F.sum("_zero").alias("z")).agg(F.max("z")).first()[0] or 0
+    out_cols = ["isp_key", "datafile", "volume", "file_type", "file_category", "cpm", "clicks", "k1", "k2", "k3", "k4"]
+    if not cut:
+        return rows.select(*out_cols), zmax
+    keys = ["isp_key", "datafile"]
+    keep = _top_keys(files, ["isp_key"], [score_cpm.desc(), *ties], 5 + placements + zmax, keys).unionByName(
+        _top_keys(files, ["isp_key", "file_category"], [score_cat.desc(), *ties], 1 + placements + zmax, keys))
+    if params.mode == "as_written":
+        # A shortlist holds at most five rows of one list; a category pick takes its top row.
+        w = Window.partitionBy("isp_key", "datafile")
+        rows = (rows.withColumn("_rc", F.row_number().over(w.orderBy(F.col("cpm").desc(), *ties)))
+                .withColumn("_rk", F.row_number().over(w.orderBy(F.col("clicks").desc(), *ties)))
+                .where((F.col("_rc") <= FILES_PER_OFFER) | (F.col("_rk") == 1)))
+    return _null_safe_semi(rows, keep, keys).select(*out_cols), zmax
+
+
+def _kernel_offers(spark, scoped, send_log, slots, files, zmax: int, params: PlanParams,
+                   cut: bool = True) -> DataFrame:
     tier = params.tier
     cutoff = F.to_timestamp(F.lit(params.cutoff))
     offers = first_offers(scoped)
@@ -127,6 +147,7 @@ def _kernel_offers(spark, scoped, send_log, slots, files, zeros, params: PlanPar
                    F.coalesce("logged", F.lit(False)).alias("logged"),
                    F.col("report_id").alias("o1"), F.col("catalog_id").alias("o2"),
                    F.col("inventory_id").alias("o3"), F.lit("offer").alias("role")))
+    own = own.join(slots.select(F.col("isp_key")).distinct(), "isp_key", "left_semi")
     parts = [own]
     if params.projection_volume >= TEST_PHASES_MIN_BUDGET:
         targets = slots.select(F.col("isp_key").alias("target_isp")).distinct()
@@ -139,35 +160,29 @@ def _kernel_offers(spark, scoped, send_log, slots, files, zeros, params: PlanPar
             F.col("report_id").alias("o1"), F.col("catalog_id").alias("o2"), F.col("inventory_id").alias("o3"),
             F.lit("borrow").alias("role")))
     cand = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    cand = cut_lineage(cand)
     blocks = blocked_pairs(cand.select(F.col("isp_key").alias("isp_name"), "campaign_name"),
                            files.select(F.col("isp_key").alias("isp_name"), "datafile"), send_log, params)
     blocked = blocks.groupBy(F.col("isp_name").alias("isp_key"), "campaign_name").agg(
         F.collect_list("datafile").alias("blocked"))
-    cand = cand.join(blocked, ["isp_key", "campaign_name"], "left").join(zeros, "isp_key", "left") \
-        .fillna(0, subset=["zero_lists"])
-    # Exact cut of every phase list (see the module docstring).
-    m = tier.max_offers
-    unblocked = F.col("blocked").isNull()
-    order = [F.col(c).asc_nulls_first() for c in ["o1", "o2", "o3"]]
-    by_isp_role = Window.partitionBy("isp_key", "role")
-    w_input = by_isp_role.orderBy(unblocked.desc(), *order)   # unblocked first, in input order
-    w_recent = Window.partitionBy("isp_key", "is_recent", unblocked).orderBy(F.col("cpm").desc(), *order)
-    w_hist = Window.partitionBy("isp_key", (F.col("is_historical") & ~F.col("logged"))).orderBy(
-        F.col("cpm").desc(), *order)
-    w_new = Window.partitionBy("isp_key", (F.col("is_new") & ~F.col("logged"))).orderBy(
-        F.col("priority").asc(), *order)
-    n_input = F.lit(2 * m + 2) + F.when(F.col("role") == "borrow", 2 * F.col("zero_lists")).otherwise(0)
-    w_recent_all = Window.partitionBy("isp_key", "is_recent").orderBy(F.col("cpm").desc(), *order)
-    cand = (cand.withColumn("_r_input", F.row_number().over(w_input))
-            .withColumn("_r_recent", F.row_number().over(w_recent if tier.recent_limit is None else w_recent_all))
-            .withColumn("_r_hist", F.row_number().over(w_hist))
-            .withColumn("_r_new", F.row_number().over(w_new)))
-    recent_cut = 2 * m + 2 if tier.recent_limit is None else tier.recent_limit
-    keep = (~unblocked | (F.col("_r_input") <= n_input)
-            | (F.col("is_recent") & (F.col("_r_recent") <= recent_cut))
-            | (F.col("is_historical") & ~F.col("logged") & (F.col("_r_hist") <= tier.historical_limit))
-            | (F.col("is_new") & ~F.col("logged") & (F.col("_r_new") <= tier.new_limit + m)))
-    cand = cand.where(keep if cut else F.lit(True))
+    cand = cut_lineage(cand.join(blocked, ["isp_key", "campaign_name"], "left"))
+    if cut:
+        # Exact cut of every phase list (see the module docstring), each a top-k with a literal k.
+        m = tier.max_offers
+        keys = ["isp_key", "role", "campaign_name"]
+        unblocked = F.col("blocked").isNull()
+        order = [F.col(c).asc_nulls_first() for c in ["o1", "o2", "o3"]]
+        by_cpm = [F.col("cpm").desc(), *order]
+        recent = cand.where(F.col("is_recent") & (unblocked if tier.recent_limit is None else F.lit(True)))
+        kept = (cand.where(~unblocked).select(*keys)
+                .unionByName(_top_keys(cand.where(unblocked), ["isp_key", "role"], order, 2 * m + 2 + 2 * zmax, keys))
+                .unionByName(_top_keys(recent, ["isp_key"], by_cpm,
+                                       2 * m + 2 if tier.recent_limit is None else tier.recent_limit, keys))
+                .unionByName(_top_keys(cand.where(F.col("is_historical") & ~F.col("logged")), ["isp_key"], by_cpm,
+                                       tier.historical_limit, keys))
+                .unionByName(_top_keys(cand.where(F.col("is_new") & ~F.col("logged")), ["isp_key"],
+                                       [F.col("priority").asc(), *order], tier.new_limit + m, keys)))
+        cand = cand.join(kept.distinct(), keys, "left_semi")
     return cand.join(slots, "isp_key").select(
         "slot", "isp_key", "isp_label", "role", "campaign_name", "cpm", "priority", "sponsor", "offer_date",
         "is_recent", "is_historical", "is_new", "logged", "o1", "o2", "o3", "blocked")
@@ -198,15 +213,15 @@ def allocate_plan(spark: SparkSession, merged: DataFrame, inventory: DataFrame,
     ``cut=False`` hands the walk every candidate instead of the exact bound;
     the plan is the same, only slower and unbounded in memory."""
     work_dir(spark)
-    scoped = scope(merged, params).select(*SCOPED_COLUMNS).checkpoint()
+    scoped = cut_lineage(scope(merged, params).select(*SCOPED_COLUMNS))
     if not params.all_isps:
         keys = [s.lower() for s in params.selected_isps]
         inventory = inventory.where(F.lower("isp_name").isin(keys))
     slots = isp_slots(spark, merged, scoped, params)
-    files, zeros = _kernel_files(inventory.join(slots.select(F.col("isp_key").alias("isp_name")).distinct(),
-                                                "isp_name", "left_semi"), scoped, params, cut)
-    files = files.join(slots.select("isp_key").distinct(), "isp_key", "left_semi").checkpoint()
-    offers = _kernel_offers(spark, scoped, send_log, slots, files, zeros, params, cut).checkpoint()
+    files, zmax = _kernel_files(inventory.join(slots.select(F.col("isp_key").alias("isp_name")).distinct(),
+                                               "isp_name", "left_semi"), scoped, params, cut)
+    files = cut_lineage(files)
+    offers = cut_lineage(_kernel_offers(spark, scoped, send_log, slots, files, zmax, params, cut))
     # Groups of ISPs linked through the lists they may use; slots of one ISP share its group.
     groups = components(files.select(F.col("isp_key").alias("isp_name"), "datafile").unionByName(
         slots.select(F.col("isp_key").alias("isp_name"), F.lit(None).cast("string").alias("datafile"))))
@@ -219,7 +234,7 @@ def allocate_plan(spark: SparkSession, merged: DataFrame, inventory: DataFrame,
     def run(key, offers_pdf: pd.DataFrame, files_pdf: pd.DataFrame) -> pd.DataFrame:
         return allocate(offers_pdf, files_pdf, cfg)
 
-    return offers_g.groupBy("grp").cogroup(files_g.groupBy("file_grp")).applyInPandas(run, PLAN_SCHEMA).checkpoint()
+    return cut_lineage(offers_g.groupBy("grp").cogroup(files_g.groupBy("file_grp")).applyInPandas(run, PLAN_SCHEMA))
 
 
 def dedup_plan(plan: DataFrame) -> DataFrame:

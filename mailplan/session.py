@@ -71,3 +71,18 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(base, "mailplan"), "zip", os.path.dirname(pkg), "mailplan")
     sc.addPyFile(archive)
     _shipped.add(sc.applicationId)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the write; the copy
+    in the checkpoint folder survives the loss of any executor."""
+    from pyspark import StorageLevel
+    work_dir(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
