@@ -69,7 +69,7 @@ def best_per_category(files: DataFrame) -> DataFrame:
     and Normal lists by CPM, ties by inventory id."""
     score = F.when(F.col("file_category") == "CLS", F.col("max_clicks")).otherwise(F.col("max_cpm"))
     w = Window.partitionBy("isp_name", "file_category").orderBy(score.desc(), F.col("inventory_id").asc())
-    return (files.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return (files.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 1)
             .select("isp_name", "file_category", "datafile", "inventory_id", "max_cpm", "max_clicks"))
 
 

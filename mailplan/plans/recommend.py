@@ -127,9 +127,11 @@ def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams,
     if params.mode == "as_written":
         # A shortlist holds at most five rows of one list; a category pick takes its top row.
         w = Window.partitionBy("isp_key", "datafile")
-        rows = (rows.withColumn("_rc", F.row_number().over(w.orderBy(F.col("cpm").desc(), *ties)))
-                .withColumn("_rk", F.row_number().over(w.orderBy(F.col("clicks").desc(), *ties)))
-                .where((F.col("_rc") <= FILES_PER_OFFER) | (F.col("_rk") == 1)))
+        top_cpm = rows.withColumn("_r", F.row_number().over(w.orderBy(F.col("cpm").desc(), *ties))).where(
+            F.col("_r") <= FILES_PER_OFFER)
+        top_clicks = rows.withColumn("_r", F.row_number().over(w.orderBy(F.col("clicks").desc(), *ties))).where(
+            F.col("_r") <= 1)
+        rows = top_cpm.unionByName(top_clicks).drop("_r").dropDuplicates()
     return _null_safe_semi(rows, keep, keys).select(*out_cols), zmax
 
 

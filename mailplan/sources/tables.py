@@ -63,10 +63,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition ``df`` by ``key`` across the cluster's cores when the
     scan yields fewer splits than cores (a small table in one row group);
     large inputs already arrive in many splits and are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) keep the scan's splits
         return df
-    return df.repartition(cores, key)
+    return df if splits >= cores else df.repartition(cores, key)
 
 
 def read_inputs(spark: SparkSession, folder: str) -> PlannerInputs:
