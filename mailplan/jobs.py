@@ -286,6 +286,16 @@ def recommend_plan_large_budget(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder, LARGE_BUDGET)
 
 
+def plan_phase_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which phases the default and the 5,000,000 budgets reach on each ISP."""
+    from mailplan.plans.recommend import phase_summary
+    default = phase_summary(recommend_plan(spark, folder)).withColumn("budget", F.lit(DEFAULT.projection_volume))
+    large = phase_summary(recommend_plan_large_budget(spark, folder)).withColumn(
+        "budget", F.lit(LARGE_BUDGET.projection_volume))
+    return default.unionByName(large).select("budget", "isp_name", "isp_position", "category", "placements",
+                                             "offers", "volume", "volume_share")
+
+
 def recommend_plan_scoped(spark: SparkSession, folder: str) -> DataFrame:
     """The plan for a caller's ordered ISP list and sponsor list.  This run
     takes, as its caller's lists, the three ISPs and five sponsors that come

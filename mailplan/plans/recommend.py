@@ -260,3 +260,15 @@ def recommend(spark: SparkSession, merged: DataFrame, inventory: DataFrame, send
         "id", F.col("isp_position").cast("long") * 1_000_000 + F.col("placement"))
     trimmed = trim_max_offers(trim_volume(keyed, params.projection_volume), tier.max_offers)
     return trimmed.select(*PLAN_COLUMNS)
+
+
+def phase_summary(plan: DataFrame) -> DataFrame:
+    """Per ISP and phase label of a plan: placements, distinct offers, volume
+    and the share of the ISP's planned volume, to show which phases a budget reaches."""
+    per = plan.groupBy("isp_name", "category").agg(
+        F.count(F.lit(1)).alias("placements"), F.countDistinct("campaign_name").alias("offers"),
+        F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("volume"),
+        F.min("isp_position").alias("isp_position"))
+    total = F.sum("volume").over(Window.partitionBy("isp_name"))
+    return per.select("isp_name", "isp_position", "category", "placements", "offers", "volume",
+                      F.coalesce(F.try_divide(F.col("volume").cast("double"), total), F.lit(0.0)).alias("volume_share"))
