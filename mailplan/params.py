@@ -64,8 +64,9 @@ class PlanParams:
     """Everything a planning run depends on.
 
     ``as_of`` replaces every wall-clock read, so a run is reproducible.
-    ``mode`` is ``"repaired"`` (default) or ``"as_written"``; the latter
-    reproduces four known defects of the original planner for parity checks.
+    ``mode`` is ``"repaired"`` (default) or ``"as_written"``; the latter keeps
+    four legacy planning behaviours, so plans can be compared with ones made
+    under the legacy rules.
     """
 
     as_of: str = "2025-04-30 12:00:00"

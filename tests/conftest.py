@@ -6,7 +6,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from mailplan.session import build_session  # noqa: E402
+
+def build_session(**kw):
+    from mailplan.session import build_session as build
+    return build(**kw)
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,7 @@ def one_col(spark, values, expr):
 
 
 def test_parse_money(spark):
+    # Made-up money text, junk included.
     vals = ["$1,234.50", "-$2.00", "1e3", "12,000", "(5.00)", "nan", "inf", "1d", "", None, " 7.5 ", "-", "1e999"]
     assert one_col(spark, vals, parse_money) == [1234.5, -2.0, 1000.0, 12000.0, None, None, None, None, None,
                                                  None, 7.5, None, None]
