@@ -48,7 +48,7 @@ def read_inventory_export(spark: SparkSession, path: str, fmt: str = "csv") -> D
     df = df.withColumnsRenamed(renames)
     if "inventory_id" not in df.columns:
         raise ValueError("an inventory export needs a unique inventory_id column to order its rows")
-    return df
+    return df.withColumn("inventory_id", df["inventory_id"].cast("long"))
 
 
 @dataclass(frozen=True)

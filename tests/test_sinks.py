@@ -89,3 +89,14 @@ def test_publish_outcomes(spark):
                                  batches=2)
         assert {r.outcome for r in receipts.collect()} == {outcome}
         assert spark.read.parquet(hist).count() == stored
+
+
+def test_inventory_export_headers_map_to_inventory_columns(spark):
+    from mailplan.operators.clean import load_inventory
+    from mailplan.sources.tables import read_inventory_export
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "inventory.csv")
+    with open(path, "w") as fh:
+        # A made-up spreadsheet export with its original headers.
+        fh.write("inventory_id,ISP Name,Data File,DF Count,FILE TYPE\n1, RR ,rr_cls,\"12,000\",T\n2,AOL,aol_ops,500,U\n")
+    got = load_inventory(read_inventory_export(spark, path)).orderBy("inventory_id").collect()
+    assert [(r.isp_name, r.datafile, r.df_count) for r in got] == [("rr", "rr_cls", None), ("aol", "aol_ops", 500)]
