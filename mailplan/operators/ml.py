@@ -52,7 +52,11 @@ def train_and_predict(rows: DataFrame, features: list[str], seed: int = 42,
     """Fit on the training rows, predict the held-out rows.
 
     Returns the model and (row key, label, prediction) per held-out row."""
-    flagged = rows.withColumn("_test", holdout_flag(seed, fraction))
+    # Tree bagging draws per partition in row order, so the training rows get a
+    # layout that depends on nothing but their keys: the model is the same on every run.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    flagged = (rows.withColumn("_test", holdout_flag(seed, fraction))
+               .repartition(parts, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
     model = forest(features, seed).fit(flagged.where(~F.col("_test")))
     pred = model.transform(flagged.where(F.col("_test")))
     return model, pred.select(*ROW_KEY, "label", F.col("prediction").cast("int").alias("prediction"))
