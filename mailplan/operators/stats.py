@@ -3,27 +3,69 @@ cross-ISP winner pool."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailplan.operators.merge import ROW_KEY
 from mailplan.params import RECENT_MIN_CPM, PlanParams
+from mailplan.session import cut_lineage
 
 THRESHOLD_COLUMNS = ["revenue_p50", "revenue_p75", "cpm_p50", "cpm_p75"]
 MAX_BROADCAST_ROWS = 100_000
 
 
+def exact_quantiles(df: DataFrame, col: str, ps: list[float]) -> list[float | None]:
+    """Exact, linearly interpolated ``ps`` quantiles of ``col`` (nulls ignored).
+
+    Distributed so that no task holds more than its share of distinct values:
+    the values are reduced to a histogram (combined map-side), range-partitioned
+    by value, and only the partition totals (one number per partition) reach
+    the driver.  The partitions that hold the wanted ranks then compute running
+    counts, and the few values at those ranks are returned."""
+    spark = df.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hist = (df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+            .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    ranged = cut_lineage(hist.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()))
+    sizes = sorted((r.pid, r.s) for r in ranged.groupBy("pid").agg(F.sum("c").alias("s")).collect())
+    n = sum(s for _, s in sizes)
+    if n == 0:
+        return [None] * len(ps)
+    starts, acc = {}, 0
+    for pid, size in sizes:
+        starts[pid] = acc
+        acc += size
+    wanted = sorted({k for p in ps for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
+    owner = {k: next(pid for pid, size in sizes if starts[pid] <= k < starts[pid] + size) for k in wanted}
+    offsets = spark.createDataFrame([(pid, starts[pid]) for pid in set(owner.values())], "pid int, start long")
+    run = F.sum("c").over(Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    hits = (ranged.join(F.broadcast(offsets), "pid").withColumn("hi", F.col("start") + run)
+            .withColumn("lo", F.col("hi") - F.col("c")))
+    cond = F.lit(False)
+    for k in wanted:
+        cond = cond | ((F.col("lo") <= k) & (F.lit(k) < F.col("hi")))
+    found = hits.where(cond).select("v", "lo", "hi").collect()
+    value_at = {k: next(float(r.v) for r in found if r.lo <= k < r.hi) for k in wanted}
+    out = []
+    for p in ps:
+        h = p * (n - 1)
+        lo, hi = value_at[math.floor(h)], value_at[math.ceil(h)]
+        out.append(lo + (h - math.floor(h)) * (hi - lo))
+    return out
+
+
 def thresholds(scoped: DataFrame) -> DataFrame:
     """One row: exact, linearly interpolated median and 75th percentile of
     revenue and CPM over every scoped row (all null when there are none).
 
-    Spark's exact percentile combines per-value counts map-side; for reports
-    with very many distinct values use :func:`approx_thresholds`."""
-    r = F.percentile("revenue", F.array(F.lit(0.5), F.lit(0.75)))
-    c = F.percentile("cpm", F.array(F.lit(0.5), F.lit(0.75)))
-    return scoped.agg(r.alias("r"), c.alias("c")).select(
-        F.col("r")[0].alias("revenue_p50"), F.col("r")[1].alias("revenue_p75"),
-        F.col("c")[0].alias("cpm_p50"), F.col("c")[1].alias("cpm_p75"))
+    Computed with :func:`exact_quantiles`, so no single task or buffer holds
+    all distinct values; :func:`approx_thresholds` is the one-pass sketch."""
+    r = exact_quantiles(scoped, "revenue", [0.5, 0.75])
+    c = exact_quantiles(scoped, "cpm", [0.5, 0.75])
+    return scoped.sparkSession.createDataFrame(
+        [(r[0], r[1], c[0], c[1])], ", ".join(f"{n} double" for n in THRESHOLD_COLUMNS))
 
 
 def approx_thresholds(scoped: DataFrame, accuracy: int = 10_000) -> DataFrame:
