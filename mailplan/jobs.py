@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailplan.operators import clean, files as lists, graph, history as hist, merge, ml, offers as off, stats
 from mailplan.params import PlanParams
 from mailplan.plans.recommend import recommend
-from mailplan.session import output_path
+from mailplan.session import cut_lineage, output_path
 from mailplan.sinks import history as store
 from mailplan.sources import envelopes
 from mailplan.sources.tables import read_inputs, read_table
@@ -394,8 +394,9 @@ def _ingest(spark: SparkSession, folder: str, source: str) -> DataFrame:
     fields = envelopes.source_fields(source)
     responses = _responses(spark, folder)
     base = output_path(spark, f"ingest_{source}")
-    envelopes.envelope_quarantine(responses, source, fields).write.parquet(os.path.join(base, "quarantine"))
-    envelopes.ingest_envelopes(responses, source, fields).write.parquet(os.path.join(base, "rows"))
+    parsed = cut_lineage(envelopes.parse_source(responses, source, fields))
+    envelopes.envelope_quarantine(responses, source, fields, parsed).write.parquet(os.path.join(base, "quarantine"))
+    envelopes.ingest_envelopes(responses, source, fields, parsed).write.parquet(os.path.join(base, "rows"))
     return spark.read.parquet(os.path.join(base, "rows"))
 
 

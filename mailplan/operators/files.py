@@ -97,7 +97,9 @@ def blocked_pairs(pairs: DataFrame, files: DataFrame, send_log: DataFrame, param
     every log entry of a busy ISP."""
     lg = cooling_log(send_log, params).join(files.select("isp_name", "datafile").distinct(),
                                             ["isp_name", "datafile"], "left_semi")
+    # At most one row per ISP and name length: checked, then broadcast.
     lengths = lg.select("isp_name", F.length("log_name").alias("len")).distinct()
+    lengths = F.broadcast(lengths) if lengths.count() <= 100_000 else lengths
     names = pairs.select("isp_name", "campaign_name").distinct()
     starts = F.sequence(F.lit(1), F.greatest(F.length("campaign_name") - F.col("len") + 1, F.lit(0)))
     pieces = (names.join(lengths, "isp_name")

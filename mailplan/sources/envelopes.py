@@ -112,11 +112,17 @@ def classify_envelopes(responses: DataFrame, fields=REPORT_FIELDS) -> DataFrame:
     )
 
 
-def ingest_envelopes(responses: DataFrame, source: str, fields) -> DataFrame:
+def parse_source(responses: DataFrame, source: str, fields) -> DataFrame:
+    """Responses of ``source`` with their parse: outcome and records.  Parse
+    once and derive both the rows and the quarantine from the result."""
+    return _parsed(responses.where(F.col("source") == source), fields)
+
+
+def ingest_envelopes(responses: DataFrame, source: str, fields, parsed: DataFrame | None = None) -> DataFrame:
     """One raw row per record of each usable response of ``source``: the
     response id, the record's 0-based position, the landing time and the
     declared fields as text.  A response landed twice yields its rows twice."""
-    p = _parsed(responses.where(F.col("source") == source), fields)
+    p = parse_source(responses, source, fields) if parsed is None else parsed
     return (p.where(F.col("outcome") == "ok")
             .select("response_id", "landed_at", F.posexplode("parsed.records").alias("position", "rec"))
             .where(F.col("rec").isNotNull())
@@ -124,9 +130,9 @@ def ingest_envelopes(responses: DataFrame, source: str, fields) -> DataFrame:
                     *[F.col("rec")[f].alias(f) for f in fields]))
 
 
-def envelope_quarantine(responses: DataFrame, source: str, fields) -> DataFrame:
+def envelope_quarantine(responses: DataFrame, source: str, fields, parsed: DataFrame | None = None) -> DataFrame:
     """Responses of ``source`` that give no rows, with the reason."""
-    p = _parsed(responses.where(F.col("source") == source), fields)
+    p = parse_source(responses, source, fields) if parsed is None else parsed
     return p.where(F.col("outcome") != "ok").select("response_id", "source", "landed_at",
                                                     F.col("outcome").alias("reason"))
 

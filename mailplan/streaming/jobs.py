@@ -57,12 +57,12 @@ def envelope_ingest_stream(stream: DataFrame, out_dir: str, checkpoint: str, sou
     fields = envelopes.source_fields(source)
 
     def write(batch: DataFrame, batch_id: int):
-        batch = batch.persist()
-        envelopes.ingest_envelopes(batch, source, fields).write.mode("overwrite").parquet(
+        parsed = envelopes.parse_source(batch, source, fields).persist()
+        envelopes.ingest_envelopes(batch, source, fields, parsed).write.mode("overwrite").parquet(
             os.path.join(out_dir, "rows", f"batch={batch_id}"))
-        envelopes.envelope_quarantine(batch, source, fields).write.mode("overwrite").parquet(
+        envelopes.envelope_quarantine(batch, source, fields, parsed).write.mode("overwrite").parquet(
             os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
-        batch.unpersist()
+        parsed.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 
