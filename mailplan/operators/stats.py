@@ -16,54 +16,70 @@ THRESHOLD_COLUMNS = ["revenue_p50", "revenue_p75", "cpm_p50", "cpm_p75"]
 MAX_BROADCAST_ROWS = 100_000
 
 
-def exact_quantiles(df: DataFrame, col: str, ps: list[float]) -> list[float | None]:
-    """Exact, linearly interpolated ``ps`` quantiles of ``col`` (nulls ignored).
+def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]]) -> dict[str, list[float | None]]:
+    """Exact, linearly interpolated quantiles of several columns (nulls ignored),
+    ``{column: [p, ...]}`` -> ``{column: [value, ...]}``, in one pass.
 
     Distributed so that no task holds more than its share of distinct values:
-    the values are reduced to a histogram (combined map-side), range-partitioned
-    by value, and only the partition totals (one number per partition) reach
-    the driver.  The partitions that hold the wanted ranks then compute running
+    the (column, value) pairs are reduced to a histogram (combined map-side),
+    range-partitioned, and only the totals per (partition, column) reach the
+    driver.  The partitions that hold the wanted ranks then compute running
     counts, and the few values at those ranks are returned."""
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hist = (df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    ranged = cut_lineage(hist.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()))
-    sizes = sorted((r.pid, r.s) for r in ranged.groupBy("pid").agg(F.sum("c").alias("s")).collect())
-    n = sum(s for _, s in sizes)
-    if n == 0:
-        return [None] * len(ps)
-    starts, acc = {}, 0
-    for pid, size in sizes:
-        starts[pid] = acc
-        acc += size
-    wanted = sorted({k for p in ps for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-    owner = {k: next(pid for pid, size in sizes if starts[pid] <= k < starts[pid] + size) for k in wanted}
-    offsets = spark.createDataFrame([(pid, starts[pid]) for pid in set(owner.values())], "pid int, start long")
-    run = F.sum("c").over(Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    hits = (ranged.join(F.broadcast(offsets), "pid").withColumn("hi", F.col("start") + run)
+    cols = list(wanted)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols]))
+    hist = (df.select(pairs.alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull())
+            .groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")))
+    # Written once, so the partition of every value is fixed for both passes below.
+    ranged = cut_lineage(hist.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()))
+    sizes = sorted((r.k, r.pid, r.s) for r in ranged.groupBy("k", "pid").agg(F.sum("c").alias("s")).collect())
+    starts, totals, spans = {}, {c: 0 for c in cols}, {c: [] for c in cols}
+    for k, pid, size in sizes:
+        starts[(k, pid)] = totals[k]
+        spans[k].append((pid, totals[k], totals[k] + size))
+        totals[k] += size
+    targets = {c: sorted({r for p in wanted[c] for r in (math.floor(p * (totals[c] - 1)),
+                                                         math.ceil(p * (totals[c] - 1)))})
+               for c in cols if totals[c] > 0}
+    owners = {(c, pid) for c, ranks in targets.items() for r in ranks for pid, a, b in spans[c] if a <= r < b}
+    out = {c: [None] * len(wanted[c]) for c in cols}
+    if not owners:
+        return out
+    offsets = spark.createDataFrame([(c, pid, starts[(c, pid)]) for c, pid in owners], "k string, pid int, start long")
+    run = F.sum("c").over(Window.partitionBy("pid", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    hits = (ranged.join(F.broadcast(offsets), ["k", "pid"]).withColumn("hi", F.col("start") + run)
             .withColumn("lo", F.col("hi") - F.col("c")))
     cond = F.lit(False)
-    for k in wanted:
-        cond = cond | ((F.col("lo") <= k) & (F.lit(k) < F.col("hi")))
-    found = hits.where(cond).select("v", "lo", "hi").collect()
-    value_at = {k: next(float(r.v) for r in found if r.lo <= k < r.hi) for k in wanted}
-    out = []
-    for p in ps:
-        h = p * (n - 1)
-        lo, hi = value_at[math.floor(h)], value_at[math.ceil(h)]
-        out.append(lo + (h - math.floor(h)) * (hi - lo))
+    for c, ranks in targets.items():
+        for r in ranks:
+            cond = cond | ((F.col("k") == c) & (F.col("lo") <= r) & (F.lit(r) < F.col("hi")))
+    found = hits.where(cond).select("k", "v", "lo", "hi").collect()
+    for c, ranks in targets.items():
+        value_at = {r: next(float(x.v) for x in found if x.k == c and x.lo <= r < x.hi) for r in ranks}
+        n = totals[c]
+        vals = []
+        for p in wanted[c]:
+            h = p * (n - 1)
+            lo, hi = value_at[math.floor(h)], value_at[math.ceil(h)]
+            vals.append(lo + (h - math.floor(h)) * (hi - lo))
+        out[c] = vals
     return out
 
 
+def exact_quantiles(df: DataFrame, col: str, ps: list[float]) -> list[float | None]:
+    """Exact, linearly interpolated ``ps`` quantiles of one column; see :func:`exact_quantiles_of`."""
+    return exact_quantiles_of(df, {col: ps})[col]
+
+
 def thresholds(scoped: DataFrame) -> DataFrame:
     """One row: exact, linearly interpolated median and 75th percentile of
     revenue and CPM over every scoped row (all null when there are none).
 
-    Computed with :func:`exact_quantiles`, so no single task or buffer holds
+    Computed with :func:`exact_quantiles_of`, so no single task or buffer holds
     all distinct values; :func:`approx_thresholds` is the one-pass sketch."""
-    r = exact_quantiles(scoped, "revenue", [0.5, 0.75])
-    c = exact_quantiles(scoped, "cpm", [0.5, 0.75])
+    q = exact_quantiles_of(scoped, {"revenue": [0.5, 0.75], "cpm": [0.5, 0.75]})
+    r, c = q["revenue"], q["cpm"]
     return scoped.sparkSession.createDataFrame(
         [(r[0], r[1], c[0], c[1])], ", ".join(f"{n} double" for n in THRESHOLD_COLUMNS))
 
