@@ -37,7 +37,7 @@ def ensure_history(spark: SparkSession, path: str, seed: DataFrame | None = None
     if stored is not None:
         return stored
     first = seed.select(*HISTORY_COLUMNS) if seed is not None else spark.createDataFrame([], HISTORY_SCHEMA)
-    first.write.mode("errorifexists").parquet(path)
+    first.write.mode("errorifexists").partitionBy("recommendation_date").parquet(path)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
@@ -63,10 +63,11 @@ def append_history(spark: SparkSession, plan: DataFrame, path: str, run_date: st
                    seed: DataFrame | None = None) -> DataFrame:
     """Append ``plan`` to the history table at ``path`` (created if absent)
     with rising ids and the run date; stored rows are never rewritten.
+    The table is partitioned by run date, so audits of one run read one folder.
     Returns the whole history after the append."""
     stored = ensure_history(spark, path, seed)
     max_id = stored.agg(F.max("id")).first()[0] or 0
-    history_rows(plan, max_id + 1, run_date).write.mode("append").parquet(path)
+    history_rows(plan, max_id + 1, run_date).write.mode("append").partitionBy("recommendation_date").parquet(path)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
@@ -80,9 +81,12 @@ def plan_records(rows: DataFrame) -> DataFrame:
 
 
 def latest_plan(history: DataFrame) -> DataFrame:
-    """History rows of the latest run date (compared as text)."""
-    latest = history.agg(F.max("recommendation_date").alias("recommendation_date"))
-    return history.join(latest, "recommendation_date", "left_semi")
+    """History rows of the latest run date (compared as text).
+
+    The date is looked up first and applied as a literal, so a history
+    partitioned by run date reads only that partition."""
+    latest = history.agg(F.max("recommendation_date")).first()[0]
+    return history.where(F.col("recommendation_date") == F.lit(latest))
 
 
 def export_records(history: DataFrame, out_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def test_publish_outcomes(spark):
         receipts = store.publish(spark, plan_df(spark), send, hist, os.path.join(base, "receipts"), "2025-04-30",
                                  batches=2)
         assert {r.outcome for r in receipts.collect()} == {outcome}
-        assert spark.read.parquet(hist).count() == stored
+        assert store.read_history(spark, hist).count() == stored
 
 
 def test_inventory_export_headers_map_to_inventory_columns(spark):
