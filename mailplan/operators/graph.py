@@ -38,12 +38,12 @@ def components(isp_files: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     for _ in range(max_rounds):
         proposed = (edges.join(labels.withColumnRenamed("isp_name", "b"), "b")
                     .groupBy(F.col("a").alias("isp_name")).agg(F.min("group_id").alias("cand")))
-        new = (labels.join(proposed, "isp_name", "left")
-               .select("isp_name", F.least("group_id", F.coalesce("cand", "group_id")).alias("group_id")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("group_id", "old"), "isp_name").where(
-            F.col("group_id") != F.col("old")).limit(1).count()
-        labels = new
+        # The previous label travels along, so convergence is checked on the written rows.
+        new = cut_lineage(labels.join(proposed, "isp_name", "left").select(
+            "isp_name", F.least("group_id", F.coalesce("cand", "group_id")).alias("group_id"),
+            F.col("group_id").alias("old")))
+        changed = new.where(F.col("group_id") != F.col("old")).limit(1).count()
+        labels = new.select("isp_name", "group_id")
         if changed == 0:
             break
     else:
