@@ -13,21 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailplan.operators.merge import ROW_KEY
-from mailplan.operators.stats import thresholds, with_scalar_row
+from mailplan.operators.stats import threshold_values
 
 FEATURES = ["sent", "opens", "clicks", "payout"]
 BASES = ("revenue", "cpm")
 
 
-def label_rows(scoped: DataFrame, th: DataFrame | None = None) -> DataFrame:
+def label_rows(scoped: DataFrame, th: dict | None = None) -> DataFrame:
     """One row per scoped row and basis: features, target and label
     (target strictly above its exact median over all scoped rows)."""
-    th = thresholds(scoped) if th is None else th
-    j = with_scalar_row(scoped, th.select("revenue_p50", "cpm_p50"))
+    th = threshold_values(scoped) if th is None else th
+    med = {k: F.lit(th[f"{k}_p50"]).cast("double") for k in ("revenue", "cpm")}
     per_basis = F.explode(F.array(
-        F.struct(F.lit("revenue").alias("basis"), F.col("revenue").alias("target"), F.col("revenue_p50").alias("m")),
-        F.struct(F.lit("cpm").alias("basis"), F.col("cpm").alias("target"), F.col("cpm_p50").alias("m"))))
-    return (j.select(*ROW_KEY, *FEATURES, per_basis.alias("b"))
+        F.struct(F.lit("revenue").alias("basis"), F.col("revenue").alias("target"), med["revenue"].alias("m")),
+        F.struct(F.lit("cpm").alias("basis"), F.col("cpm").alias("target"), med["cpm"].alias("m"))))
+    return (scoped.select(*ROW_KEY, *FEATURES, per_basis.alias("b"))
             .select(*ROW_KEY, "b.basis", *FEATURES, "b.target",
                     F.coalesce((F.col("b.target") > F.col("b.m")).cast("int"), F.lit(0)).alias("label")))
 

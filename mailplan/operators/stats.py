@@ -72,16 +72,21 @@ def exact_quantiles(df: DataFrame, col: str, ps: list[float]) -> list[float | No
     return exact_quantiles_of(df, {col: ps})[col]
 
 
+def threshold_values(scoped: DataFrame) -> dict[str, float | None]:
+    """The four thresholds as numbers (None when there are no rows)."""
+    q = exact_quantiles_of(scoped, {"revenue": [0.5, 0.75], "cpm": [0.5, 0.75]})
+    return dict(zip(THRESHOLD_COLUMNS, [*q["revenue"], *q["cpm"]]))
+
+
 def thresholds(scoped: DataFrame) -> DataFrame:
     """One row: exact, linearly interpolated median and 75th percentile of
     revenue and CPM over every scoped row (all null when there are none).
 
     Computed with :func:`exact_quantiles_of`, so no single task or buffer holds
     all distinct values; :func:`approx_thresholds` is the one-pass sketch."""
-    q = exact_quantiles_of(scoped, {"revenue": [0.5, 0.75], "cpm": [0.5, 0.75]})
-    r, c = q["revenue"], q["cpm"]
+    v = threshold_values(scoped)
     return scoped.sparkSession.createDataFrame(
-        [(r[0], r[1], c[0], c[1])], ", ".join(f"{n} double" for n in THRESHOLD_COLUMNS))
+        [tuple(v[c] for c in THRESHOLD_COLUMNS)], ", ".join(f"{n} double" for n in THRESHOLD_COLUMNS))
 
 
 def approx_thresholds(scoped: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -94,18 +99,16 @@ def approx_thresholds(scoped: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("c")[0].cast("double").alias("cpm_p50"), F.col("c")[1].cast("double").alias("cpm_p75"))
 
 
-def with_scalar_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
-    The one-row side is broadcast, so ``df`` is streamed once."""
-    return df.crossJoin(F.broadcast(one_row))
+def _double(v: float | None):
+    return F.lit(v).cast("double")
 
 
-def top_quartile(scoped: DataFrame, th: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Scoped rows whose revenue or CPM is strictly above its 75th percentile."""
-    th = thresholds(scoped) if th is None else th
-    j = with_scalar_row(scoped, th.select("revenue_p75", "cpm_p75"))
-    return j.where((F.col("revenue") > F.col("revenue_p75")) | (F.col("cpm") > F.col("cpm_p75"))).select(
-        *ROW_KEY, "isp_name", "campaign_name", "revenue", "cpm", *carry)
+def top_quartile(scoped: DataFrame, th: dict | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Scoped rows whose revenue or CPM is strictly above its 75th percentile.
+    The thresholds enter the plan as literals, so the filter runs in the scan's stage."""
+    th = threshold_values(scoped) if th is None else th
+    cond = (F.col("revenue") > _double(th["revenue_p75"])) | (F.col("cpm") > _double(th["cpm_p75"]))
+    return scoped.where(cond).select(*ROW_KEY, "isp_name", "campaign_name", "revenue", "cpm", *carry)
 
 
 def recent_count(scoped: DataFrame, params: PlanParams) -> DataFrame:
@@ -119,7 +122,8 @@ def budget_tiers(scoped: DataFrame, params: PlanParams) -> DataFrame:
     t = params.tier
     isps = scoped.select("isp_name").distinct()
     if t.recent_limit is None:
-        isps = with_scalar_row(isps, recent_count(scoped, params).withColumnRenamed("recent_count", "recent_limit"))
+        n = recent_count(scoped, params).first()["recent_count"]
+        isps = isps.withColumn("recent_limit", F.lit(n).cast("long"))
     else:
         isps = isps.withColumn("recent_limit", F.lit(t.recent_limit).cast("long"))
     return isps.select(
@@ -136,7 +140,7 @@ def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 def cross_isp_candidates(scoped: DataFrame, send_log: DataFrame, targets: DataFrame | None = None,
-                         th: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+                         th: dict | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """For each target ISP, each campaign's first top-quartile row from another
     ISP, minus campaigns the log shows on any ISP other than the target.
 
