@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 ALL_ISPS = "All ISPs"
@@ -76,7 +76,6 @@ class PlanParams:
     selected_sponsors: tuple[str, ...] = (ALL_SPONSORS,)
     prediction_basis: tuple[str, ...] = ("revenue",)
     mode: str = "repaired"
-    date_formats: tuple[str, ...] = field(default=("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss"))
 
     def __post_init__(self):
         if self.projection_volume < 1:

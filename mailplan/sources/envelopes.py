@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ from mailplan.sources.tables import REQUIRED_COLUMNS
 REPORT_FIELDS = tuple(REQUIRED_COLUMNS["send_report"])
 CAMPAIGN_FIELDS = tuple(REQUIRED_COLUMNS["campaigns"])
 
+# Outcomes of a landed response, in the order they are tested ('not_objects'
+# counts as usable data in the validation report but yields no rows).
 OUTCOMES = ("bad_status", "not_json", "no_data", "data_not_array", "empty_data", "not_objects", "ok")
 
 
@@ -140,6 +142,3 @@ def envelope_quarantine(responses: DataFrame, source: str, fields, parsed: DataF
 def source_fields(source: str) -> tuple[str, ...]:
     return {"report": REPORT_FIELDS, "campaigns": CAMPAIGN_FIELDS}[source]
 
-
-def outcome_is_ok(c: Column) -> Column:
-    return c == "ok"
