@@ -16,15 +16,36 @@ THRESHOLD_COLUMNS = ["revenue_p50", "revenue_p75", "cpm_p50", "cpm_p75"]
 MAX_BROADCAST_ROWS = 100_000
 
 
-def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]]) -> dict[str, list[float | None]]:
+MAX_PERCENTILE_BUFFER = 200_000
+
+
+def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]],
+                       max_buffer: int = MAX_PERCENTILE_BUFFER) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of several columns (nulls ignored),
-    ``{column: [p, ...]}`` -> ``{column: [value, ...]}``, in one pass.
+    ``{column: [p, ...]}`` -> ``{column: [value, ...]}``.
 
-    Distributed so that no task holds more than its share of distinct values:
+    Spark's exact ``percentile`` merges one count per distinct value in a
+    single final buffer, so it is used only after an estimate shows at most
+    ``max_buffer`` distinct values per column; beyond that the distributed
+    path below is taken.
+
+    The distributed path keeps every task to its share of distinct values:
     the (column, value) pairs are reduced to a histogram (combined map-side),
     range-partitioned, and only the totals per (partition, column) reach the
     driver.  The partitions that hold the wanted ranks then compute running
     counts, and the few values at those ranks are returned."""
+    spark = df.sparkSession
+    cols = list(wanted)
+    distinct = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
+    if all(distinct[c] <= max_buffer for c in cols):
+        # Estimates err by about 5%, so the bound keeps a margin below what a buffer can hold.
+        row = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in wanted[c]])).alias(c)
+                       for c in cols]).first()
+        return {c: (list(row[c]) if row[c] is not None else [None] * len(wanted[c])) for c in cols}
+    return _distributed_quantiles(df, wanted)
+
+
+def _distributed_quantiles(df: DataFrame, wanted: dict[str, list[float]]) -> dict[str, list[float | None]]:
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cols = list(wanted)
@@ -67,9 +88,10 @@ def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]]) -> dict[st
     return out
 
 
-def exact_quantiles(df: DataFrame, col: str, ps: list[float]) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, ps: list[float],
+                    max_buffer: int = MAX_PERCENTILE_BUFFER) -> list[float | None]:
     """Exact, linearly interpolated ``ps`` quantiles of one column; see :func:`exact_quantiles_of`."""
-    return exact_quantiles_of(df, {col: ps})[col]
+    return exact_quantiles_of(df, {col: ps}, max_buffer)[col]
 
 
 def threshold_values(scoped: DataFrame) -> dict[str, float | None]:

@@ -13,12 +13,15 @@ from mailplan.operators.stats import exact_quantiles
     [float(x) for x in np.random.default_rng(7).integers(0, 50, 2_000)],
     [float(x) for x in np.random.default_rng(8).normal(0, 1, 3_001)],
 ])
-def test_matches_numpy(spark, values):
+@pytest.mark.parametrize("max_buffer", [0, 200_000])
+def test_matches_numpy(spark, values, max_buffer):
+    # max_buffer 0 forces the distributed path; the default uses the single-buffer aggregate.
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = exact_quantiles(df, "x", [0.5, 0.75, 0.0, 1.0])
+    got = exact_quantiles(df, "x", [0.5, 0.75, 0.0, 1.0], max_buffer)
     assert got == pytest.approx(list(np.quantile(values, [0.5, 0.75, 0.0, 1.0])), rel=1e-12, abs=1e-12)
 
 
-def test_empty_and_null_only(spark):
+@pytest.mark.parametrize("max_buffer", [0, 200_000])
+def test_empty_and_null_only(spark, max_buffer):
     df = spark.createDataFrame([(None,)], "x double")
-    assert exact_quantiles(df, "x", [0.5]) == [None]
+    assert exact_quantiles(df, "x", [0.5], max_buffer) == [None]
