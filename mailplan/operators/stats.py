@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +36,19 @@ def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]],
     range-partitioned, and only the totals per (partition, column) reach the
     driver.  The partitions that hold the wanted ranks then compute running
     counts, and the few values at those ranks are returned."""
-    spark = df.sparkSession
     cols = list(wanted)
-    distinct = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
-    if all(distinct[c] <= max_buffer for c in cols):
-        # Estimates err by about 5%, so the bound keeps a margin below what a buffer can hold.
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in wanted[c]])).alias(c)
-                       for c in cols]).first()
-        return {c: (list(row[c]) if row[c] is not None else [None] * len(wanted[c])) for c in cols}
-    return _distributed_quantiles(df, wanted)
+    # Only the measured columns are kept, for the estimate and the pass that follows.
+    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        distinct = vals.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
+        if all(distinct[c] <= max_buffer for c in cols):
+            # Estimates err by about 5%, so the bound keeps a margin below what a buffer can hold.
+            row = vals.agg(*[F.percentile(c, F.array(*[F.lit(p) for p in wanted[c]])).alias(c)
+                             for c in cols]).first()
+            return {c: (list(row[c]) if row[c] is not None else [None] * len(wanted[c])) for c in cols}
+        return _distributed_quantiles(vals, wanted)
+    finally:
+        vals.unpersist()
 
 
 def _distributed_quantiles(df: DataFrame, wanted: dict[str, list[float]]) -> dict[str, list[float | None]]:
