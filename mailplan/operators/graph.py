@@ -9,44 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailplan.session import cut_lineage
+from mailplan.operators.components import connected_components
 
-MAX_ROUNDS = 64
 
-
-def _links(isp_files: DataFrame) -> DataFrame:
-    """Undirected ISP links, as a star per file name: every ISP listing a
-    name is linked to the smallest ISP listing it (k links, not k*k pairs)."""
-    pairs = isp_files.where(F.col("datafile").isNotNull()).select("isp_name", "datafile").distinct()
-    hub = pairs.groupBy("datafile").agg(F.min("isp_name").alias("hub"))
-    edges = (pairs.join(hub, "datafile").where(F.col("isp_name") != F.col("hub"))
-             .select(F.col("isp_name").alias("a"), F.col("hub").alias("b")).distinct())
-    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def components(isp_files: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(isp_files: DataFrame, null_links: bool = False) -> DataFrame:
     """(isp_name, group_id, group_size) for every ISP of ``isp_files``
     (columns isp_name, datafile); group_id is the smallest ISP name in the
-    component.  Null file names never link.
-
-    Min-label propagation over the ISP link list: each round every ISP takes
-    the smallest label among itself and its neighbours, until nothing changes.
-    The link list holds at most one row per pair of linked ISPs, whatever
-    the inventory's size; it is checkpointed each round to keep lineage short."""
-    edges = cut_lineage(_links(isp_files))
-    labels = cut_lineage(isp_files.select("isp_name").distinct().withColumn("group_id", F.col("isp_name")))
-    for _ in range(max_rounds):
-        proposed = (edges.join(labels.withColumnRenamed("isp_name", "b"), "b")
-                    .groupBy(F.col("a").alias("isp_name")).agg(F.min("group_id").alias("cand")))
-        # The previous label travels along, so convergence is checked on the written rows.
-        new = cut_lineage(labels.join(proposed, "isp_name", "left").select(
-            "isp_name", F.least("group_id", F.coalesce("cand", "group_id")).alias("group_id"),
-            F.col("group_id").alias("old")))
-        changed = new.where(F.col("group_id") != F.col("old")).limit(1).count()
-        labels = new.select("isp_name", "group_id")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("ISP components did not converge")
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
-    return labels.join(sizes, "group_id").select("isp_name", "group_id", "group_size")
+    component.
+
+    ``null_links`` says whether ISPs that list a null file name share it.  The
+    planner counts a null name like any other towards the two-use cap, so it
+    groups with it; by default null names never link.
+
+    The links are a star for each file name: every ISP that lists it is linked
+    to the smallest one (k links, not k*k pairs)."""
+    pairs = isp_files.select("isp_name", "datafile").distinct()
+    named = pairs if null_links else pairs.where(F.col("datafile").isNotNull())
+    named = named.select("isp_name", F.struct("datafile").alias("name"))  # a struct joins null with null
+    hub = named.groupBy("name").agg(F.min("isp_name").alias("b"))
+    links = named.join(hub, "name").select(F.col("isp_name").alias("a"), "b")
+    own = pairs.select(F.col("isp_name").alias("a"), F.col("isp_name").alias("b"))
+    found = connected_components(links.unionByName(own))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
+    return found.join(sizes, "component").select(
+        F.col("node").alias("isp_name"), F.col("component").alias("group_id"), "group_size")

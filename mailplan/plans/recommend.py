@@ -224,10 +224,11 @@ def allocate_plan(spark: SparkSession, merged: DataFrame, inventory: DataFrame,
                                                "isp_name", "left_semi"), scoped, params, cut)
     files = cut_lineage(files)
     offers = cut_lineage(_kernel_offers(spark, scoped, send_log, slots, files, zmax, params, cut))
-    # Groups of ISPs linked through the lists they may use; slots of one ISP share its group.
-    groups = components(files.select(F.col("isp_key").alias("isp_name"), "datafile").unionByName(
-        slots.select(F.col("isp_key").alias("isp_name"), F.lit(None).cast("string").alias("datafile"))))
-    group_of = groups.select(F.col("isp_name").alias("isp_key"), F.col("group_id").alias("grp"))
+    # ISPs linked through the lists they may use share a group, null list names included,
+    # since the walk counts those towards the two-use cap too; an ISP without lists is alone.
+    found = components(files.select(F.col("isp_key").alias("isp_name"), "datafile"), null_links=True)
+    group_of = (slots.select("isp_key").distinct().join(found, F.col("isp_key") == F.col("isp_name"), "left")
+                .select("isp_key", F.coalesce("group_id", "isp_key").alias("grp")))
     offers_g = offers.join(group_of, "isp_key")
     files_g = files.join(group_of, "isp_key").withColumn("file_grp", F.col("grp")).drop("grp")
     cfg = kernel_config(scoped, params)

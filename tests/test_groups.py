@@ -48,3 +48,16 @@ def test_chains_link_through_intermediate_isps(spark):
     df = spark.createDataFrame(rows, "isp_name string, datafile string")
     got = {r.isp_name: (r.group_id, r.group_size) for r in components(df).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 1)}
+
+
+def test_null_names_link_only_on_request(spark):
+    df = spark.createDataFrame([("a", None), ("b", None), ("c", "f")], "isp_name string, datafile string")
+    assert {r.isp_name: r.group_id for r in components(df).collect()} == {"a": "a", "b": "b", "c": "c"}
+    assert {r.isp_name: r.group_id for r in components(df, null_links=True).collect()} == {"a": "a", "b": "a", "c": "c"}
+
+
+@pytest.mark.parametrize("isps", [80, 1000])
+def test_long_chains_are_one_group(spark, isps):
+    rows = [(f"isp{i:04d}", f"f{i + k}") for i in range(isps) for k in (0, 1)]
+    df = spark.createDataFrame(rows, "isp_name string, datafile string")
+    assert {(r.group_id, r.group_size) for r in components(df).collect()} == {("isp0000", isps)}
