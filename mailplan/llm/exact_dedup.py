@@ -44,7 +44,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     their text replaces.  Rows that share both id and text all stay, and so
     do rows without an id."""
     gone = duplicate_groups(docs).where("doc_id <> keep_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def exact_dedup(spark, folder: str) -> DataFrame:
