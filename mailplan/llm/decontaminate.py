@@ -160,8 +160,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
             for b in batches:
                 out = [(d, *m) for d, t in zip(b["doc_id"], b["text"]) for m in known.matches(t, coverage)]
                 found = pd.DataFrame(out, columns=["doc_id", "item_id", "coverage", "tiles"])
-                found["tiles"] = [[{"doc_word": i, "item_word": j, "words": n} for i, j, n in t] for t in found["tiles"]]
-                yield found.astype({"doc_id": b["doc_id"].dtype}) if len(found) else found
+                if len(found):
+                    found["tiles"] = [[{"doc_word": i, "item_word": j, "words": n} for i, j, n in t] for t in found["tiles"]]
+                    yield found
 
         return rows.mapInPandas(match, schema)
 

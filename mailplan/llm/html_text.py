@@ -88,11 +88,6 @@ def beside(path: str) -> bool:
     return False
 
 
-def page_tokens(page: str) -> Counter:
-    """How often each block (its path and text) occurs in a page."""
-    return Counter(blocks(page))
-
-
 def host_templates(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
     """(host, template): the text tokens of each host's template, as hashes.
 
@@ -105,18 +100,17 @@ def host_templates(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = [(host, page, f"{path}\n{text}" if path else "", n) for page, host, source in
-                   zip(b["page_id"], b["host"], b["html"]) for (path, text), n in [(("", ""), 1), *page_tokens(source).items()]]
+            out = [(host, page, f"{path}\n{text}", n) for page, host, source in
+                   zip(b["page_id"], b["host"], b["html"]) for (path, text), n in Counter(blocks(source)).items()]
             yield pd.DataFrame(out, columns=["host", "page_id", "token", "n"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    seen = (pages.select("page_id", "host", "html").mapInPandas(tokens, f"host string, page_id {kind}, token string, n int")
-            .select("host", F.xxhash64("token").alias("token"), (F.col("token") == "").alias("page"), "n",
-                    F.xxhash64("page_id", "n").alias("place")))
-    classes = seen.groupBy("host", "token", "page").agg(F.bit_xor("place").alias("vector"), F.count(F.lit(1)).alias("pages"))
-    every = classes.where("page").select("host", "vector", "pages").where(F.col("pages") >= least)
-    return (classes.where("not page").join(every, ["host", "vector", "pages"])
-            .groupBy("host").agg(F.collect_list("token").alias("template")))
+    vector = F.bit_xor(F.xxhash64("page_id", "n")).alias("vector")
+    classes = (pages.select("page_id", "host", "html").mapInPandas(tokens, f"host string, page_id {kind}, token string, n int")
+               .groupBy("host", F.xxhash64("token").alias("token")).agg(vector, F.count(F.lit(1)).alias("pages")))
+    every = (pages.select("host", "page_id", F.lit(1).alias("n")).groupBy("host").agg(vector, F.count(F.lit(1)).alias("pages"))
+             .where(F.col("pages") >= least))
+    return (classes.join(every, ["host", "vector", "pages"]).groupBy("host").agg(F.collect_list("token").alias("template")))
 
 
 def extract_text(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
@@ -143,7 +137,7 @@ def extract_text(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
                 out.append([{"path": p, "text": t} for p, t in found])
             yield pd.Series(out)
 
-    slots = rows.join(templates, "host", "left").select("page_id", "url", "template", cut.asNondeterministic()("html").alias("slots"))
+    slots = rows.select("page_id", "url", "host", cut.asNondeterministic()("html").alias("slots")).join(templates, "host", "left")
     token = lambda b: F.xxhash64(F.concat_ws("\n", b["path"], b["text"]))
     kept = F.filter("slots", lambda b: F.col("template").isNull() | ~F.array_contains("template", token(b)))
     return slots.select("page_id", "url", F.concat_ws("\n\n", F.transform(kept, lambda b: b["text"])).alias("text"))

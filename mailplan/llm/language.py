@@ -89,14 +89,15 @@ class CrossParser:
     def _table(self, codes: list[int]) -> np.ndarray:
         """Row offsets of the next state for each state and letter.  Where the
         automaton has no way on, a phrase ends: the entry is that of a new
-        phrase, marked with MISS."""
+        phrase, marked with MISS.  The last state is that of a letter the sample
+        lacks, which is a phrase by itself."""
         steps = _suffix_automaton(codes)
-        table = np.full((len(steps), self.width), -1, np.int32)
+        table = np.full((len(steps) + 1, self.width), -1, np.int32)
         for state, step in enumerate(steps):
             table[state, list(step)] = [s * self.width for s in step.values()]
-        new = np.where(table[0] < 0, 0, table[0]) + MISS
-        table = np.where(table < 0, new, table)
-        table[:, 0] = np.arange(len(steps)) * self.width
+        table[0] = np.where(table[0] < 0, len(steps) * self.width, table[0])
+        table = np.where(table < 0, table[0] + MISS, table)
+        table[:, 0] = np.arange(len(table)) * self.width
         return table.ravel()
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType
 
 from mailplan.llm.frames import texts
 from mailplan.operators.components import connected_components
+from mailplan.session import cut_lineage
 
 SEED = 42
 CHUNK = 1 << 15
@@ -47,31 +48,52 @@ def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
     return texts(docs, id_col, text_col).select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
-def _variants(fingerprint: Column, max_bits: int) -> Column:
-    """Index keys of a fingerprint.  It is cut into so few segments that two
-    fingerprints within ``max_bits`` share one with at most one differing bit;
-    each key is a segment with one bit deleted, so such two share a key."""
+def _segments(max_bits: int) -> list[tuple[int, int]]:
+    """Bit ranges of so few segments that, in two fingerprints within
+    ``max_bits``, one segment differs by at most one bit."""
     cuts = max_bits // 2 + 1
     edges = [64 * i // cuts for i in range(cuts + 1)]
-    keys = []
-    for segment, (low, high) in enumerate(zip(edges, edges[1:])):
-        for bit in range(low, high):
-            mask = ((1 << high) - (1 << low)) & ~(1 << bit)
-            mask = mask - (1 << 64) if mask >= 1 << 63 else mask
-            keys.append(F.struct(F.lit(bit).cast("byte").alias("bit"),
-                                 fingerprint.bitwiseAND(F.lit(mask)).alias("rest")))
-    return F.explode(F.array(*keys))
+    return list(zip(edges, edges[1:]))
+
+
+def _masked(fingerprint: Column, low: int, high: int, without: int | None = None) -> Column:
+    mask = ((1 << high) - (1 << low)) & ~(0 if without is None else 1 << without)
+    return fingerprint.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
+
+
+def _near(a: str, b: str, max_bits: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+
+
+def hub_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(a, b): each fingerprint with the most frequent and the smallest one that
+    share a whole segment with it, where they are within ``max_bits``.
+
+    ``prints`` has fingerprint, without repeats, and n, its documents.  A group of
+    near copies, however large, gets a few links for each member this way."""
+    keys = [F.struct(F.lit(i).alias("segment"), _masked(F.col("fingerprint"), *s).alias("bits"))
+            for i, s in enumerate(_segments(max_bits))]
+    index = prints.select("fingerprint", "n", F.explode(F.array(*keys)).alias("k"))
+    hubs = index.groupBy("k").agg(F.array(F.max(F.struct("n", "fingerprint"))["fingerprint"], F.min("fingerprint")).alias("hubs"))
+    return (index.join(hubs, "k").select(F.col("fingerprint").alias("a"), F.explode("hubs").alias("b"))
+            .where((F.col("a") != F.col("b")) & _near("a", "b", max_bits)).distinct())
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(a, b) with a < b for distinct fingerprints that differ in at most
-    ``max_bits`` bits.  ``prints`` has the column fingerprint, without repeats."""
-    index = prints.select("fingerprint", _variants(F.col("fingerprint"), max_bits).alias("k")) \
-        .select("fingerprint", "k.bit", "k.rest")
+    """(a, b) with a < b for fingerprints of different groups that differ in at
+    most ``max_bits`` bits.  ``prints`` has fingerprint, without repeats, and group.
+
+    Each segment is indexed once for each of its bits, with that bit deleted; of
+    two such fingerprints one segment has an index key in common.  The join
+    checks the distance and drops pairs within a group as it meets them."""
+    keys = [F.struct(F.lit(bit).cast("byte").alias("bit"), _masked(F.col("fingerprint"), low, high, bit).alias("rest"))
+            for low, high in _segments(max_bits) for bit in range(low, high)]
+    index = prints.select("fingerprint", "group", F.explode(F.array(*keys)).alias("k")) \
+        .select("fingerprint", "group", "k.bit", "k.rest")
     a, b = index.alias("a"), index.alias("b")
-    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
     return (a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
-                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)
+                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.col("a.group") != F.col("b.group"))
+                   & _near("a.fingerprint", "b.fingerprint", max_bits))
             .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct())
 
 
@@ -80,15 +102,19 @@ def near_duplicates(docs: DataFrame, words: int, max_bits: int, id_col: str = "d
     """(doc_id, fingerprint, component_id): every document with the smallest id
     it reaches over links between fingerprints within ``max_bits`` bits.
 
-    Copies are folded into one fingerprint before any pair is formed, so the
-    search works on distinct fingerprints only.  Texts without words have
-    fingerprint 0 and link like any other.  Null ids are never a component's id
-    unless it has no other."""
-    from mailplan.session import cut_lineage
+    Copies are folded into one fingerprint before any pair is formed.  Near copies
+    are first grouped around hubs, and then only links between groups are
+    searched: links within a group would join nothing new, and their number grows
+    with the square of its size.  Texts without words have fingerprint 0 and link
+    like any other.  Null ids are a component's id only if it has no other."""
     prints = cut_lineage(fingerprints(docs, words, id_col, text_col))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    hung = connected_components(hub_links(distinct, max_bits))
+    groups = distinct.join(hung, distinct["fingerprint"] == hung["node"], "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+    links = linked_fingerprints(groups, max_bits)
+    found = connected_components(links.unionByName(hung.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    rooted = distinct.join(found, distinct["fingerprint"] == found["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(lowest, "root").select("fingerprint", "component_id")
