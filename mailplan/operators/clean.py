@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailplan.functions import (
     bad_money, bad_offer_date, name_key, parse_count, parse_log_date, parse_money, parse_offer_date,
 )
-from mailplan.sources.tables import REQUIRED_COLUMNS
+from mailplan.sources.tables import REQUIRED_COLUMNS, landed_in_utc
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def clean_report(report: DataFrame, as_of: str) -> DataFrame:
     """Typed report: name keys normalised, offer dates parsed (unreadable ones
     become ``as_of``), money and count text parsed to doubles."""
     require_columns(report, "send_report")
-    return report.select(
+    return landed_in_utc(report).select(
         "report_id", "offer_code",
         parse_offer_date("offer_date", as_of).alias("offer_date"),
         *[parse_money(c).alias(c) for c in MEASURES],

@@ -128,9 +128,9 @@ def _deliver(send):
                 json.loads(body)
                 outcome = "delivered"
             else:
-                outcome, error = "rejected", str(body)[:1000]
+                outcome, error = "rejected", str(body)
         except Exception as exc:  # any failure to deliver falls back to the history table
-            outcome, error = "fallback", f"{type(exc).__name__}: {exc}"[:1000]
+            outcome, error = "fallback", f"{type(exc).__name__}: {exc}"
         yield pd.DataFrame({"isp_position": pdf["isp_position"], "placement": pdf["placement"],
                             "batch": batch_id, "status_code": status, "outcome": outcome, "error": error})
     return run

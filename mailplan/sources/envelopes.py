@@ -11,6 +11,7 @@ Spark's own JSON reader would normalise.  Everything around the parse
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailplan.session import ship_package
-from mailplan.sources.tables import REQUIRED_COLUMNS
+from mailplan.sources.tables import REQUIRED_COLUMNS, landed_in_utc
 
 REPORT_FIELDS = tuple(REQUIRED_COLUMNS["send_report"])
 CAMPAIGN_FIELDS = tuple(REQUIRED_COLUMNS["campaigns"])
@@ -32,14 +33,32 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _encoded(value) -> str:
+    """A decoded JSON value as JSON again, its numbers as written."""
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_encoded(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_encoded, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def _text(value) -> str | None:
-    """A decoded JSON value as text: strings as they are, numbers as written
-    (the decoder hands them over as text), other values re-encoded."""
-    if value is None or isinstance(value, str):
-        return value
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    """A decoded JSON value as text: strings and numbers as they are, other
+    values re-encoded.  Half of a surrogate pair, which no text can hold, is
+    replaced by U+FFFD, so that one such escape costs one character and not
+    the batch."""
+    if value is None:
+        return None
+    return _LONE_SURROGATE.sub("\ufffd", str(value) if isinstance(value, str) else _encoded(value))
 
 
 def parse_envelope(body: str | None, fields: tuple[str, ...]):
@@ -52,7 +71,7 @@ def parse_envelope(body: str | None, fields: tuple[str, ...]):
     if body is None:
         return "not_json", []
     try:
-        doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject_constant)
+        doc = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return "not_json", []
     if not isinstance(doc, dict):
@@ -66,7 +85,10 @@ def parse_envelope(body: str | None, fields: tuple[str, ...]):
         return "empty_data", []
     if not all(isinstance(rec, dict) for rec in data):
         return "not_objects", [None] * len(data)
-    return "ok", [tuple(_text(rec.get(f)) for f in fields) for rec in data]
+    try:
+        return "ok", [tuple(_text(rec.get(f)) for f in fields) for rec in data]
+    except RecursionError:
+        return "not_json", []
 
 
 def _record_type(fields) -> T.StructType:
@@ -97,7 +119,7 @@ def _parsed(responses: DataFrame, fields) -> DataFrame:
     ok_status = F.col("status_code") == 200
     parsed = _parser_udf(tuple(fields))(F.col("body"))
     # The body is parsed only for responses whose status allows it.
-    return responses.withColumn("parsed", F.when(ok_status, parsed)).withColumn(
+    return landed_in_utc(responses).withColumn("parsed", F.when(ok_status, parsed)).withColumn(
         "outcome", F.when(~ok_status, F.lit("bad_status")).otherwise(F.col("parsed.outcome")))
 
 

@@ -13,6 +13,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Columns the planner requires of each input, in the order they are checked.
 REQUIRED_COLUMNS = {
@@ -80,3 +81,11 @@ def read_inputs(spark: SparkSession, folder: str) -> PlannerInputs:
         inventory=read_table(spark, folder, "list_inventory"),
         send_log=read_table(spark, folder, "send_log"),
     )
+
+
+def landed_in_utc(df: DataFrame) -> DataFrame:
+    """``df`` with ``landed_at`` as a timestamp.  Files that store it without a
+    time zone mean UTC, whatever the session's zone."""
+    if dict(df.dtypes).get("landed_at") != "timestamp_ntz":
+        return df
+    return df.withColumn("landed_at", F.from_utc_timestamp(F.col("landed_at").cast("timestamp"), F.current_timezone()))

@@ -26,6 +26,17 @@ def test_parse_envelope_reasons_and_literal_numbers():
     assert parse_envelope('{"data": []}', FIELDS)[0] == "empty_data"
 
 
+def test_half_surrogates_and_nested_numbers_keep_the_batch(spark):
+    # Made up: the first body holds half of a surrogate pair, which Arrow text cannot carry.
+    rows = [(1, "report", datetime(2025, 1, 1), 200, '{"data": [{"offer_code": "\\ud83d x", "cpm": {"a": 1.50, "b": [true, "1"]}}]}'),
+            (2, "report", datetime(2025, 1, 1), 200, '{"data": [{"offer_code": "OC2"}]}')]
+    df = spark.createDataFrame(rows, "response_id long, source string, landed_at timestamp_ntz, status_code int, body string")
+    got = envelopes.ingest_envelopes(df, "report", FIELDS)
+    assert dict(got.dtypes)["landed_at"] == "timestamp"
+    assert sorted((r.response_id, r.offer_code, r.cpm) for r in got.collect()) == [
+        (1, "\ufffd x", '{"a":1.50,"b":[true,"1"]}'), (2, "OC2", None)]
+
+
 def test_classify_and_ingest(spark):
     rows = [(1, "report", datetime(2025, 1, 1), 200, '{"data": [{"cpm": 2}, {"cpm": "$1"}]}'),
             (2, "report", datetime(2025, 1, 1), 500, '{"data": [{"cpm": 2}]}'),
