@@ -17,6 +17,7 @@ from mailplan.session import cut_lineage
 
 SEED = 42
 CHUNK = 1 << 15
+HUB_STEPS = 2
 
 
 def text_fingerprint(text: str, words: int) -> int:
@@ -65,18 +66,29 @@ def _near(a: str, b: str, max_bits: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
 
-def hub_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(a, b): each fingerprint with the most frequent and the smallest one that
-    share a whole segment with it, where they are within ``max_bits``.
-
-    ``prints`` has fingerprint, without repeats, and n, its documents.  A group of
-    near copies, however large, gets a few links for each member this way."""
-    keys = [F.struct(F.lit(i).alias("segment"), _masked(F.col("fingerprint"), *s).alias("bits"))
-            for i, s in enumerate(_segments(max_bits))]
-    index = prints.select("fingerprint", "n", F.explode(F.array(*keys)).alias("k"))
-    hubs = index.groupBy("k").agg(F.array(F.max(F.struct("n", "fingerprint"))["fingerprint"], F.min("fingerprint")).alias("hubs"))
-    return (index.join(hubs, "k").select(F.col("fingerprint").alias("a"), F.explode("hubs").alias("b"))
-            .where((F.col("a") != F.col("b")) & _near("a", "b", max_bits)).distinct())
+def hub_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` (fingerprint, without repeats, and n, its documents) with
+    ``group``: a fingerprint that each one reaches over links.
+
+    A fingerprint hangs on the most central one that shares a whole segment with
+    it and is within ``max_bits``, or else on itself.  The more documents share its
+    segments, the more central a fingerprint is: near copies spread around the
+    text they come from, even where that one is no more frequent than they are.
+    Following the hubs upwards a few times folds most of a large group into one,
+    which is held together by one link for each member."""
+    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _masked(F.col("fingerprint"), *s).alias("bits"))
+                               for i, s in enumerate(_segments(max_bits))])).alias("k")
+    index = prints.select("fingerprint", "n", keys)
+    shared = index.join(index.groupBy("k").agg(F.sum("n").alias("sharing")), "k")
+    central = shared.groupBy("fingerprint").agg(F.sum("sharing").alias("weight")).select("fingerprint", "weight", keys)
+    hubs = central.groupBy("k").agg(F.max(F.struct("weight", "fingerprint")).alias("hub"))
+    near = F.when(_near("fingerprint", "hub.fingerprint", max_bits), F.col("hub"))
+    hung = cut_lineage(central.join(hubs, "k").groupBy("fingerprint").agg(
+        F.coalesce(F.max(near)["fingerprint"], F.col("fingerprint")).alias("group")))
+    above = hung.where("fingerprint <> group").select(F.col("fingerprint").alias("group"), F.col("group").alias("above"))
+    for _ in range(HUB_STEPS):
+        hung = hung.join(above, "group", "left").select("fingerprint", F.coalesce("above", "group").alias("group"))
+    return hung
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -109,11 +121,9 @@ def near_duplicates(docs: DataFrame, words: int, max_bits: int, id_col: str = "d
     like any other.  Null ids are a component's id only if it has no other."""
     prints = cut_lineage(fingerprints(docs, words, id_col, text_col))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-    hung = connected_components(hub_links(distinct, max_bits))
-    groups = distinct.join(hung, distinct["fingerprint"] == hung["node"], "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
-    links = linked_fingerprints(groups, max_bits)
-    found = connected_components(links.unionByName(hung.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    groups = hub_groups(distinct, max_bits)
+    hung = groups.where("fingerprint <> group").select(F.col("fingerprint").alias("a"), F.col("group").alias("b"))
+    found = connected_components(linked_fingerprints(groups, max_bits).unionByName(hung))
     rooted = distinct.join(found, distinct["fingerprint"] == found["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
