@@ -1,5 +1,5 @@
-"""Main text of web pages: tokens that occur alike on all pages of a host are
-its template, and what stands in the template's remaining slots is the text."""
+"""Main text of web pages: tags and texts that occur alike on the pages of a host
+are its templates, and the text is taken from the slots between them."""
 
 from __future__ import annotations
 
@@ -7,12 +7,17 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailplan.session import cut_lineage
+
 MIN_PAGES = 10
+MIN_SHARE = 0.1
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.IGNORECASE | re.DOTALL)
@@ -36,13 +41,22 @@ ASIDE_NAMES = frozenset((
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget").split())
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """(path, text) of each block of text in page order.
+@lru_cache(maxsize=1 << 14)
+def _label(tag: str, attributes: str) -> str:
+    """The tag with the words of its class, id and role names."""
+    names = " ".join(x for found in _NAMES.findall(attributes) for x in found if x)
+    words = set(re.findall(r"[a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    return ".".join([tag, *sorted(words)]) + (".hidden" if _HIDDEN.search(attributes) else "")
+
+
+def tokens(page: str) -> Iterator[tuple[str, str]]:
+    """(path, text) of each block of text, and (path, "") of each element that
+    starts one, in page order.
 
     The path names the open elements with their classes.  Character references
     are decoded, white space becomes one space, and unclosed paragraphs and
     list items end where the next one begins."""
-    open_tags: list[tuple[str, str]] = []
+    open_tags: list[tuple[str, str]] = []  # with the path to each
     text: list[str] = []
     at = 0
 
@@ -50,7 +64,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         line = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if line:
-            yield "/".join(label for _, label in open_tags), line
+            yield open_tags[-1][1] if open_tags else "", line
 
     for m in _MARKUP.finditer(page):
         text.append(page[at:m.start()])
@@ -71,13 +85,20 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
                 while open_tags and (open_tags[-1][0] not in BLOCKS or open_tags[-1][0] == "p"
                                      or open_tags[-1][0] == tag and tag in ("li", "dt", "dd", "td", "th", "tr", "option")):
                     open_tags.pop()
-            names = " ".join(x for found in _NAMES.findall(m[4]) for x in found if x) if m[4] else ""
-            label = ".".join([tag, *sorted(set(re.findall(r"[a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())))])
-            open_tags.append((tag, label + ".hidden" if m[4] and _HIDDEN.search(m[4]) else label))
+            label = _label(tag, m[4]) if m[4] else tag
+            open_tags.append((tag, f"{open_tags[-1][1]}/{label}" if open_tags else label))
+            if tag in BLOCKS:
+                yield open_tags[-1][1], ""
     text.append(page[at:])
     yield from flush()
 
 
+def token_key(path: str, text: str) -> int:
+    """A 64-bit hash of a token."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(maxsize=1 << 14)
 def beside(path: str) -> bool:
     """Whether a path leads into a menu, header, footer, advert, form, comment or the like."""
     for label in path.split("/"):
@@ -88,35 +109,118 @@ def beside(path: str) -> bool:
     return False
 
 
-def host_templates(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
-    """(host, template): the text tokens of each host's template, as hashes.
-
-    ``pages`` has page_id, host and html.  Tokens whose occurrence vectors over
-    the host's pages are equal form a class.  A vector is summed up as the XOR of
-    a hash of each page and count, so pages are combined where they lie and
-    a host of any size needs no memory of its own.  A class is valid if its tokens
-    stand once in every page and there are at least ``least`` pages: what fewer
-    pages share may be chance."""
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """(host, page, tokens, is_text, times, sizes, at, chars) of each page that has
+    tokens: the distinct ones in order of appearance, whether each is a text, how
+    often it stands there, its length outside side matter, the page as places in
+    that list, and the length of all its text outside side matter."""
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = [(host, page, f"{path}\n{text}", n) for page, host, source in
-                   zip(b["page_id"], b["host"], b["html"]) for (path, text), n in Counter(blocks(source)).items()]
-            yield pd.DataFrame(out, columns=["host", "page_id", "token", "n"])
+            out = []
+            for page, host, source in zip(b["page"], b["host"], b["html"]):
+                known: dict[tuple[str, str], int] = {}
+                at = [known.setdefault(t, len(known)) for t in tokens(source)]
+                sizes = [0 if beside(path) else len(text) for path, text in known]
+                times = Counter(at)
+                if at:
+                    out.append((host, page, [token_key(*t) for t in known], [bool(t) for _, t in known],
+                                [times[i] for i in range(len(known))], sizes, at, sum(sizes[i] for i in at)))
+            yield pd.DataFrame(out, columns=["host", "page", "tokens", "is_text", "times", "sizes", "at", "chars"])
+
+    return pages.select("host", F.xxhash64("page_id", "html").alias("page"), "html").mapInPandas(
+        read, "host string, page long, tokens array<long>, is_text array<boolean>, times array<int>, sizes array<int>, "
+              "at array<int>, chars long")
+
+
+def token_classes(found: DataFrame, least: int) -> DataFrame:
+    """(host, classes): each host's classes of tokens with equal occurrence
+    vectors, as (pages, tokens in page order, whether each is a text), the widest first.
+
+    A vector is summed up as the XOR of a hash of each page and count, so pages
+    are combined where they lie and a host of any size needs no memory of its own.
+    Tokens of a class stand in the same pages, so the places in any one of these give their order."""
+    each = found.select("host", "page", "chars", F.posexplode(F.arrays_zip("tokens", "is_text", "times", "sizes")).alias("place", "t"))
+    vectors = (each.groupBy("host", F.col("t.tokens").alias("token"))
+               .agg(F.bit_xor(F.xxhash64("page", "t.times")).alias("vector"), F.count(F.lit(1)).alias("pages"),
+                    F.min(F.struct("page", "place")).alias("first"), F.first("t.is_text").alias("is_text"),
+                    F.sum(F.col("t.sizes") * F.col("t.times")).alias("size"), F.sum("chars").alias("chars"))
+               .where(F.col("pages") >= least))
+    total = found.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
+    member = F.struct("first", "token", "is_text")
+    classes = (vectors.groupBy("host", "vector", "pages")
+               .agg(F.sort_array(F.collect_list(member)).alias("members"), F.sum("size").alias("size"), F.first("chars").alias("chars"))
+               .join(total, "host")
+               .where((F.col("pages") >= MIN_SHARE * F.col("total")) & (F.col("size") * 2 <= F.col("chars"))
+                      & ((F.size("members") > 1) | (F.col("pages") * 2 > F.col("total")))))
+    return classes.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(
+        "pages", F.size("members").alias("width"), F.col("members.token").alias("tokens"), F.col("members.is_text").alias("is_text"))),
+        asc=False).alias("classes"))
+
+
+def token_slots(at: list[int], classes: list[list[int]]) -> Iterator[tuple[int, int | None]]:
+    """(token, slot) for each token of the classes on a page, whose tokens are ``at``;
+    the slot is None if the token's class is not in its order there.
+
+    The slots are those of the first class, the host's
+    skeleton: each is named by the skeleton's token before it.  A token that stands
+    in several slots gets one number for all of them."""
+    owner = {t: c for c, members in enumerate(classes) for t in members}
+    seen: dict[int, list[int]] = {}
+    slots: dict[int, set[int]] = {}
+    slot = 0
+    for t in at:
+        c = owner.get(t)
+        if c is None:
+            continue
+        seen.setdefault(c, []).append(t)
+        if c == 0:
+            slot = t
+        slots.setdefault(t, set()).add(slot)
+    for c, order in seen.items():
+        ordered = order == classes[c] * (len(order) // len(classes[c]))
+        for t in classes[c]:
+            if t in slots:
+                yield t, hash(tuple(sorted(slots[t]))) if ordered else None
+
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    vector = F.bit_xor(F.xxhash64("page_id", "n")).alias("vector")
-    classes = (pages.select("page_id", "host", "html").mapInPandas(tokens, f"host string, page_id {kind}, token string, n int")
-               .groupBy("host", F.xxhash64("token").alias("token")).agg(vector, F.count(F.lit(1)).alias("pages")))
-    every = (pages.select("host", "page_id", F.lit(1).alias("n")).groupBy("host").agg(vector, F.count(F.lit(1)).alias("pages"))
-             .where(F.col("pages") >= least))
-    return (classes.join(every, ["host", "vector", "pages"]).groupBy("host").agg(F.collect_list("token").alias("template")))
+def host_templates(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
+    """(host, template): the text tokens of each host's templates, as hashes.
+
+    ``pages`` has page_id, host and html.  Tokens, tags as well as texts, whose
+    occurrence vectors over the host's pages are equal form a class.  A class
+    counts if ``least`` pages and a share of MIN_SHARE of the host's pages hold it (what
+    fewer share may be chance), if it has several tokens or stands in most pages,
+    if it is not most of its pages' text (then these are copies of one article),
+    and if its tokens follow each other in the same order in every page.  The widest
+    class is the host's skeleton.  The others are nested in its slots, and a
+    token that changes its slot from page to page is not part of a template."""
+    found = cut_lineage(page_tokens(pages))
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = []
+            for host, keys, at, classes in zip(b["host"], b["tokens"], b["at"], b["classes"]):
+                keys = keys.tolist()
+                texts = {t for c in classes for t, is_text in zip(c["tokens"], c["is_text"]) if is_text}
+                if not texts.isdisjoint(keys):
+                    out += [(host, t, slot) for t, slot in
+                            token_slots([keys[i] for i in at], [list(c["tokens"]) for c in classes]) if t in texts]
+            yield pd.DataFrame({"host": [x[0] for x in out], "token": [x[1] for x in out],
+                                "slot": pd.array([x[2] for x in out], "Int64")})
+
+    with_text = token_classes(found, least).where(F.exists("classes", lambda c: F.exists(c["is_text"], lambda x: x)))
+    places = found.select("host", "tokens", "at").join(with_text, "host").mapInPandas(check, "host string, token long, slot long")
+    fixed = places.groupBy("host", "token").agg(F.min("slot").alias("low"), F.max("slot").alias("high"),
+                                                F.count_if(F.col("slot").isNull()).alias("unordered"))
+    return (fixed.where((F.col("low") == F.col("high")) & (F.col("unordered") == 0))
+            .groupBy("host").agg(F.collect_list("token").alias("template")))
 
 
 def extract_text(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
-    Blocks that the host's template holds are left out, and so are slots for
+    Blocks that the host's templates hold are left out, and so are slots for
     anything but the article.  A page that marks its article, or else its main part,
     has its text there alone.  Blocks are joined by an empty line.  A null or empty
     page has an empty text; pages without a url form one host."""
@@ -124,22 +228,21 @@ def extract_text(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
                         F.lower(F.coalesce(F.regexp_extract("url", r"//([^/?#]*)", 1), F.lit(""))).alias("host"))
     templates = host_templates(rows, least)
 
-    @F.pandas_udf("array<struct<path:string,text:string>>")
+    @F.pandas_udf("array<struct<token:long,text:string>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:
             out = []
             for page in s:
-                found = [(p, t) for p, t in blocks(page) if not beside(p)]
+                found = [(p, t) for p, t in tokens(page) if t and not beside(p)]
                 for mark in ("article", "main"):
                     if inside := [x for x in found if any(y.split(".")[0] == mark for y in x[0].split("/"))]:
                         found = inside
                         break
-                out.append([{"path": p, "text": t} for p, t in found])
+                out.append([{"token": token_key(p, t), "text": t} for p, t in found])
             yield pd.Series(out)
 
     slots = rows.select("page_id", "url", "host", cut.asNondeterministic()("html").alias("slots")).join(templates, "host", "left")
-    token = lambda b: F.xxhash64(F.concat_ws("\n", b["path"], b["text"]))
-    kept = F.filter("slots", lambda b: F.col("template").isNull() | ~F.array_contains("template", token(b)))
+    kept = F.filter("slots", lambda b: F.col("template").isNull() | ~F.array_contains("template", b["token"]))
     return slots.select("page_id", "url", F.concat_ws("\n\n", F.transform(kept, lambda b: b["text"])).alias("text"))
 
 

@@ -133,6 +133,21 @@ def test_page_text_without_template_and_side_matter(spark):
     assert len(got) == len(rows) and extract_text(pages.limit(0)).count() == 0
 
 
+def test_templates_outlast_odd_pages_and_have_optional_parts(spark):
+    page = "<body><div><p>Top of the site</p></div>%s<div><h1>Title %d</h1><p>Long enough text number %d</p></div><div><p>Made by us</p></div>"
+    rows = [(i, "http://a.example/", page % ("<section><p>Offer of the week</p></section>" if i % 2 else "", i, i)) for i in range(30)]
+    rows += [(30, "http://a.example/", ""), (31, "http://a.example/", "<p>Not found</p>")]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n\nLong enough text number {i}" for i in range(30)} | {30: "", 31: "Not found"}
+
+
+def test_texts_without_a_fixed_place_are_no_template(spark):
+    page = "<body><h1>Title %d</h1>%s<h2>Part %d</h2>%s<p>And a text of its own, number %d</p>"
+    rows = [(i, "http://a.example/", page % (i, *(("<p>Moves</p>", i, "") if i % 2 else ("", i, "<p>Moves</p>")), i)) for i in range(20)]
+    texts = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all("Moves" in r.text for r in texts)
+
+
 def test_every_page_of_a_folder_has_a_text(spark, data_dir):
     pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "pages.parquet"))
     assert extract_text(pages).where("text <> ''").count() == pages.count()
