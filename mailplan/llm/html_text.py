@@ -110,27 +110,31 @@ def beside(path: str) -> bool:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """(host, page, tokens, is_text, times, sizes, at, chars) of each page that has
-    tokens: the distinct ones in order of appearance, whether each is a text, how
+    """(host, page, tokens, is_text, times, sizes, at, chars) of each distinct page
+    that has tokens.  Pages whose text outside side matter is the same are copies, and one of
+    them, named by a hash of that text, stands for all.  The columns hold the distinct ones in order of appearance, whether each is a text, how
     often it stands there, its length outside side matter, the page as places in
     that list, and the length of all its text outside side matter."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
-            for page, host, source in zip(b["page"], b["host"], b["html"]):
+            for host, source in zip(b["host"], b["html"]):
                 known: dict[tuple[str, str], int] = {}
                 at = [known.setdefault(t, len(known)) for t in tokens(source)]
                 sizes = [0 if beside(path) else len(text) for path, text in known]
                 times = Counter(at)
                 if at:
-                    out.append((host, page, [token_key(*t) for t in known], [bool(t) for _, t in known],
+                    main = "\n".join(text for path, text in map(list(known).__getitem__, at) if text and not beside(path))
+                    out.append((host, token_key("", main), [token_key(*t) for t in known], [bool(t) for _, t in known],
                                 [times[i] for i in range(len(known))], sizes, at, sum(sizes[i] for i in at)))
             yield pd.DataFrame(out, columns=["host", "page", "tokens", "is_text", "times", "sizes", "at", "chars"])
 
-    return pages.select("host", F.xxhash64("page_id", "html").alias("page"), "html").mapInPandas(
+    each = pages.select("host", "html").mapInPandas(
         read, "host string, page long, tokens array<long>, is_text array<boolean>, times array<int>, sizes array<int>, "
               "at array<int>, chars long")
+    rest = [c for c in each.columns if c not in ("host", "page")]
+    return each.groupBy("host", "page").agg(F.min(F.struct(*rest)).alias("one")).select("host", "page", "one.*")
 
 
 def token_classes(found: DataFrame, least: int) -> DataFrame:

@@ -148,6 +148,15 @@ def test_texts_without_a_fixed_place_are_no_template(spark):
     assert all("Moves" in r.text for r in texts)
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<nav>Menu %d</nav><h1>One article</h1><p>Its first part</p><p>Its second part</p>"
+    rows = [(i, f"http://a.example/?from={i}", page % (i % 3)) for i in range(15)]
+    rows += [(i, f"http://b.example/{i}", page % i + ("<p>Another text that is quite long</p>" if i == 20 else "")) for i in range(20, 35)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    article = "One article\n\nIts first part\n\nIts second part"
+    assert got == {i: article for i in got} | {20: article + "\n\nAnother text that is quite long"} and len(got) == 30
+
+
 def test_every_page_of_a_folder_has_a_text(spark, data_dir):
     pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "pages.parquet"))
     assert extract_text(pages).where("text <> ''").count() == pages.count()
