@@ -22,7 +22,9 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+_HIDDEN = re.compile(r"(?<![^\s])hidden(?![^\s=])", re.IGNORECASE)
+_UNSEEN = re.compile(r"display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 # Elements that start a new block of text.
@@ -32,9 +34,9 @@ BLOCKS = frozenset((
     "tfoot th thead tr ul").split())
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold an article's text.
-ASIDE = frozenset("nav header footer aside form menu dialog button search head".split())
-# Words in class, id and role names that mark something else than the article.
+# Elements that hold an article's text only if they hold all of a marked article.
+ASIDE = frozenset("nav header footer aside menu dialog button search head".split())
+# Words in class, id and role names that speak for something else than the article.
 ASIDE_NAMES = frozenset((
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo promotion "
@@ -46,7 +48,8 @@ def _label(tag: str, attributes: str) -> str:
     """The tag with the words of its class, id and role names."""
     names = " ".join(x for found in _NAMES.findall(attributes) for x in found if x)
     words = set(re.findall(r"[a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-    return ".".join([tag, *sorted(words)]) + (".hidden" if _HIDDEN.search(attributes) else "")
+    hidden = _HIDDEN.search(names) or _HIDDEN.search(_QUOTED.sub('""', attributes)) or _UNSEEN.search(attributes)
+    return ".".join([tag, *sorted(words - {"hidden"})]) + (".hidden" if hidden else "")
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -99,14 +102,64 @@ def token_key(path: str, text: str) -> int:
 
 
 @lru_cache(maxsize=1 << 14)
-def beside(path: str) -> bool:
-    """Whether a path leads into a menu, header, footer, advert, form, comment or the like."""
+def _elements(path: str) -> tuple[tuple[str, ...], tuple[str, ...], str]:
+    """The paths to the open elements that are side matter by their tag, to those
+    that may be by their names, and to the outermost marked article or main part."""
+    by_tag, by_name, article, at = [], [], "", ""
     for label in path.split("/"):
         tag, *names = label.split(".")
-        inner_header = tag == "header" and "/article" in f"/{path.split('/header')[0]}"
-        if tag in ASIDE and not inner_header or tag not in ("html", "body", "article", "main") and ("hidden" in names or ASIDE_NAMES & {*names}):
-            return True
-    return False
+        at = f"{at}/{label}" if at else label
+        named = "hidden" in names or not ASIDE_NAMES.isdisjoint(names)
+        if tag in ASIDE and not (tag == "header" and "/article" in f"/{path.split('/header')[0]}"):
+            by_tag.append(at)
+        elif tag == "form" or named and tag not in ("html", "body", "article", "main"):
+            by_name.append(at)
+        if tag in ("article", "main") and not named and not article:
+            article = at
+    return tuple(by_tag), tuple(by_name), article
+
+
+def side_paths(blocks: list[tuple[str, str]]) -> set[str]:
+    """The paths of a page's blocks that lead into a menu, header, footer, advert,
+    form, comment or the like.
+
+    No element that holds the page's marked article (of several, that with the most
+    text) is one of these.  Names alone make none of an element with most of the page's
+    text; they do if the page's only main heading stands with other text in an article elsewhere."""
+    chars: Counter[str] = Counter()
+    for path, text in blocks:
+        chars[path] += len(text)
+    if not any(by_tag or by_name for by_tag, by_name, _ in map(_elements, chars)):
+        return set()
+    articles: Counter[str] = Counter()
+    for path, n in chars.items():
+        if article := _elements(path)[2]:
+            articles[article] += n
+    main = max(articles, key=articles.__getitem__) + "/" if articles else ""
+    out = {path for path in chars if any(not main.startswith(x + "/") for x in _elements(path)[0])}
+    heads = [path for path, _ in blocks if "/h1" in path]
+    headed = _elements(heads[0])[2] + "/" if len(heads) == 1 else "/"
+    if headed != "/" and any(path not in heads and f"{path}/".startswith(headed) for path in chars):
+        out |= {path for path in chars if any(not f"{x}/".startswith(headed) and not headed.startswith(f"{x}/") for x in _elements(path)[1])}
+    held: Counter[str] = Counter()
+    for path in chars.keys() - out:
+        for x in _elements(path)[1]:
+            held[x] += chars[path]
+    most = sum(chars[path] for path in chars.keys() - out) / 2
+    return out | {path for path in chars if any(held[x] <= most and not main.startswith(x + "/") for x in _elements(path)[1])}
+
+
+def article_blocks(page: str) -> list[tuple[str, str]]:
+    """The blocks of text outside side matter; those in marked articles, or else in
+    the main part, alone if they are most of the text."""
+    found = [(path, text) for path, text in tokens(page) if text]
+    aside = side_paths(found)
+    found = [x for x in found if x[0] not in aside]
+    for mark in ("article", "main"):
+        inside = [x for x in found if any(y.split(".")[0] == mark for y in x[0].split("/"))]
+        if 2 * sum(len(text) for _, text in inside) > sum(len(text) for _, text in found):
+            return inside
+    return found
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
@@ -122,10 +175,12 @@ def page_tokens(pages: DataFrame) -> DataFrame:
             for host, source in zip(b["host"], b["html"]):
                 known: dict[tuple[str, str], int] = {}
                 at = [known.setdefault(t, len(known)) for t in tokens(source)]
-                sizes = [0 if beside(path) else len(text) for path, text in known]
+                page = [*map(list(known).__getitem__, at)]
+                aside = side_paths([x for x in page if x[1]])
+                sizes = [0 if path in aside else len(text) for path, text in known]
                 times = Counter(at)
                 if at:
-                    main = "\n".join(text for path, text in map(list(known).__getitem__, at) if text and not beside(path))
+                    main = "\n".join(text for path, text in page if text and path not in aside)
                     out.append((host, token_key("", main), [token_key(*t) for t in known], [bool(t) for _, t in known],
                                 [times[i] for i in range(len(known))], sizes, at, sum(sizes[i] for i in at)))
             yield pd.DataFrame(out, columns=["host", "page", "tokens", "is_text", "times", "sizes", "at", "chars"])
@@ -226,7 +281,7 @@ def extract_text(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
 
     Blocks that the host's templates hold are left out, and so are slots for
     anything but the article.  A page that marks its article, or else its main part,
-    has its text there alone.  Blocks are joined by an empty line.  A null or empty
+    has its text there alone if that is most of it.  Blocks are joined by an empty line.  A null or empty
     page has an empty text; pages without a url form one host."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                         F.lower(F.coalesce(F.regexp_extract("url", r"//([^/?#]*)", 1), F.lit(""))).alias("host"))
@@ -237,12 +292,7 @@ def extract_text(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
         for s in batches:
             out = []
             for page in s:
-                found = [(p, t) for p, t in tokens(page) if t and not beside(p)]
-                for mark in ("article", "main"):
-                    if inside := [x for x in found if any(y.split(".")[0] == mark for y in x[0].split("/"))]:
-                        found = inside
-                        break
-                out.append([{"token": token_key(p, t), "text": t} for p, t in found])
+                out.append([{"token": token_key(p, t), "text": t} for p, t in article_blocks(page)])
             yield pd.Series(out)
 
     slots = rows.select("page_id", "url", "host", cut.asNondeterministic()("html").alias("slots")).join(templates, "host", "left")

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mailplan.llm.chat import digests, escape, format_turns, read_turn, text_parts, unescape
-from mailplan.llm.html_text import extract_text
+from mailplan.llm.html_text import article_blocks, extract_text
 from mailplan.llm.packing import pack_documents
 from mailplan.llm.token_files import read_token_files, write_token_files
 from mailplan.llm.tokens import Encoder, tokenizer_file
@@ -157,6 +157,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {i: article for i in got} | {20: article + "\n\nAnother text that is quite long"} and len(got) == 30
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content has-sidebar"><p>The text of the page</p></div><div class="sidebar">Links</div>', "The text of the page"),
+    ('<div class="overflow-hidden"><p>Short</p></div><p>The text of the page</p>', "Short\n\nThe text of the page"),
+    ('<div class="hidden">Unseen</div><p hidden>Too</p><p>The text of the page</p>', "The text of the page"),
+    ('<form id="search"><article>Text</article></form><div class="comments">A longer answer</div>', "Text\n\nA longer answer"),
+    ('<div class="ad">A longer advert</div><article><h1>Head</h1><p>Text</p></article>', "Head\n\nText"),
+    ("<article>Card</article><article>Card</article><div>The text of the page</div>", "Card\n\nCard\n\nThe text of the page"),
+])
+def test_names_and_cards_do_not_hide_the_article(page, text):
+    assert "\n\n".join(t for _, t in article_blocks(page)) == text
+
+
 def test_every_page_of_a_folder_has_a_text(spark, data_dir):
     pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "pages.parquet"))
     assert extract_text(pages).where("text <> ''").count() == pages.count()
