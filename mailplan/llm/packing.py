@@ -4,25 +4,68 @@ BM25 fill the rest of its window."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailplan.llm.frames import texts
 from mailplan.llm.tokens import encoder, tokenizer_file
+from mailplan.session import cut_lineage
 
 WINDOW = 2048
 END_ID = 1
 DOCS_PER_SHARD = 512
+SHARDS_PER_PART = 4
+ROUTE_TERMS = 6
 K1, B = 1.2, 0.75
 
 
+class Frequencies(NamedTuple):
+    """How many pieces of the whole corpus hold each token id, how many pieces
+    there are, and their mean length."""
+
+    df: np.ndarray
+    pieces: int
+    length: float
+
+
+def frequencies(pieces: DataFrame, dtype: np.dtype, vocabulary: int) -> Frequencies:
+    """Counted over all ``pieces`` (ids); no more rows than the vocabulary has
+    entries reach the driver."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        df, size, length = np.zeros(vocabulary, np.int64), 0, 0
+        for b in batches:
+            for x in b["ids"]:
+                ids = np.frombuffer(x, dtype)
+                df[np.unique(ids)] += 1
+                size, length = size + 1, length + len(ids)
+        held = np.flatnonzero(df)
+        yield pd.DataFrame({"term": [-2, -1, *held], "n": [length, size, *df[held]]})
+
+    df = np.zeros(vocabulary + 2, np.int64)  # the last two are the totals
+    for r in pieces.select("ids").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toLocalIterator():
+        df[r.term] = r.n
+    return Frequencies(df[:-2], int(df[-1]), df[-2] / max(df[-1], 1))
+
+
+def route(ids: np.ndarray, df: np.ndarray, least: int) -> list[int]:
+    """The piece's rarest terms among those that at least ``least`` pieces hold,
+    the rarest first: rarer ones gather too few pieces to fill a shard."""
+    terms = np.unique(ids)
+    terms = terms[df[terms] >= least]
+    return terms[np.lexsort((terms, df[terms]))][:ROUTE_TERMS].tolist()
+
+
 class ShardIndex:
-    """A BM25 inverted index over the token ids of one shard's pieces."""
+    """A BM25 inverted index over the token ids of one shard's pieces, weighted by
+    the whole corpus's frequencies."""
 
-    def __init__(self, pieces: list[np.ndarray]) -> None:
+    def __init__(self, pieces: list[np.ndarray], corpus: Frequencies) -> None:
         self.size = len(pieces)
         self.terms, counts = [], []
         for p in pieces:
@@ -32,12 +75,12 @@ class ShardIndex:
         owner = np.repeat(np.arange(self.size), [len(t) for t in self.terms])
         term, tf = np.concatenate(self.terms), np.concatenate(counts)
         length = np.array([len(p) for p in pieces], float)
-        df = np.bincount(term)
-        weight = (np.log1p((self.size - df[term] + 0.5) / (df[term] + 0.5)) * tf * (K1 + 1)
-                  / (tf + K1 * (1 - B + B * (length / length.mean())[owner])))
+        df = corpus.df[term]
+        weight = (np.log1p((corpus.pieces - df + 0.5) / (df + 0.5)) * tf * (K1 + 1)
+                  / (tf + K1 * (1 - B + B * (length / corpus.length)[owner])))
         order = np.argsort(term, kind="stable")
         self.docs, self.weight = owner[order], weight[order]
-        self.first = np.concatenate([[0], np.cumsum(df)])
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(term))])
 
     def neighbours(self, seed: int) -> np.ndarray:
         """All pieces, those most like ``seed`` first; equal ones in their order."""
@@ -47,13 +90,13 @@ class ShardIndex:
         return np.argsort(-np.bincount(self.docs[at], self.weight[at], self.size), kind="stable")
 
 
-def pack_shard(pieces: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def pack_shard(pieces: list[np.ndarray], window: int, corpus: Frequencies) -> Iterator[list[tuple[int, int, int]]]:
     """Windows as lists of (piece, start in it, length).
 
     The first unused piece seeds a window, and its unused neighbours fill it.
     One that does not fit is cut, and the rest of it seeds the next window, so
     only a shard's last window can be short."""
-    index, used, rest = ShardIndex(pieces), np.zeros(len(pieces), bool), None
+    index, used, rest = ShardIndex(pieces, corpus), np.zeros(len(pieces), bool), None
     for seed in range(len(pieces)):
         while rest or not used[seed]:
             piece, start = rest or (seed, 0)
@@ -85,13 +128,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
     empty or null one, ends with ``end_id``.  Whole windows of long documents are
     sequences of their own; what remains of each document is packed with its
     nearest neighbours within a shard of about ``docs_per_shard`` documents.
-    Shards are drawn by hash, so they stay small and equal whatever the input
-    holds, and their number grows with it."""
+    Pieces are sorted by the rarest terms that enough others share and cut into
+    shards in that order, so related ones meet, a frequent term's pieces are split
+    by their next terms, and shards stay small whatever the input holds."""
     rows = texts(docs)
     session = docs.sparkSession
     definition = session.sparkContext.broadcast(tokenizer)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    shards = max(1, rows.count() // docs_per_shard)
+    coder = encoder(tokenizer)
+    dtype, vocabulary = coder.dtype, coder.tokenizer.get_vocab_size()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = encoder(definition.value)
@@ -106,28 +151,50 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
                             for at in range(0, len(ids), step)]
                 yield pd.DataFrame(out, columns=["doc_id", "start", "doc_tokens", "ids"])
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        dtype = encoder(definition.value).dtype
-        group = group.sort_values(["doc_id", "start"], kind="stable")
-        ids = [np.frombuffer(x, dtype) for x in group["ids"]]
-        docs, starts, sizes = group["doc_id"].tolist(), group["start"].tolist(), group["doc_tokens"].tolist()
-        full = [i for i, x in enumerate(ids) if len(x) == window]
-        tails = [i for i, x in enumerate(ids) if len(x) < window]
-        windows = [[(i, 0, window)] for i in full]
-        if tails:
-            windows += [[(tails[i], s, n) for i, s, n in w] for w in pack_shard([ids[i] for i in tails], window)]
-        out = []
-        for number, parts in enumerate(windows):
+    pieces = cut_lineage(rows.mapInPandas(cut, f"doc_id {kind}, start long, doc_tokens long, ids binary"))
+    is_full = F.length("ids") == window * dtype.itemsize
+    found = frequencies(pieces.where(~is_full), dtype, max(vocabulary, end_id + 1))
+    corpus = session.sparkContext.broadcast(found)
+
+    @F.pandas_udf("array<int>")
+    def terms(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for s in batches:
+            yield pd.Series([route(np.frombuffer(x, dtype), corpus.value.df, docs_per_shard) for x in s], dtype=object)
+
+    def placed(windows: Iterator[list[tuple[int, int, int]]], shard: list[tuple], first: int) -> tuple[pd.DataFrame, int]:
+        out, number = [], first
+        for parts in windows:
             offset = 0
             for i, s, n in parts:
-                out.append((docs[i], starts[i] + s, n, ids[i][s:s + n].astype("<u4").tobytes(), sizes[i],
-                            (key[0] << 32) + number, offset))
+                doc, start, size, ids = shard[i]
+                out.append((doc, start + s, n, np.frombuffer(ids, dtype)[s:s + n].astype("<u4").tobytes(), size, number, offset))
                 offset += n
-        return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            number += 1
+        return pd.DataFrame(out, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]), number
 
-    pieces = rows.mapInPandas(cut, f"doc_id {kind}, start long, doc_tokens long, ids binary")
-    return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
-            .groupBy("shard").applyInPandas(pack, PIECES.format(id=kind)))
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, waiting = TaskContext.get().partitionId() << 32, []
+
+        def packed(shard: list[tuple]) -> tuple[pd.DataFrame, int]:
+            return placed(pack_shard([np.frombuffer(x[3], dtype) for x in shard], window, corpus.value), shard, number)
+
+        for b in batches:
+            rows = list(zip(b["doc_id"], b["start"], b["doc_tokens"], b["ids"]))
+            full = [x for x in rows if len(x[3]) == window * dtype.itemsize]
+            out, number = placed(([(i, 0, window)] for i in range(len(full))), full, number)
+            yield out
+            waiting += [x for x in rows if len(x[3]) < window * dtype.itemsize]
+            while len(waiting) >= 2 * docs_per_shard:
+                out, number = packed(waiting[:docs_per_shard])
+                del waiting[:docs_per_shard]
+                yield out
+        if waiting:
+            yield packed(waiting)[0]
+
+    parts = max(1, -(-found.pieces // (SHARDS_PER_PART * docs_per_shard)))
+    order = ["route", F.xxhash64("doc_id", "start"), "doc_id", "start", "ids"]
+    return (pieces.withColumn("route", F.when(~is_full, terms("ids"))).repartitionByRange(parts, *order[:2])
+            .sortWithinPartitions(*order).drop("route").mapInPandas(pack, PIECES.format(id=kind)))
 
 
 def packed_sequences(spark, folder: str) -> DataFrame:

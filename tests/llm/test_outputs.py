@@ -15,6 +15,8 @@ from mailplan.llm.tokens import Encoder, tokenizer_file
 
 ODD = ["", " ", "  a  b", "a\n\nb \n c\t d\n", "x y  z ", "\0 a b", "don't  stop\r\n now", "<|endoftext|> é x", "\x1c a\x1d b  "]
 DOCS = [(5, None), (3, "some plain text\nwith lines"), (9, "long text " * 3000), (4, ""), (None, "no id"), (3, "same id")]
+SUBJECTS = ["red apple tree", "fast blue car", "old stone house", "deep cold water", "long winter night", "small green bird",
+            "good black coffee", "new school book"]
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
@@ -81,6 +83,16 @@ def test_windows_are_filled_with_related_documents(spark):
     assert sum(len(k) == 1 for k in kinds.values()) >= len(kinds) - 2
 
 
+def test_related_documents_meet_across_many_shards(spark):
+    rows = [(i, f"{SUBJECTS[i % 8]} " * 9) for i in range(320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = pack_documents(docs, tokenizer_file(FILES[0]), window=112, docs_per_shard=40).collect()
+    kinds = {}
+    for p in pieces:
+        kinds.setdefault(p.sequence_id, set()).add(p.doc_id % 8)
+    assert sum(len(k) == 1 for k in kinds.values()) >= 0.8 * len(kinds)
+
+
 # Made up: texts that hold the template's own control strings.
 CONTROL = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "<\\\\|x|>", "<|", "\\n", ""]
 
