@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailplan.llm.frames import ready_workers
+
 START, END = "<|im_start|>", "<|im_end|>"
 PART = "struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
 PATCH = 28
@@ -79,6 +81,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
     of their placeholders.  Each turn is formatted where it lies, so no
     conversation is gathered.  Null roles and texts count as empty, null parts as none."""
 
+    ready_workers()
+
     @F.pandas_udf(FORMATTED)
     def render(roles: pd.Series, parts: pd.Series) -> pd.DataFrame:
         out = []
@@ -119,6 +123,8 @@ def digests(formatted: DataFrame) -> DataFrame:
     that, but as a stream: only the running digests are in memory.  Rows that share
     a turn number are ordered by their formatted text."""
 
+    ready_workers()
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
         now, turns = None, None

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailplan.llm.frames import texts
+from mailplan.llm.frames import ready_workers, texts
 
 SEED_WORDS = 5
 COVERAGE = 0.8
@@ -151,6 +151,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     schema = FOUND.format(id=rows.schema["doc_id"].dataType.simpleString(),
                           item=items.schema["item_id"].dataType.simpleString())
     context = docs.sparkSession.sparkContext
+    ready_workers()
 
     def against(block: list[tuple[int, str]]) -> DataFrame:
         shared = context.broadcast(block)

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailplan.llm.frames import keep_listed, lower_ascii, texts
+from mailplan.llm.frames import broadcast_small, keep_listed, lower_ascii, texts
+from mailplan.session import cut_lineage
 
 PREFIX_CHARS = 256
 
@@ -40,11 +41,22 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` (with doc_id and text) without the rows that another copy of
-    their text replaces.  Rows that share both id and text all stay, and so
-    do rows without an id."""
-    gone = duplicate_groups(docs).where("doc_id <> keep_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` (with doc_id and text) for each text: that with the largest
+    doc_id, or without one if no row with that text has any.  A row's text decides,
+    not its id, so other texts under the same id stay.  Null counts as an empty text.
+
+    Rows whose length and prefix hash no other row has pass through unread and
+    unhashed; only the others are grouped by their full hash.  A text with very
+    many copies shrinks to one row in each task before the shuffle."""
+    text = F.coalesce("text", F.lit(""))
+    keys = F.struct(F.octet_length(text).alias("size"), F.xxhash64(lower_ascii(F.substring(text, 1, PREFIX_CHARS))).alias("head"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), keys.alias("key"), text.alias("text"))
+    lengths = _shared(rows.select("key.size", "key"), "size")
+    shared = broadcast_small(cut_lineage(lengths.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")))
+    lone = rows.join(shared, "key", "left_anti").select("row")
+    copies = rows.join(shared, "key", "left_semi").groupBy(F.sha2(lower_ascii("text"), 256).alias("digest"))
+    order = F.struct("row.doc_id", F.xxhash64("row"))
+    return lone.unionByName(copies.agg(F.max_by("row", order).alias("row")).select("row")).select("row.*")
 
 
 def exact_dedup(spark, folder: str) -> DataFrame:

@@ -14,10 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailplan.llm.frames import ready_workers
 from mailplan.session import cut_lineage
 
 MIN_PAGES = 10
 MIN_SHARE = 0.1
+MAX_BROADCAST_TOKENS = 2_000_000
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.IGNORECASE | re.DOTALL)
@@ -149,17 +151,17 @@ def side_paths(blocks: list[tuple[str, str]]) -> set[str]:
     return out | {path for path in chars if any(held[x] <= most and not main.startswith(x + "/") for x in _elements(path)[1])}
 
 
-def article_blocks(page: str) -> list[tuple[str, str]]:
+def article_blocks(page: str) -> tuple[list[tuple[str, str]], bool]:
     """The blocks of text outside side matter; those in marked articles, or else in
-    the main part, alone if they are most of the text."""
+    the main part, alone if they are most of the text.  Also whether that is so."""
     found = [(path, text) for path, text in tokens(page) if text]
     aside = side_paths(found)
     found = [x for x in found if x[0] not in aside]
     for mark in ("article", "main"):
         inside = [x for x in found if any(y.split(".")[0] == mark for y in x[0].split("/"))]
         if 2 * sum(len(text) for _, text in inside) > sum(len(text) for _, text in found):
-            return inside
-    return found
+            return inside, True
+    return found, False
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
@@ -281,22 +283,28 @@ def extract_text(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
 
     Blocks that the host's templates hold are left out, and so are slots for
     anything but the article.  A page that marks its article, or else its main part,
-    has its text there alone if that is most of it.  Blocks are joined by an empty line.  A null or empty
+    has its text there alone if that is most of it; then all of it stays, also what
+    many pages say.  Blocks are joined by an empty line.  A null or empty
     page has an empty text; pages without a url form one host."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                         F.lower(F.coalesce(F.regexp_extract("url", r"//([^/?#]*)", 1), F.lit(""))).alias("host"))
-    templates = host_templates(rows, least)
+    ready_workers()
+    templates = cut_lineage(host_templates(rows, least))
+    size = templates.agg(F.sum(F.size("template") + 8)).first()[0] or 0
+    if size <= MAX_BROADCAST_TOKENS:  # else the texts move to their host's template
+        templates = F.broadcast(templates)
 
     @F.pandas_udf("array<struct<token:long,text:string>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:
             out = []
             for page in s:
-                out.append([{"token": token_key(p, t), "text": t} for p, t in article_blocks(page)])
+                blocks, marked = article_blocks(page)
+                out.append([{"token": None if marked else token_key(p, t), "text": t} for p, t in blocks])
             yield pd.Series(out)
 
     slots = rows.select("page_id", "url", "host", cut.asNondeterministic()("html").alias("slots")).join(templates, "host", "left")
-    kept = F.filter("slots", lambda b: F.col("template").isNull() | ~F.array_contains("template", b["token"]))
+    kept = F.filter("slots", lambda b: ~F.coalesce(F.array_contains("template", b["token"]), F.lit(False)))
     return slots.select("page_id", "url", F.concat_ws("\n\n", F.transform(kept, lambda b: b["text"])).alias("text"))
 
 

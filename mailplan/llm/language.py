@@ -11,12 +11,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailplan.llm.frames import learning_rows, remainder, texts
+from mailplan.llm.frames import learning_rows, ready_workers, remainder, texts
 
 ROWS_PER_LANGUAGE = 60
 CHARS_PER_LANGUAGE = 30_000
 BLOCK = 512
 LANES = 4096
+TEXTS_AT_ONCE = 200
 MISS = np.int32(1 << 30)
 UNKNOWN = "und"
 
@@ -126,7 +127,7 @@ class CrossParser:
         return size, np.array([bool((p != 32).any()) for p in plain], bool), found
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     """Each worker builds the automata once, from the samples alone."""
     return CrossParser(samples)
@@ -134,18 +135,17 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 def language_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                      rows: int = ROWS_PER_LANGUAGE, chars: int = CHARS_PER_LANGUAGE) -> tuple[tuple[str, str], ...]:
-    """A sample text per language of ``docs``: whole documents, in an order
-    fixed by their ids, while they fit into ``chars`` characters.  At most
-    ``rows`` documents a language are read, so the sample is small whatever
-    the corpus holds.  Rows without text or language teach nothing."""
-    labelled = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
-        .where(F.length("text").between(1, chars))
+    """A sample text per language of ``docs``: documents, in an order fixed by
+    their ids, up to ``chars`` characters; of the last one only its beginning may fit.  At
+    most ``rows`` documents a language are read, and no more of each than fits,
+    so the sample is small whatever the corpus holds.  Rows without text or language teach nothing."""
+    labelled = docs.where(F.length(text_col) > 0).select(
+        F.col(id_col).alias("doc_id"), F.substring(text_col, 1, chars).alias("text"), F.col(lang_col).alias("lang"))
     chosen = F.broadcast(learning_rows(labelled, "lang", rows))
     samples: dict[str, str] = {}
     for row in sorted(labelled.join(chosen, ["doc_id", "lang"]).distinct().collect(),
                       key=lambda r: (r.lang, str(r.doc_id), r.text)):
-        if len(samples.get(row.lang, "")) + len(row.text) < chars:
-            samples[row.lang] = samples.get(row.lang, "") + " " + row.text
+        samples[row.lang] = f"{samples.get(row.lang, '')} {row.text}"[:chars]
     return tuple(sorted(samples.items()))
 
 
@@ -159,19 +159,25 @@ def language_of(text: str | Column, samples: tuple[tuple[str, str], ...]) -> Col
     bits, and so is every text if there are no samples.  Of equal languages
     the first in the alphabet wins."""
 
+    ready_workers()
+
     @F.pandas_udf("lang string, score double, bits double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for s in batches:
-            out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "bits": np.nan}, index=s.index)
-            if samples and len(s):
-                parser = _parser(samples)
-                size, worded, found = parser.phrases(["" if t is None else t for t in s])
-                cost = np.sort(weighed := found * parser.bits, axis=1)
-                second = cost[:, 1] if cost.shape[1] > 1 else cost[:, 0] * 2
-                out.loc[worded, "lang"] = np.array(parser.languages)[weighed.argmin(axis=1)][worded]
-                out.loc[worded, "score"] = (1 - cost[:, 0] / np.maximum(second, 1e-9))[worded]
-                out.loc[worded, "bits"] = (cost[:, 0] / np.maximum(size, 1))[worded]
-            yield out
+        for batch in batches:
+            parts = [named(batch.iloc[i:i + TEXTS_AT_ONCE]) for i in range(0, max(1, len(batch)), TEXTS_AT_ONCE)]
+            yield pd.concat(parts) if len(parts) > 1 else parts[0]
+
+    def named(s: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "bits": np.nan}, index=s.index)
+        if samples and len(s):
+            parser = _parser(samples)
+            size, worded, found = parser.phrases(["" if t is None else t for t in s])
+            cost = np.sort(weighed := found * parser.bits, axis=1)
+            second = cost[:, 1] if cost.shape[1] > 1 else cost[:, 0] * 2
+            out.loc[worded, "lang"] = np.array(parser.languages)[weighed.argmin(axis=1)][worded]
+            out.loc[worded, "score"] = (1 - cost[:, 0] / np.maximum(second, 1e-9))[worded]
+            out.loc[worded, "bits"] = (cost[:, 0] / np.maximum(size, 1))[worded]
+        return out
 
     return predict.asNondeterministic()(text)  # else a filter on the result would run it twice
 

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailplan.llm.frames import ready_workers
+
 # Phrases whose places are counted, with the label each stands for.
 BASE_PHRASES = {
     "gnu general public license": "gpl",
@@ -45,6 +47,7 @@ _GAPS = bytes(32 if i < 48 or 58 <= i < 65 or 91 <= i < 97 or 123 <= i < 128 els
               for i in range(256))
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE | re.ASCII)
 _PART = re.compile(r"[()]|[a-z0-9][a-z0-9.+-]*", re.IGNORECASE | re.ASCII)
+_OTHER = re.compile(r"licenseref-[a-z0-9.-]+|[a-z0-9-]+-[0-9]+[.][0-9.]+[a-z+-]*")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -57,10 +60,13 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
-def family(identifier: str) -> str:
-    """The label of a licence identifier; an unknown one is its own label."""
+def family(identifier: str) -> str | None:
+    """The label of a licence identifier.  One of no known family is its own label if
+    it names a version or begins like a reference to a licence text; other words have none."""
     name = identifier.lower()
-    return next((FAMILIES[k] for k in sorted(FAMILIES, key=len, reverse=True) if name.startswith(k)), name)
+    known = next((FAMILIES[k] for k in sorted(FAMILIES, key=len, reverse=True)
+                  if name.startswith(k) and not name[len(k):len(k) + 1].isalpha()), None)
+    return known or (name if _OTHER.fullmatch(name) else None)
 
 
 def evaluate(expression: str, permitted: tuple[str, ...] = PERMITTED) -> tuple[list[str], bool | None]:
@@ -69,7 +75,8 @@ def evaluate(expression: str, permitted: tuple[str, ...] = PERMITTED) -> tuple[l
 
     Operators are moved behind their operands (shunting-yard): WITH binds
     closest, then AND, then OR.  ``a WITH b`` needs only a, since an exception
-    widens what a allows."""
+    widens what a allows.  A word that names no licence ends the expression: what
+    follows it, and an operator before it, is prose."""
     waiting: list[str] = []
     values: list[tuple[list[str], bool]] = []
 
@@ -103,7 +110,11 @@ def evaluate(expression: str, permitted: tuple[str, ...] = PERMITTED) -> tuple[l
             elif not operand:
                 break  # prose after the expression
             else:
-                label = family(part)
+                label = word if waiting and waiting[-1] == "with" and "exception" in word else family(part)
+                if not label:
+                    if waiting and waiting[-1] != "(":
+                        waiting.pop()
+                    break
                 values.append(([label], label in permitted))
                 operand = False
         while waiting:
@@ -124,9 +135,13 @@ def scan_text(text: str | None) -> tuple:
     words = [w for w in words if w]
     line = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "
     places, base, labels, tags = [], set(), set(), False
+    at = number = 0  # the place looked at last, and the words before it
     for end, phrase in _automaton().iter(line):
         if phrase in BASE_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            start = end - len(phrase) - 1
+            number += line.count(" ", at, start) if start >= at else -line.count(" ", start, at)
+            at = start
+            places.append(number)
             base.add(BASE_PHRASES[phrase])
         elif phrase == TAG:
             tags = True
@@ -148,6 +163,8 @@ def licence_scan(text: str | Column) -> Column:
     """A struct of what ``scan_text`` finds in each whole text.  A null text
     counts as empty: no words, no places, empty labels, score 0."""
 
+    ready_workers()
+
     @F.pandas_udf(SCAN)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in SCAN.split(", ")]

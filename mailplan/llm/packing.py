@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailplan.llm.frames import texts
+from mailplan.llm.frames import ready_workers, texts
 from mailplan.llm.tokens import encoder, tokenizer_file
 from mailplan.session import cut_lineage
 
@@ -131,6 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
     Pieces are sorted by the rarest terms that enough others share and cut into
     shards in that order, so related ones meet, a frequent term's pieces are split
     by their next terms, and shards stay small whatever the input holds."""
+    ready_workers()
     rows = texts(docs)
     session = docs.sparkSession
     definition = session.sparkContext.broadcast(tokenizer)

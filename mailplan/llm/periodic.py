@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailplan.llm.frames import ready_workers
+
 MIN_WORDS = 6
 MIN_ROUNDS = 4
 BATCH_CHARS = 4_000_000
@@ -114,6 +116,8 @@ def runs_of(text: str | Column) -> Column:
     Runs may overlap.  A null or empty text has no words, no runs and an empty
     ``collapsed``."""
 
+    ready_workers()
+
     @F.pandas_udf(FOUND)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = ["runs", "collapsed", "n_words"]

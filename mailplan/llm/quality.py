@@ -13,9 +13,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailplan.llm.frames import learning_rows, remainder, texts
+from mailplan.llm.frames import learning_rows, ready_workers, remainder, texts
 
-ROWS_PER_CLASS = 1500
+ROWS_PER_CLASS, CHARS_PER_ROW = 1000, 20_000
 DICTIONARY_BYTES = 112 * 1024
 BLOCK = 2048
 LEVEL = 3
@@ -69,14 +69,15 @@ def _line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
                   rows: int = ROWS_PER_CLASS) -> QualityModel:
-    """Fit on at most ``rows`` labelled documents a class (1 good, 0 bad).
+    """Fit on at most ``rows`` labelled documents a class (1 good, 0 bad), and no
+    more than CHARS_PER_ROW characters of each.  A document labelled twice counts twice.
 
     Half of them fill the dictionaries, the others calibrate the score.
     ``docs`` has doc_id and text, ``labels`` doc_id and ``label_col``.  Without
     a labelled document of either class every score is the share of the other."""
     chosen = learning_rows(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), label_col, rows)
     sample = sorted(texts(docs).join(F.broadcast(chosen), "doc_id").distinct()
-                    .select("doc_id", "text", F.col(label_col).alias("y")).collect(),
+                    .select("doc_id", F.substring("text", 1, CHARS_PER_ROW).alias("text"), F.col(label_col).alias("y")).collect(),
                     key=lambda r: (str(r.doc_id), r.text, r.y))
     by = {y: [r.text for r in sample if r.y == y] for y in (0, 1)}
     good, bad = _dictionary(by[1][::2]), _dictionary(by[0][::2])
@@ -92,6 +93,8 @@ def quality_score(text: str | Column, model: QualityModel) -> Column:
     """The probability (0 to 1) that a text is good.  Null counts as empty,
     and an empty text gets the score of a text that neither dictionary fits better."""
 
+    ready_workers()
+
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from mailplan.llm.frames import texts
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS, SAMPLE_CHARS = 1000, 10_000
 
 # A text that meets one of these conditions on its measures has too little to learn from.
 BASE_RULES = {
@@ -68,24 +67,24 @@ def by_rejection_per_cost(estimates: dict[str, tuple[float, float]]) -> list[str
     return sorted(estimates, key=lambda name: (-estimates[name][0] / max(estimates[name][1], 1e-9), name))
 
 
-def estimate(measured: DataFrame, rules: dict[str, str], rows: int = SAMPLE_ROWS) -> dict[str, tuple[float, float]]:
-    """Each rule's share of rejected rows and its seconds, on at most ``rows``
-    rows of ``measured``'s texts.  The time that any rule takes is not counted."""
-    sample = measured.select("doc_id", "text").limit(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        again = measures(sample)
+def estimate(docs: DataFrame, rules: dict[str, str], rows: int = SAMPLE_ROWS) -> dict[str, tuple[float, float]]:
+    """Each rule's share of rejected rows and its seconds, on the beginnings of at
+    most ``rows`` texts.  The time that any rule takes is not counted.
 
-        def run(condition: str) -> tuple[float, float]:
-            began = time.perf_counter()
-            share = again.agg(F.avg(F.expr(f"CAST(coalesce({condition}, false) AS int)"))).first()[0]
-            return share or 0.0, time.perf_counter() - began
+    The rows are the first that turn up, so only as much of the table is read as
+    holds them.  They serve to order the rules, and never decide about a row."""
+    first = texts(docs).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    sample = measures(docs.sparkSession.createDataFrame(first.take(rows), first.schema))
 
-        run("n_words < 0")  # reads the sample
-        idle = min(run("n_words < 0")[1] for _ in range(2))
-        found = {name: min((run(rule) for _ in range(2)), key=lambda x: x[1]) for name, rule in rules.items()}
-        return {name: (share, max(seconds - idle, 1e-3)) for name, (share, seconds) in found.items()}
-    finally:
-        sample.unpersist()
+    def run(condition: str) -> tuple[float, float]:
+        began = time.perf_counter()
+        share = sample.agg(F.avg(F.expr(f"CAST(coalesce({condition}, false) AS int)"))).first()[0]
+        return share or 0.0, time.perf_counter() - began
+
+    run("n_words < 0")  # loads what every run needs
+    idle = min(run("n_words < 0")[1] for _ in range(2))
+    found = {name: min((run(rule) for _ in range(2)), key=lambda x: x[1]) for name, rule in rules.items()}
+    return {name: (share, max(seconds - idle, 1e-3)) for name, (share, seconds) in found.items()}
 
 
 def passes(rules: dict[str, str], order: list[str]) -> Column:
@@ -105,7 +104,7 @@ def rule_verdicts(docs: DataFrame, base: dict[str, str] = BASE_RULES, style: dic
     rules come first; the order of the ``style`` rules is estimated on a sample."""
     measured = measures(docs)
     failed = ~passes(base, list(base))
-    order = by_rejection_per_cost(estimate(measured, style)) if style else []
+    order = by_rejection_per_cost(estimate(docs, style)) if style else []
     return measured.select("*", failed.alias("base_failed")).withColumn(
         "kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(passes(style, order)))
 

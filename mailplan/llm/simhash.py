@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from mailplan.llm.frames import texts
+from mailplan.llm.frames import ready_workers, texts
 from mailplan.operators.components import connected_components
 from mailplan.session import cut_lineage
 
@@ -41,6 +41,8 @@ def text_fingerprint(text: str, words: int) -> int:
 def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, fingerprint as a signed long) for every row; null text counts as empty."""
 
+    ready_workers()
+
     @F.pandas_udf(LongType())
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:

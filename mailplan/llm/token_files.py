@@ -13,6 +13,7 @@ before.  A document's place in the corpus is its part's base plus its offset."""
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailplan.llm.frames import texts
+from mailplan.llm.frames import ready_workers, texts
 from mailplan.llm.tokens import encoder, tokenizer_file
 from mailplan.session import output_path
 
@@ -34,7 +35,9 @@ ROWS = 2000
 
 
 def _place(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    """The file system of a folder and its path there.  Spark's names for S3 and for
+    the mounted workspace of some clusters are put into the form that tasks can open."""
+    return fs.FileSystem.from_uri(re.sub(r"^dbfs:/+", "/dbfs/", re.sub(r"^s3[an]://", "s3://", path)))
 
 
 def _mapped(path: str, dtype: str) -> np.ndarray:
@@ -56,6 +59,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ids come first; rows with the same id are ordered by text.  Tasks stream to
     files of their own name and only files of tasks that ended well are listed,
     so a lost executor leaves no trace in the corpus."""
+    ready_workers()
     store, folder = _place(path)
     store.create_dir(folder, recursive=True)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -94,6 +98,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, ids) of each document in the folder ``path``: its place
     in the corpus and its tokens as little-endian unsigned 32-bit integers."""
+    ready_workers()
     store, folder = _place(path)
     with store.open_input_stream(f"{folder}/index.json") as f:
         index = [p for p in json.loads(f.read()) if p["documents"]]

@@ -178,9 +178,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     ("<article>Card</article><article>Card</article><div>The text of the page</div>", "Card\n\nCard\n\nThe text of the page"),
 ])
 def test_names_and_cards_do_not_hide_the_article(page, text):
-    assert "\n\n".join(t for _, t in article_blocks(page)) == text
+    assert "\n\n".join(t for _, t in article_blocks(page)[0]) == text
 
 
 def test_every_page_of_a_folder_has_a_text(spark, data_dir):
     pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "pages.parquet"))
     assert extract_text(pages).where("text <> ''").count() == pages.count()
+
+
+def test_lines_that_all_articles_share_stay(spark):
+    page = "<html><body><div>Menu of the site</div><article><h2>Conclusion</h2><p>Text number {0} ends here.</p></article></body></html>"
+    pages = spark.createDataFrame([(i, "https://a.example/x", page.format(i)) for i in range(20)], "page_id long, url string, html string")
+    assert {r.text for r in extract_text(pages).collect()} == {f"Conclusion\n\nText number {i} ends here." for i in range(20)}

@@ -76,7 +76,8 @@ def test_quality_of_odd_texts_and_without_labels(spark):
     ("MIT OR Apache-2.0 AND GPL-3.0", (["apache", "gpl", "mit"], True)),
     ("(MIT OR Apache-2.0) AND GPL-3.0", (["apache", "gpl", "mit"], False)),
     ("Apache-2.0 WITH LLVM-exception", (["apache"], True)),
-    ("MIT and more prose", (["mit", "more"], False)),
+    ("MIT and more prose", (["mit"], True)), ("MIT and see LICENSE", (["mit"], True)), ("mitigate this", ([], None)),
+    ("LicenseRef-Own AND Artistic-2.0", (["artistic-2.0", "licenseref-own"], False)),
     ("MIT OR", ([], None)), ("(MIT", ([], None)), ("MIT)", ([], None)), ("", ([], None)), ("OR MIT", ([], None)),
 ])
 def test_licence_expressions(expression, want):
