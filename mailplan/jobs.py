@@ -13,17 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailplan.operators import clean, files as lists, graph, history as hist, merge, ml, offers as off, stats
+from mailplan.operators import clean, files as lists, graph, history as hist, merge, ml, offers as off, runs, stats
 from mailplan.params import PlanParams
 from mailplan.plans.recommend import recommend
-from mailplan.session import cut_lineage, output_path
+from mailplan.session import cut_lineage, lasting_path, output_path
 from mailplan.sinks import history as store
+from mailplan.sinks.stored import StoredTable
 from mailplan.sources import envelopes
 from mailplan.sources.tables import read_inputs, read_table
 
 log = logging.getLogger(__name__)
 
 DEFAULT = PlanParams()
+RUNS_PER_PARTITION = 50
 LARGE_BUDGET = PlanParams(projection_volume=5_000_000)
 
 
@@ -331,20 +333,53 @@ def history_top_files_per_offer(spark: SparkSession, folder: str) -> DataFrame:
     return hist.top_files_per_offer(_history(spark, folder))
 
 
+def _repaired_history(spark: SparkSession, folder: str, name: str, over: DataFrame, change) -> DataFrame:
+    """The history kept under ``name``, with ``change`` made to the run dates of the slices ``over`` only."""
+    table = store.history_table(lasting_path(spark, name, folder))
+    table.create(spark, _history(spark, folder).select(*hist.HISTORY_COLUMNS))
+    dates = [r[0] for r in over(table.read(spark)).select("_slice.recommendation_date").distinct().collect()]
+    return table.replace(spark, dates, change)
+
+
 def history_trim_volume(spark: SparkSession, folder: str) -> DataFrame:
-    trimmed = hist.trim_volume(_history(spark, folder), DEFAULT.projection_volume)
-    out = output_path(spark, "history_trim_volume")
-    trimmed.write.parquet(out)
-    return spark.read.parquet(out).select("id", "recommendation_date", "isp_name", "campaign_name", "datafile",
-                                          "cpm", "volume")
+    budget = DEFAULT.projection_volume
+    stored = _repaired_history(spark, folder, "history_within_budget", lambda h: hist.slices_over_volume(h, budget),
+                               lambda h: hist.trim_volume(h, budget))
+    return stored.select("id", "recommendation_date", "isp_name", "campaign_name", "datafile", "cpm", "volume")
 
 
 def history_trim_max_offers(spark: SparkSession, folder: str) -> DataFrame:
-    trimmed = hist.trim_max_offers(_history(spark, folder), DEFAULT.tier.max_offers)
-    out = output_path(spark, "history_trim_max_offers")
-    trimmed.write.parquet(out)
-    return spark.read.parquet(out).select("id", "recommendation_date", "isp_name", "campaign_name", "datafile",
-                                          "cpm")
+    most = DEFAULT.tier.max_offers
+    stored = _repaired_history(spark, folder, "history_within_offers", lambda h: hist.slices_over_offers(h, most),
+                               lambda h: hist.trim_max_offers(h, most))
+    return stored.select("id", "recommendation_date", "isp_name", "campaign_name", "datafile", "cpm")
+
+
+def planner_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.audit_runs(read_table(spark, folder, "plan_runs"), read_table(spark, folder, "run_placements"))
+
+
+def recommended_plan_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit of a fresh default plan, for each ISP it was made for."""
+    isps = [r.isp_name for r in isp_processing_order(spark, folder).orderBy("position").collect()]
+    return runs.audit_plan(recommend_plan(spark, folder), isps, DEFAULT)
+
+
+def recommend_plan_trimmed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored placements after the repair.  Only partitions with a run that the repair changes are replaced."""
+    raw = read_table(spark, folder, "run_placements")
+    block = F.floor(F.col("run_id") / RUNS_PER_PARTITION).cast("long").alias("run_block")
+    seed = raw.select("*", block)
+    schema = ", ".join(f"{name} {kind}" for name, kind in seed.dtypes)
+    table = StoredTable(lasting_path(spark, "placements_within_limits", folder), schema, "placement_id", "run_block")
+    stored = runs.with_budget(table.create(spark, seed), read_table(spark, folder, "plan_runs"))
+    repaired = cut_lineage(runs.repair_runs(stored))
+    counts = stored.groupBy("run_block").count().exceptAll(repaired.groupBy("run_block").count())
+    changed = [r.run_block for r in counts.select("run_block").collect()]
+    new = repaired.select(*seed.columns).where(F.col("run_block").isin(changed))
+    return table.replace(spark, changed, lambda _: new).select(
+        "placement_id", "run_id", "campaign_name", "datafile", "cpm", "volume", "priority", "isp_name", "sponsor", "category",
+        "last_send_date")
 
 
 def history_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +396,7 @@ def format_plan_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_plan_history(spark: SparkSession, folder: str) -> DataFrame:
     plan = recommend_plan(spark, folder)
-    path = output_path(spark, "plan_history")
+    path = lasting_path(spark, "plan_history", folder)
     return store.append_history(spark, plan, path, DEFAULT.run_date, seed=_history(spark, folder))
 
 
@@ -374,7 +409,7 @@ def publish_plan_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     batch falls back to a history table seeded from the stored plans."""
     plan = recommend_plan(spark, folder)
     base = output_path(spark, "publish")
-    history_path = os.path.join(base, "history")
+    history_path = lasting_path(spark, "undelivered_plans", folder)
     store.ensure_history(spark, history_path, seed=_history(spark, folder))
     return store.publish(spark, plan, store.unreachable_sender, history_path, os.path.join(base, "receipts"),
                          DEFAULT.run_date)

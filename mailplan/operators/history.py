@@ -5,10 +5,14 @@ one date are indistinguishable, so a slice may hold reruns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailplan.params import budget_tier
+from mailplan.session import ship_package
 
 PLAN_FIELDS = ["campaign_name", "datafile", "cpm", "volume", "priority", "isp_name", "sponsor", "category",
                "last_send_date"]
@@ -64,49 +68,73 @@ def dedup(history: DataFrame) -> DataFrame:
     return history.join(first.select("id"), "id", "left_semi").select(*HISTORY_COLUMNS)
 
 
-def trim_volume(history: DataFrame, volume: int = 800_000) -> DataFrame:
-    """Bring every slice over ``volume`` back within it.
-
-    Rows are visited by CPM (nulls last), then volume, descending, then id;
-    a row is kept when it still fits, else skipped, and the walk goes on.
-    Skip-and-continue is not a running sum, so each over-budget slice is
-    folded in order with a JVM-side ``aggregate``; slices within budget pass
-    through untouched without being collected.  All input columns are kept."""
-    h = history
-    totals = h.groupBy(*SLICE).agg(F.sum("volume").alias("_total"))
-    over = totals.where(F.col("_total") > volume).select(*SLICE)
-    keep_whole = h.join(over, [h[c].eqNullSafe(over[c]) for c in SLICE], "left_anti")
-    big = h.join(over, [h[c].eqNullSafe(over[c]) for c in SLICE], "left_semi")
-    # Sort key: cpm desc (nulls last), volume desc, id asc, encoded for an ascending sort.
-    item = F.struct(F.col("cpm").isNull().alias("k0"), (-F.col("cpm")).alias("k1"),
-                    (-F.col("volume")).alias("k2"), F.col("id").alias("k3"), F.col("volume").alias("v"))
-    slices = big.groupBy(*SLICE).agg(F.sort_array(F.collect_list(item)).alias("items"))
-    zero = F.struct(F.lit(0).cast("long").alias("used"), F.array().cast("array<long>").alias("kept"))
-    folded = F.aggregate(
-        "items", zero,
-        lambda acc, x: F.when(acc["used"] + F.coalesce(x["v"], F.lit(0)) <= volume,
-                              F.struct((acc["used"] + F.coalesce(x["v"], F.lit(0))).alias("used"),
-                                       F.array_append(acc["kept"], x["k3"]).alias("kept")))
-        .otherwise(acc))
-    kept_ids = slices.select(F.explode(folded["kept"]).alias("id"))
-    return keep_whole.unionByName(big.join(kept_ids, "id", "left_semi"))
-
-
-def trim_max_offers(history: DataFrame, max_offers: int = 15) -> DataFrame:
-    """Cut each slice with more than ``max_offers`` distinct campaigns to its
+def _slices(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.withColumn("_slice", F.struct(*keys))  # a struct joins null with null
+
+
+def slices_over_volume(rows: DataFrame, volume: int | Column = 800_000, keys: list[str] = SLICE) -> DataFrame:
+    """(_slice) for each slice whose volume exceeds its budget."""
+    limit = F.lit(volume) if isinstance(volume, int) else volume
+    return (_slices(rows, keys).groupBy("_slice").agg(F.sum("volume").alias("total"), F.max(limit).alias("limit"))
+            .where("total > limit").select("_slice"))
+
+
+def slices_over_offers(rows: DataFrame, max_offers: int | Column = 15, keys: list[str] = SLICE) -> DataFrame:
+    """(_slice) for each slice with more distinct campaigns than it may have."""
+    limit = F.lit(max_offers) if isinstance(max_offers, int) else max_offers
+    return (_slices(rows, keys).groupBy("_slice").agg(F.countDistinct("campaign_name").alias("n"), F.max(limit).alias("limit"))
+            .where("n > limit").select("_slice"))
+
+
+def _fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that still fit into their slice's budget, slice by slice in the order given."""
+    current, used = None, 0
+    for b in batches:
+        keep = []
+        for key, volume, limit in zip(*(b.column(c).to_pylist() for c in ("_slice", "_volume", "_limit"))):
+            if key != current:
+                current, used = key, 0
+            keep.append(used + volume <= limit)
+            used += volume if keep[-1] else 0
+        yield b.filter(pa.array(keep, pa.bool_()))
+
+
+def trim_volume(rows: DataFrame, volume: int | Column = 800_000, keys: list[str] = SLICE, id_col: str = "id") -> DataFrame:
+    """Bring every slice over ``volume`` (a number, or a column with each slice's budget) back within it.
+
+    Rows are visited by CPM (null and NaN last), then volume, descending, then id;
+    a row is kept when it still fits, else skipped, and the walk goes on.  That is no
+    running sum, so each task walks over its sorted slices and carries nothing
+    but the volume used so far: a slice may have any size.  Slices within
+    budget pass through untouched.  All input columns are kept."""
+    over = slices_over_volume(rows, volume, keys)
+    named = _slices(rows, keys)
+    cpm = F.when(~F.isnan("cpm"), F.col("cpm"))
+    limit = F.lit(volume) if isinstance(volume, int) else volume
+    big = (named.join(over, "_slice", "left_semi").withColumn("_volume", F.coalesce("volume", F.lit(0)))
+           .withColumn("_limit", limit.cast("long")).repartition("_slice")
+           .sortWithinPartitions("_slice", cpm.desc_nulls_last(), F.col("_volume").desc(), id_col))
+    ship_package(rows.sparkSession)
+    return (named.join(over, "_slice", "left_anti").select(*rows.columns)
+            .unionByName(big.mapInArrow(_fitting, big.schema).select(*rows.columns)))
+
+
+def trim_max_offers(rows: DataFrame, max_offers: int | Column = 15, keys: list[str] = SLICE, id_col: str = "id") -> DataFrame:
+    """Cut each slice with more distinct campaigns than ``max_offers`` (a number, or a column) to its
     best offers: each campaign's smallest-id row, then the top ``max_offers``
-    by CPM (nulls last), ties by id.  All input columns are kept."""
-    h = history
-    counts = h.groupBy(*SLICE).agg(F.countDistinct("campaign_name").alias("_n"))
-    over = counts.where(F.col("_n") > max_offers).select(*SLICE)
-    cond = [h[c].eqNullSafe(over[c]) for c in SLICE]
-    keep_whole = h.join(over, cond, "left_anti")
-    big = h.join(over, cond, "left_semi")
-    w1 = Window.partitionBy(*SLICE, "campaign_name").orderBy("id")
-    firsts = big.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") == 1).drop("_r1")
-    w2 = Window.partitionBy(*SLICE).orderBy(F.col("cpm").desc_nulls_last(), F.col("id").asc())
-    best = firsts.withColumn("_r2", F.row_number().over(w2)).where(F.col("_r2") <= max_offers).drop("_r2")
-    return keep_whole.unionByName(best.select(*h.columns))
+    by CPM (null and NaN last), ties by id.  Rows without a campaign are no offers and
+    leave such a slice.  All input columns are kept."""
+    over = slices_over_offers(rows, max_offers, keys)
+    named = _slices(rows, keys)
+    limit = F.lit(max_offers) if isinstance(max_offers, int) else max_offers
+    firsts = (named.join(over, "_slice", "left_semi").where(F.col("campaign_name").isNotNull())
+              .groupBy("_slice", "campaign_name")
+              .agg(F.min(F.struct(id_col, *[c for c in rows.columns if c != id_col])).alias("row")))
+    cpm = F.when(~F.isnan("row.cpm"), F.col("row.cpm"))
+    rank = F.row_number().over(Window.partitionBy("_slice").orderBy(cpm.desc_nulls_last(), F.col(f"row.{id_col}")))
+    best = (firsts.withColumn("_rank", rank).select("_rank", *[F.col("row").getField(c).alias(c) for c in rows.columns])
+            .where(F.col("_rank") <= limit).drop("_rank"))
+    return named.join(over, "_slice", "left_anti").select(*rows.columns).unionByName(best)
 
 
 def contract_violations(history: DataFrame) -> DataFrame:

@@ -401,7 +401,60 @@ SELECT id, recommendation_date, isp_name, campaign_name, datafile, cpm, volume F
 WHERE id IN (SELECT id FROM walk WHERE kept)"""
 
 
+# Placements that are the first of their run, ISP, campaign and list.
+_FIRST_PLACEMENTS = """
+  SELECT * FROM run_placements
+  QUALIFY row_number() OVER (PARTITION BY run_id, isp_name, campaign_name, datafile ORDER BY placement_id) = 1"""
+
+PLANNER_RUN_AUDIT_SQL = f"""
+WITH asked AS (
+  SELECT DISTINCT run_id, projection_volume AS v, isp_name FROM (
+    SELECT run_id, projection_volume, unnest(planned_isps) AS isp_name FROM plan_runs) WHERE isp_name IS NOT NULL),
+placed AS (
+  SELECT run_id, isp_name, sum(volume) AS volume, count(DISTINCT campaign_name) AS offers FROM ({_FIRST_PLACEMENTS}) GROUP BY ALL),
+counted AS (
+  SELECT a.run_id, a.isp_name, a.v, coalesce(p.volume, 0)::BIGINT AS total_volume, coalesce(p.offers, 0) AS offer_count,
+         CASE WHEN v < 750000 THEN 7 WHEN v < 1500000 THEN 10 ELSE 15 END AS min_offers,
+         CASE WHEN v < 750000 THEN 12 WHEN v < 1500000 THEN 15 WHEN v < 2000000 THEN 18 ELSE 23 END AS max_offers
+  FROM asked a LEFT JOIN placed p ON a.run_id = p.run_id AND a.isp_name = p.isp_name)
+SELECT run_id, isp_name, total_volume, offer_count, min_offers, max_offers, total_volume > v AS over_budget,
+       offer_count < min_offers AS too_few, offer_count > max_offers AS too_many
+FROM counted"""
+
+RECOMMEND_PLAN_TRIMMED_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT f.*, coalesce(r.v, 800000) AS v, row_number() OVER w AS k, sum(volume) OVER (PARTITION BY f.run_id, isp_name) AS total
+  FROM ({_FIRST_PLACEMENTS}) f LEFT JOIN (SELECT run_id, max(projection_volume) AS v FROM plan_runs GROUP BY ALL) r ON f.run_id = r.run_id
+  WINDOW w AS (PARTITION BY f.run_id, isp_name
+               ORDER BY CASE WHEN NOT isnan(cpm) THEN cpm END DESC NULLS LAST, coalesce(volume, 0) DESC, placement_id)),
+walk AS (
+  SELECT run_id, isp_name, k, placement_id, CASE WHEN coalesce(volume, 0) <= v THEN coalesce(volume, 0) ELSE 0 END AS used,
+         coalesce(volume, 0) <= v AS kept
+  FROM p WHERE k = 1 AND total > v
+  UNION ALL
+  SELECT p.run_id, p.isp_name, p.k, p.placement_id,
+         CASE WHEN w.used + coalesce(p.volume, 0) <= p.v THEN w.used + coalesce(p.volume, 0) ELSE w.used END,
+         w.used + coalesce(p.volume, 0) <= p.v
+  FROM walk w JOIN p ON p.run_id = w.run_id AND p.isp_name IS NOT DISTINCT FROM w.isp_name AND p.k = w.k + 1),
+fitting AS (
+  SELECT *, CASE WHEN v < 750000 THEN 12 WHEN v < 1500000 THEN 15 WHEN v < 2000000 THEN 18 ELSE 23 END AS m
+  FROM p WHERE coalesce(total, 0) <= v OR placement_id IN (SELECT placement_id FROM walk WHERE kept)),
+counted AS (
+  SELECT *, count(DISTINCT campaign_name) OVER (PARTITION BY run_id, isp_name) AS offers,
+         row_number() OVER (PARTITION BY run_id, isp_name, campaign_name ORDER BY placement_id) AS nth
+  FROM fitting),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY run_id, isp_name, offers > m AND (nth > 1 OR campaign_name IS NULL)
+    ORDER BY CASE WHEN NOT isnan(cpm) THEN cpm END DESC NULLS LAST, placement_id) AS place
+  FROM counted)
+SELECT placement_id, run_id, campaign_name, datafile, cpm, volume, priority, isp_name, sponsor, category, last_send_date
+FROM ranked WHERE offers <= m OR (nth = 1 AND campaign_name IS NOT NULL AND place <= m)"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "planner_run_audit": PLANNER_RUN_AUDIT_SQL,
+    "recommend_plan_trimmed": RECOMMEND_PLAN_TRIMMED_SQL,
     "clean_report": CLEAN_REPORT_SQL,
     "clean_campaigns": CLEAN_CAMPAIGNS_SQL,
     "load_list_inventory": LOAD_INVENTORY_SQL,

@@ -36,6 +36,10 @@ TEST_PHASES_MIN_BUDGET = 1_500_000
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
+# The budgets from which the next tier of offer quotas applies.
+TIER_BUDGETS = (0, 750_000, 1_500_000, 2_000_000)
+
+
 @dataclass(frozen=True)
 class BudgetTier:
     """Offer quotas for one budget.  ``recent_limit`` of None means "the count

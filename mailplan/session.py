@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -53,6 +54,11 @@ def output_path(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), "outputs", job, uuid.uuid4().hex)
 
 
+def lasting_path(spark: SparkSession, table: str, folder: str) -> str:
+    """The folder, the same in every run, of a table that jobs keep for the inputs in ``folder``."""
+    return os.path.join(work_dir(spark), "tables", table, hashlib.sha256(os.path.normpath(folder).encode()).hexdigest()[:16])
+
+
 _shipped: set[str] = set()
 
 

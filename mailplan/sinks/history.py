@@ -7,12 +7,12 @@ import json
 import logging
 
 import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailplan.operators.history import HISTORY_COLUMNS, PLAN_FIELDS
 from mailplan.session import ship_package
+from mailplan.sinks.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -23,22 +23,19 @@ RECORD_FIELDS = [*PLAN_FIELDS, "file_type", "file_category"]
 PLAN_ORDER = ["isp_position", "placement"]
 
 
+def history_table(path: str) -> StoredTable:
+    """The plan history at ``path``: partitioned by run date, so audits of one run read one folder."""
+    return StoredTable(path, HISTORY_SCHEMA, "id", "recommendation_date")
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+    return history_table(path).read(spark)
 
 
 def ensure_history(spark: SparkSession, path: str, seed: DataFrame | None = None) -> DataFrame:
     """Open the history table at ``path``, creating it (from ``seed`` rows, if
     given) when it does not exist yet."""
-    stored = read_history(spark, path)
-    if stored is not None:
-        return stored
-    first = seed.select(*HISTORY_COLUMNS) if seed is not None else spark.createDataFrame([], HISTORY_SCHEMA)
-    first.write.mode("errorifexists").partitionBy("recommendation_date").parquet(path)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    return history_table(path).create(spark, seed if seed is None else seed.select(*HISTORY_COLUMNS))
 
 
 def _plan_columns(plan: DataFrame) -> list:
@@ -48,27 +45,15 @@ def _plan_columns(plan: DataFrame) -> list:
             for c in PLAN_FIELDS]
 
 
-def history_rows(plan: DataFrame, first_id: int, run_date: str) -> DataFrame:
-    """Plan rows as history rows with ids first_id, first_id + 1, ... in plan order.
-
-    A plan holds at most a few hundred rows per ISP, so numbering it in one
-    ordered partition is cheap; this is the single writer that assigns ids."""
-    order = [F.col(c) for c in PLAN_ORDER if c in plan.columns] or [F.lit(1)]
-    rn = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return plan.select((F.lit(first_id - 1).cast("long") + rn).alias("id"), *_plan_columns(plan),
-                       F.lit(run_date).alias("recommendation_date"))
-
-
 def append_history(spark: SparkSession, plan: DataFrame, path: str, run_date: str,
                    seed: DataFrame | None = None) -> DataFrame:
-    """Append ``plan`` to the history table at ``path`` (created if absent)
-    with rising ids and the run date; stored rows are never rewritten.
-    The table is partitioned by run date, so audits of one run read one folder.
+    """Append ``plan`` to the history table at ``path`` (created if absent) with
+    rising ids in plan order and the run date; stored rows are never rewritten.
     Returns the whole history after the append."""
-    stored = ensure_history(spark, path, seed)
-    max_id = stored.agg(F.max("id")).first()[0] or 0
-    history_rows(plan, max_id + 1, run_date).write.mode("append").partitionBy("recommendation_date").parquet(path)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    ensure_history(spark, path, seed)
+    order = [c for c in PLAN_ORDER if c in plan.columns]
+    rows = plan.select(*order, *_plan_columns(plan), F.lit(run_date).alias("recommendation_date"))
+    return history_table(path).append(spark, rows, order or PLAN_FIELDS)
 
 
 def plan_records(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from mailplan import jobs
 from mailplan.oracle import ORACLE_SQL
 
-TABLES = ["send_report", "campaigns", "list_inventory", "send_log", "plan_history", "landed_responses"]
+TABLES = ["send_report", "campaigns", "list_inventory", "send_log", "plan_history", "landed_responses", "plan_runs",
+          "run_placements"]
 
 
 def norm(v):
