@@ -11,11 +11,12 @@ each on at most five lists, so at most ``P = 5 * max_offers`` lists (plus
 lists of size 0, which can be placed without counting) are ever retired for
 it; every shortlist therefore lies within its ``5 + P + Z`` best lists, and
 every category pick within the ``1 + P + Z`` best of its category.  Within
-a phase, an offer with no cooldown block on any of the ISP's lists either
+a phase, a free offer, one that the cooldown blocks on no list but those it blocks for
+every offer of the ISP, either
 counts (at most ``max_offers`` times) or proves that nothing more can be
-placed in that phase, so beyond all blocked offers only the first
-``2 * max_offers + 2`` unblocked ones (``+ 2Z`` when borrowing, where
-size-0 placements do not count) can matter.  Fixed-length phase lists keep
+placed in that phase.  So the phase is over after its first
+``2 * max_offers + 2`` free offers (``+ 2Z`` when borrowing, where
+size-0 placements do not count), and no offer behind them matters, blocked or not.  Fixed-length phase lists keep
 their first ``k`` (``k + max_offers`` for the new-offer list, which is cut
 after used offers are removed).
 
@@ -30,7 +31,7 @@ from __future__ import annotations
 import logging
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailplan.functions import file_category, is_new_tagged
@@ -77,6 +78,17 @@ def _top_keys(df: DataFrame, partition: list[str], order: list, k: int, keys: li
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).select(*keys)
 
 
+def _until_quota(df: DataFrame, partition: list[str], place: Column, k: int, keys: list[str]) -> DataFrame:
+    """Keys of the rows of ``df`` up to the ``k``-th free one of each ``partition``, in
+    the order of ``place``; of all rows where fewer are free."""
+    w = Window.partitionBy(*partition).orderBy("_place")
+    placed = df.withColumn("_place", place)
+    last = (placed.where("free").select(*partition, "_place").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+            .groupBy(*partition).agg(F.max("_rn").alias("_rn"), F.max("_place").alias("_last")).where(F.col("_rn") == k))
+    return (placed.join(last, partition, "left").where(F.col("_last").isNull() | (F.col("_place") <= F.col("_last")))
+            .select(*keys))
+
+
 def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
     k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).dropDuplicates()
     return df.join(k, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in cols], "left_semi")
@@ -167,19 +179,24 @@ def _kernel_offers(spark, scoped, send_log, slots, files, zmax: int, params: Pla
                            files.select(F.col("isp_key").alias("isp_name"), "datafile"), send_log, params)
     blocked = blocks.groupBy(F.col("isp_name").alias("isp_key"), "campaign_name").agg(
         F.collect_list("datafile").alias("blocked"))
-    cand = cut_lineage(cand.join(blocked, ["isp_key", "campaign_name"], "left"))
+    # Lists blocked for every offer of an ISP, as an empty name in the log does, tell no offer from another.
+    offers_of = cand.groupBy("isp_key").agg(F.countDistinct("campaign_name").alias("n"))
+    always = (blocks.groupBy(F.col("isp_name").alias("isp_key"), "datafile").agg(F.count(F.lit(1)).alias("n"))
+              .join(offers_of, ["isp_key", "n"], "left_semi").groupBy("isp_key").agg(F.count(F.lit(1)).alias("always")))
+    free = F.coalesce(F.size("blocked"), F.lit(0)) == F.coalesce("always", F.lit(0))
+    cand = cut_lineage(cand.join(blocked, ["isp_key", "campaign_name"], "left").join(always, "isp_key", "left")
+                       .withColumn("free", free).drop("always"))
     if cut:
         # Exact cut of every phase list (see the module docstring), each a top-k with a literal k.
         m = tier.max_offers
         keys = ["isp_key", "role", "campaign_name"]
-        unblocked = F.col("blocked").isNull()
         order = [F.col(c).asc_nulls_first() for c in ["o1", "o2", "o3"]]
         by_cpm = [F.col("cpm").desc(), *order]
-        recent = cand.where(F.col("is_recent") & (unblocked if tier.recent_limit is None else F.lit(True)))
-        kept = (cand.where(~unblocked).select(*keys)
-                .unionByName(_top_keys(cand.where(unblocked), ["isp_key", "role"], order, 2 * m + 2 + 2 * zmax, keys))
-                .unionByName(_top_keys(recent, ["isp_key"], by_cpm,
-                                       2 * m + 2 if tier.recent_limit is None else tier.recent_limit, keys))
+        arrival = ["o1", "o2", "o3"]
+        recent = cand.where(F.col("is_recent"))
+        kept = (_until_quota(cand, ["isp_key", "role"], F.struct(*arrival), 2 * m + 2 + 2 * zmax, keys)
+                .unionByName(_until_quota(recent, ["isp_key"], F.struct(-F.col("cpm"), *arrival), 2 * m + 2, keys)
+                             if tier.recent_limit is None else _top_keys(recent, ["isp_key"], by_cpm, tier.recent_limit, keys))
                 .unionByName(_top_keys(cand.where(F.col("is_historical") & ~F.col("logged")), ["isp_key"], by_cpm,
                                        tier.historical_limit, keys))
                 .unionByName(_top_keys(cand.where(F.col("is_new") & ~F.col("logged")), ["isp_key"],

@@ -179,3 +179,23 @@ def test_input_cut_is_exact_with_many_lists_and_blocks(spark, mode):
         assert plans_equal(cut, full)
         # As written, a large budget drops every ISP whose new-offer tests placed under two rows.
         assert cut or (mode == "as_written" and volume >= 1_500_000)
+
+
+def test_an_empty_log_name_does_not_fill_the_walk(spark, monkeypatch):
+    # Made-up data: 3,000 campaigns on one ISP, one list blocked for all of them and another for some.
+    from mailplan.plans import recommend as planner
+    inventory = [(f + 1, "p", f"f{f}_ops", 5_000, "T") for f in range(30)]
+    rows = [(i + 1, f"camp {i}", "new, top", "p", f"f{i % 30}_ops", datetime(2025, 4, 1 + i % 29), 0.5 + (i * 37 % 40) / 10, 10.0)
+            for i in range(3_000)]
+    log_rows = [("", "f1_ops", "P", datetime(2025, 4, 25).date()), ("camp 1", "f2_ops", "P", datetime(2025, 4, 25).date())]
+    inv = spark.createDataFrame(inventory, "inventory_id long, isp_name string, datafile string, df_count long, file_type string")
+    log = spark.createDataFrame(log_rows, "campaign_name string, datafile string, isp_name string, send_date date")
+    seen = []
+    offers_of = planner._kernel_offers
+    monkeypatch.setattr(planner, "_kernel_offers", lambda *a: seen.append(offers_of(*a).count()) or offers_of(*a))
+    merged = merged_of(spark, rows, inventory)
+    for volume in (100_000, 2_000_000):
+        params = PlanParams(projection_volume=volume)
+        cut = recommend(spark, merged, inv, log, params).collect()
+        assert cut and plans_equal(cut, recommend(spark, merged, inv, log, params, cut=False).collect())
+        assert seen[0] < 300 and seen.pop() >= 3_000 and seen.pop() < 300
