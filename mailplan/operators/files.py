@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailplan.functions import file_category
 from mailplan.params import PlanParams
 
+PIECE = 3
+
 
 def inventory_in_scope(inventory: DataFrame, scoped: DataFrame) -> DataFrame:
     """Inventory rows of ISPs that have scoped rows."""
@@ -83,6 +85,27 @@ def cooling_log(send_log: DataFrame, params: PlanParams) -> DataFrame:
             .distinct())
 
 
+def _pieces(name: str, size: int) -> Column:
+    """The distinct pieces of ``size`` letters of a name; none if it is shorter."""
+    last = F.length(name) - size + 1
+    return F.when(last > 0, F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(F.col(name), i, F.lit(size)))))
+
+
+def containing(names: DataFrame, parts: DataFrame) -> DataFrame:
+    """(isp_name, campaign_name, log_name) for each campaign of ``names`` and each
+    non-empty log name of ``parts`` on the same ISP that its name contains."""
+    sizes = F.flatten(F.array_compact(F.array(*[_pieces("campaign_name", n) for n in (1, 2, PIECE)])))
+    index = names.select("isp_name", "campaign_name", F.explode(sizes).alias("piece"))
+    own = F.when(F.length("log_name") >= PIECE, _pieces("log_name", PIECE)).when(F.col("log_name") != "", F.array("log_name"))
+    filed = parts.select("isp_name", "log_name", F.explode(own).alias("piece"))
+    index = index.join(filed.select("isp_name", "piece").distinct(), ["isp_name", "piece"], "left_semi")
+    common = index.groupBy("isp_name", "piece").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (filed.join(common, ["isp_name", "piece"], "left").groupBy("isp_name", "log_name")
+              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece")).alias("key")).where("key.n > 0"))
+    return (rarest.select("isp_name", "log_name", F.col("key.piece").alias("piece")).join(index, ["isp_name", "piece"])
+            .where(F.contains("campaign_name", "log_name")).select("isp_name", "campaign_name", "log_name"))
+
+
 def blocked_pairs(pairs: DataFrame, files: DataFrame, send_log: DataFrame, params: PlanParams) -> DataFrame:
     """Distinct (isp_name, campaign_name, datafile) blocked by the cooldown rule.
 
@@ -90,27 +113,16 @@ def blocked_pairs(pairs: DataFrame, files: DataFrame, send_log: DataFrame, param
     (isp_name, datafile) is blocked when a recent log row on that file and
     ISP names a campaign that is a substring of the pair's campaign.
 
-    The substring test is turned into an equi-join: each campaign name is cut
-    into its substrings of exactly the lengths that recent log names on its
-    ISP have, and those pieces are joined to the log on (ISP, text).  That
-    keeps the work linear in the names instead of comparing every offer with
-    every log entry of a busy ISP."""
+    The substring test is an index lookup: every log name is filed under the piece
+    of three letters (or the whole name, if shorter) that the fewest campaigns
+    of its ISP have, and only campaigns with that piece are compared with it.
+    A name of which no campaign has some piece is found in none."""
     lg = cooling_log(send_log, params).join(files.select("isp_name", "datafile").distinct(),
                                             ["isp_name", "datafile"], "left_semi")
-    # At most one row per ISP and name length: checked, then broadcast.
-    lengths = lg.select("isp_name", F.length("log_name").alias("len")).distinct()
-    lengths = F.broadcast(lengths) if lengths.count() <= 100_000 else lengths
     names = pairs.select("isp_name", "campaign_name").distinct()
-    starts = F.sequence(F.lit(1), F.greatest(F.length("campaign_name") - F.col("len") + 1, F.lit(0)))
-    pieces = (names.join(lengths, "isp_name")
-              .where(F.col("len") <= F.length("campaign_name"))
-              .select("isp_name", "campaign_name", F.explode(starts).alias("pos"), "len")
-              .where(F.col("pos") >= 1)
-              .select("isp_name", "campaign_name",
-                      F.substring(F.col("campaign_name"), F.col("pos"), F.col("len")).alias("log_name")))
-    empty_names = lg.where(F.col("log_name") == "").select("isp_name", "datafile")
-    hits = pieces.where(F.col("log_name") != "").join(lg, ["isp_name", "log_name"]).select(
+    hits = containing(names, lg.select("isp_name", "log_name").distinct()).join(lg, ["isp_name", "log_name"]).select(
         "isp_name", "campaign_name", "datafile")
+    empty_names = lg.where(F.col("log_name") == "").select("isp_name", "datafile")
     # An empty log name is a substring of every campaign on that file and ISP.
     hits_empty = names.join(empty_names, "isp_name").select("isp_name", "campaign_name", "datafile")
     return hits.unionByName(hits_empty).distinct()

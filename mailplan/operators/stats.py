@@ -4,100 +4,91 @@ cross-ISP winner pool."""
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark import StorageLevel
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailplan.operators.merge import ROW_KEY
 from mailplan.params import RECENT_MIN_CPM, PlanParams
-from mailplan.session import cut_lineage
 
 THRESHOLD_COLUMNS = ["revenue_p50", "revenue_p75", "cpm_p50", "cpm_p75"]
 MAX_BROADCAST_ROWS = 100_000
+BUCKETS = 512
 
 
-MAX_PERCENTILE_BUFFER = 200_000
-
-
-def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]],
-                       max_buffer: int = MAX_PERCENTILE_BUFFER) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated quantiles of several columns (nulls ignored),
-    ``{column: [p, ...]}`` -> ``{column: [value, ...]}``.
+def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]]) -> dict[str, list[float | None]]:
+    """Exact, linearly interpolated quantiles of several columns (null and NaN
+    ignored), ``{column: [p, ...]}`` -> ``{column: [value, ...]}``.
 
-    Spark's exact ``percentile`` merges one count per distinct value in a
-    single final buffer, so it is used only after an estimate shows at most
-    ``max_buffer`` distinct values per column; beyond that the distributed
-    path below is taken.
-
-    The distributed path keeps every task to its share of distinct values:
-    the (column, value) pairs are reduced to a histogram (combined map-side),
-    range-partitioned, and only the totals per (partition, column) reach the
-    driver.  The partitions that hold the wanted ranks then compute running
-    counts, and the few values at those ranks are returned."""
+    Radix selection: values are counted by their sign and binary exponent, and
+    only the buckets that hold a wanted rank are looked at again, cut into
+    BUCKETS even parts, until such a bucket holds one value.  Each pass is
+    a small aggregate with partial sums over the measured columns, and a few hundred counts
+    reach the driver, whatever the size of the table.  There are few
+    passes: each divides the open ranges by BUCKETS."""
     cols = list(wanted)
-    # Only the measured columns are kept, for the estimate and the pass that follows.
     vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    pair = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in cols]))
+    rows = vals.select(pair.alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
+    v = F.col("v")
+
+    def counted(place: Column) -> dict[str, list]:
+        """For each column its buckets (place, rows, smallest value, largest value), in order."""
+        found = rows.select("k", "v", place.alias("at")).where(F.col("at").isNotNull()).groupBy("k", "at").agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        return {c: sorted((r.low, r.high, r.n) for r in found if r.k == c) for c in cols}
+
     try:
-        distinct = vals.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in cols]).first()
-        if all(distinct[c] <= max_buffer for c in cols):
-            # Estimates err by about 5%, so the bound keeps a margin below what a buffer can hold.
-            row = vals.agg(*[F.percentile(c, F.array(*[F.lit(p) for p in wanted[c]])).alias(c)
-                             for c in cols]).first()
-            return {c: (list(row[c]) if row[c] is not None else [None] * len(wanted[c])) for c in cols}
-        return _distributed_quantiles(vals, wanted)
+        exponent = F.floor(F.log2(F.abs(v))) + 2000  # positive for every double but 0
+        buckets = counted(F.when(v > 0, exponent).when(v < 0, -exponent).otherwise(F.lit(0).cast("long")))
+        total = {c: sum(n for *_, n in buckets[c]) for c in cols}
+        # Each open range with the number of values below it.
+        ranges = {(c, low, high): below for c in cols for (low, high, n), below in _below(buckets[c], 0)}
+        ranks = {(c, r) for c in cols if total[c] for p in wanted[c] for r in (
+            math.floor(p * (total[c] - 1)), math.ceil(p * (total[c] - 1)))}
+        value: dict[tuple[str, int], float] = {}
+        while True:
+            holding = {}
+            for c, r in ranks - value.keys():
+                place = max((below, low, high) for (k, low, high), below in ranges.items() if k == c and below <= r)
+                if place[1] == place[2]:
+                    value[c, r] = place[1]
+                else:
+                    holding[c, place[1], place[2]] = place[0]
+            if not holding:
+                break
+            part = F
+            for c, low, high in holding:
+                inside = (F.col("k") == c) & v.between(low, high)
+                part = part.when(inside, F.struct(F.lit(low).alias("low"), F.floor((v - low) / (high - low) * BUCKETS).alias("n")))
+            buckets = counted(part)
+            ranges = {(c, a, b): below for (c, low, high), start in holding.items()
+                      for (a, b, n), below in _below([x for x in buckets[c] if low <= x[0] <= high], start)}
     finally:
         vals.unpersist()
 
+    def quantile(c: str, p: float) -> float | None:
+        if not total[c]:
+            return None
+        place = p * (total[c] - 1)
+        low, high = value[c, math.floor(place)], value[c, math.ceil(place)]
+        return low + (place - math.floor(place)) * (high - low)
 
-def _distributed_quantiles(df: DataFrame, wanted: dict[str, list[float]]) -> dict[str, list[float | None]]:
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cols = list(wanted)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols]))
-    hist = (df.select(pairs.alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull())
-            .groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")))
-    # Written once, so the partition of every value is fixed for both passes below.
-    ranged = cut_lineage(hist.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()))
-    sizes = sorted((r.k, r.pid, r.s) for r in ranged.groupBy("k", "pid").agg(F.sum("c").alias("s")).collect())
-    starts, totals, spans = {}, {c: 0 for c in cols}, {c: [] for c in cols}
-    for k, pid, size in sizes:
-        starts[(k, pid)] = totals[k]
-        spans[k].append((pid, totals[k], totals[k] + size))
-        totals[k] += size
-    targets = {c: sorted({r for p in wanted[c] for r in (math.floor(p * (totals[c] - 1)),
-                                                         math.ceil(p * (totals[c] - 1)))})
-               for c in cols if totals[c] > 0}
-    owners = {(c, pid) for c, ranks in targets.items() for r in ranks for pid, a, b in spans[c] if a <= r < b}
-    out = {c: [None] * len(wanted[c]) for c in cols}
-    if not owners:
-        return out
-    offsets = spark.createDataFrame([(c, pid, starts[(c, pid)]) for c, pid in owners], "k string, pid int, start long")
-    run = F.sum("c").over(Window.partitionBy("pid", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    hits = (ranged.join(F.broadcast(offsets), ["k", "pid"]).withColumn("hi", F.col("start") + run)
-            .withColumn("lo", F.col("hi") - F.col("c")))
-    cond = F.lit(False)
-    for c, ranks in targets.items():
-        for r in ranks:
-            cond = cond | ((F.col("k") == c) & (F.col("lo") <= r) & (F.lit(r) < F.col("hi")))
-    found = hits.where(cond).select("k", "v", "lo", "hi").collect()
-    for c, ranks in targets.items():
-        value_at = {r: next(float(x.v) for x in found if x.k == c and x.lo <= r < x.hi) for r in ranks}
-        n = totals[c]
-        vals = []
-        for p in wanted[c]:
-            h = p * (n - 1)
-            lo, hi = value_at[math.floor(h)], value_at[math.ceil(h)]
-            vals.append(lo + (h - math.floor(h)) * (hi - lo))
-        out[c] = vals
-    return out
-
-
-def exact_quantiles(df: DataFrame, col: str, ps: list[float],
-                    max_buffer: int = MAX_PERCENTILE_BUFFER) -> list[float | None]:
+    return {c: [quantile(c, p) for p in wanted[c]] for c in cols}
+
+
+def _below(buckets: list[tuple], start: int) -> Iterator[tuple[tuple, int]]:
+    """Each bucket with the number of values below it."""
+    for bucket in buckets:
+        yield bucket, start
+        start += bucket[-1]
+
+
+def exact_quantiles(df: DataFrame, col: str, ps: list[float]) -> list[float | None]:
     """Exact, linearly interpolated ``ps`` quantiles of one column; see :func:`exact_quantiles_of`."""
-    return exact_quantiles_of(df, {col: ps}, max_buffer)[col]
+    return exact_quantiles_of(df, {col: ps})[col]
 
 
 def threshold_values(scoped: DataFrame) -> dict[str, float | None]:
@@ -173,13 +164,14 @@ def cross_isp_candidates(scoped: DataFrame, send_log: DataFrame, targets: DataFr
     ISP, minus campaigns the log shows on any ISP other than the target.
 
     Only each campaign's two earliest rows on distinct ISPs can ever be
-    chosen, so the winner pool is reduced to those before it meets the targets."""
+    chosen.  The winner pool shrinks to one row for each campaign and ISP, combined
+    map-side, and then to those two, before it meets the targets."""
     tq = top_quartile(scoped, th, carry)
     fields = [*ROW_KEY, "isp_name", "cpm", "revenue", *carry]
-    first = tq.groupBy("campaign_name").agg(F.min(F.struct(*fields)).alias("a"))
-    second = (tq.join(first, "campaign_name").where(F.col("isp_name") != F.col("a.isp_name"))
-              .groupBy("campaign_name").agg(F.min(F.struct(*fields)).alias("b")))
-    pool = first.join(second, "campaign_name", "left")
+    firsts = (tq.groupBy("campaign_name", "isp_name")
+              .agg(F.min(F.struct(*fields)).alias("row")).groupBy("campaign_name")
+              .agg(F.sort_array(F.collect_list("row")).alias("rows")))  # as many as there are ISPs at most
+    pool = firsts.select("campaign_name", F.get("rows", 0).alias("a"), F.get("rows", 1).alias("b"))
     if targets is None:
         targets = scoped.select(F.col("isp_name").alias("target_isp")).distinct()
     t = small_dimension(targets)
