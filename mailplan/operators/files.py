@@ -85,19 +85,19 @@ def cooling_log(send_log: DataFrame, params: PlanParams) -> DataFrame:
             .distinct())
 
 
-def _pieces(name: str, size: int) -> Column:
+def _pieces(name: str) -> Column:
     """The distinct pieces of ``size`` letters of a name; none if it is shorter."""
-    last = F.length(name) - size + 1
-    return F.when(last > 0, F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(F.col(name), i, F.lit(size)))))
+    last = F.length(name) - F.col("size") + 1
+    return F.when(last > 0, F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(F.col(name), i, F.col("size")))))
 
 
 def containing(names: DataFrame, parts: DataFrame) -> DataFrame:
     """(isp_name, campaign_name, log_name) for each campaign of ``names`` and each
     non-empty log name of ``parts`` on the same ISP that its name contains."""
-    sizes = F.flatten(F.array_compact(F.array(*[_pieces("campaign_name", n) for n in (1, 2, PIECE)])))
-    index = names.select("isp_name", "campaign_name", F.explode(sizes).alias("piece"))
-    own = F.when(F.length("log_name") >= PIECE, _pieces("log_name", PIECE)).when(F.col("log_name") != "", F.array("log_name"))
-    filed = parts.select("isp_name", "log_name", F.explode(own).alias("piece"))
+    sized = parts.where(F.col("log_name") != "").withColumn("size", F.least(F.length("log_name"), F.lit(PIECE)))
+    filed = sized.select("isp_name", "log_name", F.explode(_pieces("log_name")).alias("piece"))
+    index = (names.join(sized.select("isp_name", "size").distinct(), "isp_name")
+             .select("isp_name", "campaign_name", F.explode(_pieces("campaign_name")).alias("piece")))
     index = index.join(filed.select("isp_name", "piece").distinct(), ["isp_name", "piece"], "left_semi")
     common = index.groupBy("isp_name", "piece").agg(F.count(F.lit(1)).alias("n"))
     rarest = (filed.join(common, ["isp_name", "piece"], "left").groupBy("isp_name", "log_name")

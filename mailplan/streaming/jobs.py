@@ -10,7 +10,9 @@ replayed batch rewrites the same snapshot instead of adding a second one."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,14 +69,6 @@ def envelope_ingest_stream(stream: DataFrame, out_dir: str, checkpoint: str, sou
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def _scoped_stream(stream: DataFrame, campaigns: DataFrame, inventory: DataFrame, params: PlanParams) -> DataFrame:
-    """Landing report rows cleaned, joined to the current catalogue and
-    inventory (static sides) and scoped, as in the batch merged table."""
-    report = clean.clean_report(stream, params.as_of)
-    merged = merge.build_merged(report, campaigns, inventory, has_match=True)
-    return merge.scope(merged, params)
-
-
 def _publish_snapshots(agg: DataFrame, out_dir: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int):
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
@@ -82,19 +76,50 @@ def _publish_snapshots(agg: DataFrame, out_dir: str, checkpoint: str) -> None:
     _run(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The most recent published table of a per-key stream."""
-    snaps = spark.read.parquet(out_dir)
+def _last(spark: SparkSession, path: str) -> DataFrame | None:
+    """The most recent snapshot in ``path``; None before the first."""
+    try:
+        snaps = spark.read.parquet(path)
+    except AnalysisException:
+        return None
     last = snaps.agg(F.max("batch")).first()[0]
     return snaps.where(F.col("batch") == last).drop("batch")
 
 
+def _any_match(spark: SparkSession, out_dir: str) -> bool:
+    seen = _last(spark, os.path.join(out_dir, "matches"))
+    return seen is not None and (seen.first() or [0])[0] > 0
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The most recent published table of a per-key stream: the joined form, or
+    that of the report alone as long as no row has matched the catalogue."""
+    return _last(spark, os.path.join(out_dir, "joined" if _any_match(spark, out_dir) else "alone"))
+
+
+def _keyed_stream(stream: DataFrame, campaigns: DataFrame, inventory: DataFrame, params: PlanParams,
+                  table: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str) -> None:
+    """Keep ``table`` of the scoped merged rows in streaming state and publish it after each batch.
+
+    The batch merged table uses the report alone if no row matches the
+    catalogue.  A stream learns that only as rows land, so there is state for both forms.
+    Matches are counted first.  Until there is one, the report alone is kept
+    current; its state takes up where it stopped.  A match is never lost again, so from then on
+    only the joined form, which saw every row from the start, goes on."""
+    report = clean.clean_report(stream, params.as_of)
+    matches = report.join(campaigns.select("campaign_name").distinct(), "campaign_name", "left_semi")
+    _publish_snapshots(matches.agg(F.count(F.lit(1)).alias("n")), os.path.join(out_dir, "matches"), os.path.join(checkpoint, "matches"))
+    forms = {"joined": True} if _any_match(stream.sparkSession, out_dir) else {"joined": True, "alone": False}
+    for form, has_match in forms.items():
+        merged = merge.build_merged(report, campaigns, inventory, has_match=has_match)
+        _publish_snapshots(table(merge.scope(merged, params)), os.path.join(out_dir, form), os.path.join(checkpoint, form))
+
+
 def file_performance_stream(stream: DataFrame, campaigns: DataFrame, inventory: DataFrame, out_dir: str,
                             checkpoint: str, params: PlanParams = PlanParams()) -> None:
     """Keep each (ISP, list)'s best past CPM and clicks in streaming state and
     publish the table after each batch; late rows count like any other."""
-    scoped = _scoped_stream(stream, campaigns, inventory, params)
-    _publish_snapshots(lists.list_performance(scoped), out_dir, checkpoint)
+    _keyed_stream(stream, campaigns, inventory, params, lists.list_performance, out_dir, checkpoint)
 
 
 def file_performance_from(inventory: DataFrame, perf: DataFrame) -> DataFrame:
@@ -107,5 +132,4 @@ def first_offer_stream(stream: DataFrame, campaigns: DataFrame, inventory: DataF
     """Keep each (ISP, campaign)'s offer record in streaming state.  First
     means the smallest row key, so a late row with a smaller report id
     replaces an earlier choice."""
-    scoped = _scoped_stream(stream, campaigns, inventory, params)
-    _publish_snapshots(off.first_offers(scoped), out_dir, checkpoint)
+    _keyed_stream(stream, campaigns, inventory, params, off.first_offers, out_dir, checkpoint)

@@ -62,3 +62,34 @@ def test_first_offer_stream_takes_smallest_key_even_when_late(spark, data_dir):
     scoped = merge.scope(merge.build_merged(report, campaigns, inventory), PlanParams())
     assert rows(streams.file_performance_from(inventory, streams.latest_snapshot(spark, out2))) == \
         rows(lists.file_performance(inventory, scoped))
+
+
+def test_streams_fall_back_to_the_report_until_the_catalogue_matches(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    base = tempfile.mkdtemp(prefix="landing-")
+    landing = os.path.join(base, "in")
+    report = read_table(spark, src, "send_report")
+    known = clean.clean_campaigns(read_table(spark, src, "campaigns"))
+    campaigns = known.where("campaign_name = 'golden meadow rewards'")
+    inventory = clean.load_inventory(read_table(spark, src, "list_inventory"))
+    matching = F.coalesce(F.lower("campaign_name").contains("golden"), F.lit(False))
+
+    def check(landed):
+        for name in ("offers", "lists"):
+            job = streams.first_offer_stream if name == "offers" else streams.file_performance_stream
+            job(streams.read_stream(spark, landing), campaigns, inventory, os.path.join(base, name), os.path.join(base, f"{name}-ckpt"))
+        scoped = merge.scope(merge.build_merged(clean.clean_report(landed, PlanParams().as_of), campaigns, inventory), PlanParams())
+        batch = off.first_offers(scoped)
+        assert batch.count() > 0
+        found = streams.latest_snapshot(spark, os.path.join(base, "offers")).select(*batch.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, batch.collect()))
+        found = streams.file_performance_from(inventory, streams.latest_snapshot(spark, os.path.join(base, "lists")))
+        assert sorted(map(str, found.collect())) == sorted(map(str, lists.file_performance(inventory, scoped).collect()))
+
+    first, second = report.where(~matching & (F.col("report_id") % 2 == 0)), report.where(~matching & (F.col("report_id") % 2 == 1))
+    first.write.parquet(landing)
+    check(first)
+    second.write.mode("append").parquet(landing)
+    check(first.unionByName(second))
+    report.where(matching).write.mode("append").parquet(landing)  # the first matches
+    check(report)
