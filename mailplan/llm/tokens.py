@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_UNITS = 1 << 20
+CACHED_UNITS = 3 << 17
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,13 +25,17 @@ class Encoder:
     so texts are cut before blanks and each distinct piece is encoded once.
     Pieces that end in white space are joined with the next, as runs of white
     space are split by what follows them.  Special tokens' strings in a text
-    are ordinary text."""
+    are ordinary text.
+
+    The cache has two halves of CACHED_UNITS pieces.  When the newer one is full, the
+    older one goes, but for the pieces that were met again meanwhile."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _learn(self, units: list[str], whole: bool = False) -> None:
         for low in range(0, len(units), 10_000):
@@ -54,11 +58,14 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > CACHED_UNITS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         self.known[""] = b""
-        known, out = self.known, []
+        known, older, out = self.known, self.older, []
         cut = [t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in t else [t] for t in texts]
         new = {u for units in cut for u in units if u not in known}
+        met = new & older.keys()
+        known.update((u, older[u]) for u in met)
+        new -= met
         odd = {u for u in new if u[-1].isspace()}
         self._learn(list(new - odd))
         for u in odd:
