@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +42,18 @@ class Inputs:
         self.campaigns = clean.clean_campaigns(raw.campaigns)
         self.inventory = clean.load_inventory(raw.inventory)
         self.send_log = clean.load_send_log(raw.send_log)
-        self._merged = None
 
-    @property
+    @cached_property
+    def has_match(self) -> bool:
+        return merge.catalogue_matches(self.report, self.campaigns)
+
+    @cached_property
     def merged(self) -> DataFrame:
-        if self._merged is None:
-            self._merged = merge.build_merged(self.report, self.campaigns, self.inventory)
-        return self._merged
+        return merge.build_merged(self.report, self.campaigns, self.inventory, self.has_match)
+
+    def written(self, *columns: str) -> DataFrame:
+        """These columns of the merged table, written once for jobs that derive several results from them."""
+        return cut_lineage(self.merged.select(*columns))
 
     @property
     def scoped(self) -> DataFrame:
@@ -55,7 +61,7 @@ class Inputs:
 
     @property
     def offers(self) -> DataFrame:
-        return off.first_offers(self.scoped)
+        return off.first_offers_of_report(self.report, self.campaigns, self.inventory, self.params, self.has_match)
 
 
 # ---- cleaning and loading -------------------------------------------------
@@ -190,8 +196,8 @@ def top_codes_by_mean_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def categorize_offer_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    i = Inputs(spark, folder)
-    return off.categorize_pairs(i.offers, i.merged, DEFAULT, case=1)
+    merged = Inputs(spark, folder).written("isp_name", "campaign_name", *off.OFFER_FIELDS)
+    return off.categorize_pairs(off.first_offers(merge.scope(merged, DEFAULT)), merged, DEFAULT, case=1)
 
 
 # ---- statistics and lists ----------------------------------------------------
@@ -218,7 +224,8 @@ def isp_budget_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_isp_candidates(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return stats.cross_isp_candidates(i.scoped, i.send_log)
+    merged = i.written(*merge.ROW_KEY, "isp_name", "campaign_name", "sponsor", "revenue", "cpm")
+    return stats.cross_isp_candidates(merge.scope(merged, DEFAULT), i.send_log)
 
 
 def file_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,14 +255,16 @@ def isp_file_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def cooldown_blocked_pairs(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    fp = lists.file_performance(i.inventory, i.scoped)
-    return lists.blocked_pairs(i.offers, fp, i.send_log, DEFAULT)
+    earns = F.coalesce((F.col("revenue") > 0) | (F.col("cpm") > 0), F.lit(False))
+    pairs = cut_lineage(i.scoped.groupBy("isp_name", "campaign_name").agg(F.max(earns).alias("earns")))
+    return lists.blocked_pairs(pairs.where("earns"), lists.inventory_in_scope(i.inventory, pairs), i.send_log, DEFAULT)
 
 
 def isp_candidate_counts(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    scoped, offers = i.scoped, i.offers
-    fp = lists.file_performance(i.inventory, scoped)
+    scoped = merge.scope(i.written("isp_name", "campaign_name", "datafile", "clicks", *off.OFFER_FIELDS), DEFAULT)
+    offers = cut_lineage(off.first_offers(scoped))
+    fp = cut_lineage(lists.file_performance(i.inventory, scoped))
     parts = {
         "offers": stats.count_by_isp(offers, "offers"),
         "recent": stats.count_by_isp(off.recent_high_cpm(offers, DEFAULT), "recent"),
@@ -449,24 +458,30 @@ def ml_label_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ml.label_rows(Inputs(spark, folder).scoped)
 
 
-def _train(spark: SparkSession, folder: str, basis: str, with_target: bool = False):
-    rows = ml.label_rows(Inputs(spark, folder).scoped).where(F.col("basis") == basis)
+def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled rows of both bases, over one written table."""
+    merged = Inputs(spark, folder).written(*merge.ROW_KEY, "isp_name", "sponsor", "revenue", "cpm", *ml.FEATURES)
+    return ml.label_rows(merge.scope(merged, DEFAULT))
+
+
+def _train(spark: SparkSession, labelled: DataFrame, basis: str, with_target: bool = False) -> DataFrame:
     feats = ml.FEATURES + (["target"] if with_target else [])
-    model, pred = ml.train_and_predict(rows, feats)
+    model, pred = ml.train_and_predict(labelled.where(F.col("basis") == basis), feats)
     model.write().save(output_path(spark, f"model_{basis}{'_as_written' if with_target else ''}"))
     return pred
 
 
 def train_revenue_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return _train(spark, folder, "revenue")
+    return _train(spark, _labelled(spark, folder), "revenue")
 
 
 def train_cpm_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return _train(spark, folder, "cpm")
+    return _train(spark, _labelled(spark, folder), "cpm")
 
 
-def _both_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    preds = [_train(spark, folder, b).withColumn("basis", F.lit(b)) for b in ml.BASES]
+def _both_predictions(spark: SparkSession, folder: str, with_target: bool = False) -> DataFrame:
+    labelled = _labelled(spark, folder)
+    preds = [_train(spark, labelled, b, with_target).withColumn("basis", F.lit(b)) for b in ml.BASES]
     return preds[0].unionByName(preds[1])
 
 
@@ -479,9 +494,7 @@ def classifier_class_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_classifier_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    preds = [_train(spark, folder, b, with_target=True).withColumn("basis", F.lit(b)) for b in ml.BASES]
-    return preds[0].unionByName(preds[1]).select("report_id", "catalog_id", "inventory_id", "basis", "label",
-                                                 "prediction")
+    return _both_predictions(spark, folder, with_target=True).select(*merge.ROW_KEY, "basis", "label", "prediction")
 
 
 # ---- streams ------------------------------------------------------------------------------

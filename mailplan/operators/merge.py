@@ -82,12 +82,18 @@ def scope(merged: DataFrame, params: PlanParams) -> DataFrame:
 
     'All ISPs' / 'All Sponsors' stand for every non-null value, so rows with
     a null sponsor never survive."""
-    cond = F.col("isp_name").isNotNull() & F.col("sponsor").isNotNull()
+    cond = F.col("isp_name").isNotNull()
     if not params.all_isps:
         cond &= F.lower("isp_name").isin([s.lower() for s in params.selected_isps])
+    return sponsor_scope(merged.where(cond), params)
+
+
+def sponsor_scope(rows: DataFrame, params: PlanParams) -> DataFrame:
+    """Rows of the selected sponsors."""
+    cond = F.col("sponsor").isNotNull()
     if not params.all_sponsors:
         cond &= F.lower("sponsor").isin([s.lower() for s in params.selected_sponsors])
-    return merged.where(cond)
+    return rows.where(cond)
 
 
 def first_rows_per_isp(merged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailplan.operators.merge import ROW_KEY
@@ -17,6 +17,7 @@ from mailplan.operators.stats import threshold_values
 
 FEATURES = ["sent", "opens", "clicks", "payout"]
 BASES = ("revenue", "cpm")
+MAX_TRAINING_ROWS = 1_000_000
 
 
 def label_rows(scoped: DataFrame, th: dict | None = None) -> DataFrame:
@@ -32,11 +33,11 @@ def label_rows(scoped: DataFrame, th: dict | None = None) -> DataFrame:
                     F.coalesce((F.col("b.target") > F.col("b.m")).cast("int"), F.lit(0)).alias("label")))
 
 
-def holdout_flag(seed: int = 42, fraction: float = 0.2):
-    """True for rows held out for testing: a seeded hash of the row key, so
-    the split does not depend on partitioning or row order."""
+def row_draw(seed: int = 42) -> Column:
+    """A number from 0 to 1 for each row: a seeded hash of its key, so what is
+    drawn does not depend on partitioning or row order."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ROW_KEY])
-    return (F.pmod(h, F.lit(1_000_000)) / 1_000_000.0) < fraction
+    return F.pmod(h, F.lit(1_000_000)) / 1_000_000.0
 
 
 def forest(features: list[str], seed: int = 42) -> Pipeline:
@@ -48,17 +49,19 @@ def forest(features: list[str], seed: int = 42) -> Pipeline:
 
 
 def train_and_predict(rows: DataFrame, features: list[str], seed: int = 42,
-                      fraction: float = 0.2) -> tuple[PipelineModel, DataFrame]:
+                      fraction: float = 0.2, most: int = MAX_TRAINING_ROWS) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training rows, predict the held-out rows.
 
+    The ``fraction`` of rows with the smallest draws is held out.  The model learns from
+    those with the next draws, about ``most`` rows however many there are (all others if these are fewer).
     Returns the model and (row key, label, prediction) per held-out row."""
+    draw, total = row_draw(seed), rows.count()
+    learning = rows.where((draw >= fraction) & (draw < fraction + most / max(total, 1)))
     # Tree bagging draws per partition in row order, so the training rows get a
     # layout that depends on nothing but their keys: the model is the same on every run.
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    flagged = (rows.withColumn("_test", holdout_flag(seed, fraction))
-               .repartition(parts, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
-    model = forest(features, seed).fit(flagged.where(~F.col("_test")))
-    pred = model.transform(flagged.where(F.col("_test")))
+    model = forest(features, seed).fit(learning.repartition(parts, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
+    pred = model.transform(rows.where(draw < fraction))
     return model, pred.select(*ROW_KEY, "label", F.col("prediction").cast("int").alias("prediction"))
 
 

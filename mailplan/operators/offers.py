@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailplan.functions import is_new_tagged, last_send_date, recency_label, tag_priority
-from mailplan.operators.merge import ROW_KEY
+from mailplan.operators.merge import ROW_KEY, build_merged, scope, sponsor_scope
 from mailplan.params import HISTORICAL_MIN_CPM, RECENT_MIN_CPM, PlanParams
 
 OFFER_FIELDS = ["report_id", "catalog_id", "inventory_id", "offer_code", "offer_date", "cpm", "revenue",
@@ -31,6 +31,22 @@ def first_offers(scoped: DataFrame) -> DataFrame:
                         tag_priority(F.col("o.tags")).alias("priority"))
 
 
+def first_offers_of_report(report: DataFrame, campaigns: DataFrame, inventory: DataFrame, params: PlanParams,
+                           has_match: bool) -> DataFrame:
+    """:func:`first_offers` of the merged table in scope, without merging the whole report.
+
+    Each pair's first row has the smallest ``report_id`` of its productive report
+    rows whose campaign has a selected sponsor.  That is a hash aggregate over
+    three columns, and only the rows it finds meet the catalogue and the inventory.
+    ``has_match`` says whether the report finds any campaign in the catalogue."""
+    rows = productive(report)
+    if has_match:
+        rows = rows.join(sponsor_scope(campaigns, params).select("campaign_name"), "campaign_name", "left_semi")
+    first = rows.groupBy("isp_name", "campaign_name").agg(F.min("report_id").alias("report_id"))
+    leading = report.join(first.select("report_id"), "report_id", "left_semi")
+    return first_offers(scope(build_merged(leading, campaigns, inventory, has_match), params))
+
+
 def logged_same_isp(offers: DataFrame, send_log: DataFrame) -> DataFrame:
     """(isp_name, campaign_name, log_rows) of offers the log shows on the same
     ISP: exact campaign name as written, ISP compared in lower case, any file
@@ -98,13 +114,17 @@ def campaign_codes(merged: DataFrame) -> DataFrame:
     return first.select("campaign_name", F.col("f.offer_code").alias("offer_code"))
 
 
+def recent_codes(merged: DataFrame, params: PlanParams) -> DataFrame:
+    """The distinct non-empty offer codes with any send on or after the cutoff."""
+    return (merged.where((F.col("offer_date") >= F.to_timestamp(F.lit(params.cutoff))) & (F.col("offer_code") != ""))
+            .select("offer_code").distinct())
+
+
 def recent_activity(offers: DataFrame, merged: DataFrame, params: PlanParams) -> DataFrame:
     """Offer pairs whose campaign code (non-empty) has any send on or after the cutoff."""
-    recent_codes = (merged.where(F.col("offer_date") >= F.to_timestamp(F.lit(params.cutoff)))
-                    .select("offer_code").where(F.col("offer_code").isNotNull()).distinct())
-    codes = campaign_codes(merged).where(F.col("offer_code").isNotNull() & (F.col("offer_code") != ""))
-    pairs = offers.select("isp_name", "campaign_name").join(codes, "campaign_name", "inner")
-    return pairs.join(recent_codes, "offer_code", "left_semi").select("isp_name", "campaign_name", "offer_code")
+    pairs = offers.select("isp_name", "campaign_name").join(campaign_codes(merged), "campaign_name", "inner")
+    return (pairs.join(recent_codes(merged, params), "offer_code", "left_semi")
+            .select("isp_name", "campaign_name", "offer_code"))
 
 
 def top_codes_by_mean_revenue(merged: DataFrame, k: int = 5) -> DataFrame:
@@ -121,13 +141,12 @@ def top_codes_by_mean_revenue(merged: DataFrame, k: int = 5) -> DataFrame:
 def categorize_pairs(offers: DataFrame, merged: DataFrame, params: PlanParams, case: int = 1) -> DataFrame:
     """Label each offer pair: recent high-CPM, historical best, new, or other (first match)."""
     threshold = RECENT_MIN_CPM if case == 3 else HISTORICAL_MIN_CPM
-    recent = recent_activity(offers, merged, params).select(
-        "isp_name", "campaign_name", F.lit(True).alias("_recent"))
+    recent = recent_codes(merged, params).withColumn("_recent", F.lit(True))
     top_codes = top_codes_by_mean_revenue(merged).select("offer_code", F.lit(True).alias("_top"))
     codes = campaign_codes(merged)
     j = (offers.select("isp_name", "campaign_name", "cpm", "tags")
-         .join(recent, ["isp_name", "campaign_name"], "left")
          .join(codes, "campaign_name", "left")
+         .join(recent, "offer_code", "left")
          .join(F.broadcast(top_codes), "offer_code", "left"))
     label = (F.when(F.col("_recent") & (F.col("cpm") >= threshold), "Recent high-CPM offer")
              .when(F.col("_top"), "Historical best offer")

@@ -44,3 +44,17 @@ def test_training_quality_split_and_repeatability(spark, data_dir):
     report = {r.class_label: r.support for r in
               jobs.classifier_class_report(spark, folder).where(F.col("basis") == "revenue").collect()}
     assert report["0"] == sum(1 for r in a if r[3] == 0) and report["macro avg"] == len(a)
+
+
+def test_training_rows_are_bounded_and_repeatable(spark):
+    rows = (spark.range(20_000).selectExpr("id report_id", "1L catalog_id", "1L inventory_id", "double(id % 7) sent",
+                                           "int(id % 7 > 3) label"))
+    runs = []
+    for parts in (2, 5):
+        model, pred = ml.train_and_predict(rows.repartition(parts), ["sent"], most=2_000)
+        tree = model.stages[-1].trees[0].toDebugString.split("\n", 1)[1]  # without its random name
+        learnt = model.stages[-1].summary.predictions.count()
+        runs.append((learnt, sorted(tuple(r) for r in pred.collect()), tree))
+    assert runs[0] == runs[1]
+    assert all(r[3] == r[4] for r in runs[0][1])
+    assert 1_800 < runs[0][0] < 2_200 and 3_800 < len(runs[0][1]) < 4_200
