@@ -179,7 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
         def packed(shard: list[tuple]) -> tuple[pd.DataFrame, int]:
             return placed(pack_shard([np.frombuffer(x[3], dtype) for x in shard], window, corpus.value), shard, number)
 
-        for b in batches:
+        for b in (b.iloc[low:low + docs_per_shard] for b in batches for low in range(0, len(b), docs_per_shard)):
             rows = list(zip(b["doc_id"], b["start"], b["doc_tokens"], b["ids"]))
             full = [x for x in rows if len(x[3]) == window * dtype.itemsize]
             out, number = placed(([(i, 0, window)] for i in range(len(full))), full, number)
