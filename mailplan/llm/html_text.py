@@ -6,9 +6,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Set
 from functools import lru_cache
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -151,45 +152,86 @@ def side_paths(blocks: list[tuple[str, str]]) -> set[str]:
     return out | {path for path in chars if any(held[x] <= most and not main.startswith(x + "/") for x in _elements(path)[1])}
 
 
-def article_blocks(page: str) -> tuple[list[tuple[str, str]], bool]:
-    """The blocks of text outside side matter; those in marked articles, or else in
-    the main part, alone if they are most of the text.  Also whether that is so."""
-    found = [(path, text) for path, text in tokens(page) if text]
-    aside = side_paths(found)
-    found = [x for x in found if x[0] not in aside]
+def article_paths(blocks: list[tuple[str, str]]) -> tuple[set[str], set[str], bool]:
+    """The paths outside side matter; of these the ones in marked articles, or else in
+    the main part, alone if they have most of the text; and whether that is so."""
+    aside = side_paths(blocks)
+    chars: Counter[str] = Counter()
+    for path, text in blocks:
+        if path not in aside:
+            chars[path] += len(text)
     for mark in ("article", "main"):
-        inside = [x for x in found if any(y.split(".")[0] == mark for y in x[0].split("/"))]
-        if 2 * sum(len(text) for _, text in inside) > sum(len(text) for _, text in found):
-            return inside, True
-    return found, False
+        inside = {x for x in chars if any(y.split(".")[0] == mark for y in x.split("/"))}
+        if 2 * sum(chars[x] for x in inside) > chars.total():
+            return set(chars), inside, True
+    return set(chars), set(chars), False
+
+
+class Page(NamedTuple):
+    """A page's distinct tokens in order of appearance, for each the place in that
+    list of the innermost element around it (-1: none), and the page as such places."""
+
+    tokens: list[tuple[str, str]]
+    around: list[int]
+    at: list[int]
+
+
+def read_page(source: str) -> Page:
+    known: dict[tuple[str, str], int] = {}
+    at = [known.setdefault(t, len(known)) for t in tokens(source)]
+    around = []
+    for path, text in known:
+        outer = path if text else path.rpartition("/")[0]
+        while outer and (outer, "") not in known:  # inline elements are no tokens
+            outer = outer.rpartition("/")[0]
+        around.append(known.get((outer, ""), -1))
+    return Page(list(known), around, at)
+
+
+def text_slots(keys: list[int], is_text: list[bool], around: list[int], at: list[int], template: Set[int]) -> Iterator[tuple[int, int]]:
+    """(place among the distinct tokens, slot) of each text of a page that is not
+    part of ``template``, in page order.
+
+    A slot is named by the template's innermost element around the text and the
+    template's last token before it."""
+    inner: list[int] = []
+    for key, text, outer in zip(keys, is_text, around):
+        inner.append(key if key in template and not text else inner[outer] if 0 <= outer < len(inner) else 0)
+    last = 0
+    for i in at:
+        if keys[i] in template:
+            last = keys[i]
+        elif is_text[i]:
+            yield i, hash((inner[i], last))
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """(host, page, tokens, is_text, times, sizes, at, chars) of each distinct page
-    that has tokens.  Pages whose text outside side matter is the same are copies, and one of
-    them, named by a hash of that text, stands for all.  The columns hold the distinct ones in order of appearance, whether each is a text, how
-    often it stands there, its length outside side matter, the page as places in
-    that list, and the length of all its text outside side matter."""
+    """(host, page, tokens, is_text, times, sizes, lengths, around, at, chars) of each distinct page
+    that has tokens.  Pages with the same article, as each page by itself shows it, are copies, and one of
+    them, named by a hash of that text, stands for all.  The columns hold the distinct tokens as in
+    :class:`Page`, whether each is a text, how often it stands there, its length in the
+    article and at all, and the length of the article."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for host, source in zip(b["host"], b["html"]):
-                known: dict[tuple[str, str], int] = {}
-                at = [known.setdefault(t, len(known)) for t in tokens(source)]
-                page = [*map(list(known).__getitem__, at)]
-                aside = side_paths([x for x in page if x[1]])
-                sizes = [0 if path in aside else len(text) for path, text in known]
-                times = Counter(at)
-                if at:
-                    main = "\n".join(text for path, text in page if text and path not in aside)
-                    out.append((host, token_key("", main), [token_key(*t) for t in known], [bool(t) for _, t in known],
-                                [times[i] for i in range(len(known))], sizes, at, sum(sizes[i] for i in at)))
-            yield pd.DataFrame(out, columns=["host", "page", "tokens", "is_text", "times", "sizes", "at", "chars"])
+                page = read_page(source)
+                if not page.at:
+                    continue
+                blocks = [page.tokens[i] for i in page.at if page.tokens[i][1]]
+                _, main, _ = article_paths(blocks)
+                sizes = [len(text) if path in main else 0 for path, text in page.tokens]
+                times = Counter(page.at)
+                out.append((host, token_key("", "\n".join(text for path, text in blocks if path in main)),
+                            [token_key(*t) for t in page.tokens], [bool(t) for _, t in page.tokens],
+                            [times[i] for i in range(len(page.tokens))], sizes, [len(t) for _, t in page.tokens],
+                            page.around, page.at, sum(sizes[i] for i in page.at)))
+            yield pd.DataFrame(out, columns=["host", "page", "tokens", "is_text", "times", "sizes", "lengths", "around", "at", "chars"])
 
     each = pages.select("host", "html").mapInPandas(
         read, "host string, page long, tokens array<long>, is_text array<boolean>, times array<int>, sizes array<int>, "
-              "at array<int>, chars long")
+              "lengths array<int>, around array<int>, at array<int>, chars long")
     rest = [c for c in each.columns if c not in ("host", "page")]
     return each.groupBy("host", "page").agg(F.min(F.struct(*rest)).alias("one")).select("host", "page", "one.*")
 
@@ -245,67 +287,106 @@ def token_slots(at: list[int], classes: list[list[int]]) -> Iterator[tuple[int,
                 yield t, hash(tuple(sorted(slots[t]))) if ordered else None
 
 
-def host_templates(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
-    """(host, template): the text tokens of each host's templates, as hashes.
+def host_templates(found: DataFrame, least: int = MIN_PAGES) -> DataFrame:
+    """(host, template): the tokens of each host's template, as hashes.
 
-    ``pages`` has page_id, host and html.  Tokens, tags as well as texts, whose
+    ``found`` comes from :func:`page_tokens`.  Tokens, tags as well as texts, whose
     occurrence vectors over the host's pages are equal form a class.  A class
     counts if ``least`` pages and a share of MIN_SHARE of the host's pages hold it (what
     fewer share may be chance), if it has several tokens or stands in most pages,
     if it is not most of its pages' text (then these are copies of one article),
     and if its tokens follow each other in the same order in every page.  The widest
     class is the host's skeleton.  The others are nested in its slots, and a
-    token that changes its slot from page to page is not part of a template."""
-    found = cut_lineage(page_tokens(pages))
+    token that changes its slot from page to page is not part of the template."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for host, keys, at, classes in zip(b["host"], b["tokens"], b["at"], b["classes"]):
                 keys = keys.tolist()
-                texts = {t for c in classes for t, is_text in zip(c["tokens"], c["is_text"]) if is_text}
-                if not texts.isdisjoint(keys):
-                    out += [(host, t, slot) for t, slot in
-                            token_slots([keys[i] for i in at], [list(c["tokens"]) for c in classes]) if t in texts]
+                out += [(host, *x) for x in token_slots([keys[i] for i in at], [list(c["tokens"]) for c in classes])]
             yield pd.DataFrame({"host": [x[0] for x in out], "token": [x[1] for x in out],
                                 "slot": pd.array([x[2] for x in out], "Int64")})
 
-    with_text = token_classes(found, least).where(F.exists("classes", lambda c: F.exists(c["is_text"], lambda x: x)))
-    places = found.select("host", "tokens", "at").join(with_text, "host").mapInPandas(check, "host string, token long, slot long")
+    places = (found.select("host", "tokens", "at").join(token_classes(found, least), "host")
+              .mapInPandas(check, "host string, token long, slot long"))
     fixed = places.groupBy("host", "token").agg(F.min("slot").alias("low"), F.max("slot").alias("high"),
                                                 F.count_if(F.col("slot").isNull()).alias("unordered"))
     return (fixed.where((F.col("low") == F.col("high")) & (F.col("unordered") == 0))
             .groupBy("host").agg(F.collect_list("token").alias("template")))
 
 
+def host_slots(found: DataFrame, templates: DataFrame) -> DataFrame:
+    """(host, slots): each slot of a host's template that holds text, and whether it is one for the article.
+
+    It is if most of its text, over all pages of the host, lies in what each
+    page by itself shows as its article."""
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            main, chars = Counter(), Counter()
+            for host, keys, is_text, around, at, sizes, lengths, template in b.itertuples(index=False):
+                for i, slot in text_slots(keys.tolist(), is_text.tolist(), around.tolist(), at.tolist(), set(template.tolist())):
+                    main[host, slot] += int(sizes[i])
+                    chars[host, slot] += int(lengths[i])
+            yield pd.DataFrame([(*x, main[x], n) for x, n in chars.items()], columns=["host", "slot", "main", "chars"])
+
+    pages = found.select("host", "tokens", "is_text", "around", "at", "sizes", "lengths").join(templates, "host")
+    names = ["host", "tokens", "is_text", "around", "at", "sizes", "lengths", "template"]
+    return (pages.select(*names).mapInPandas(weigh, "host string, slot long, main long, chars long")
+            .groupBy("host", "slot").agg((F.sum("main") * 2 > F.sum("chars")).alias("article"))
+            .groupBy("host").agg(F.collect_list(F.struct("slot", "article")).alias("slots")))
+
+
+def page_text(source: str, template: Set[int], slots: Mapping[int, bool]) -> str:
+    """The text in a page's slots for the article, without side matter inside them.
+
+    What the page itself marks as its article stays in any case.  Where the host has no
+    template, or no other page has text in a slot, the page alone decides."""
+    page = read_page(source)
+    blocks = [page.tokens[i] for i in page.at if page.tokens[i][1]]
+    outside, main, marked = article_paths(blocks)
+    if not template:
+        return "\n\n".join(text for path, text in blocks if path in main)
+    keys = [token_key(*t) for t in page.tokens]
+    found = {i for i, slot in text_slots(keys, [bool(t) for _, t in page.tokens], page.around, page.at, template)
+             if page.tokens[i][0] in outside and slots.get(slot, page.tokens[i][0] in main)}
+    return "\n\n".join(page.tokens[i][1] for i in page.at if i in found or marked and page.tokens[i][1] and page.tokens[i][0] in main)
+
+
 def extract_text(pages: DataFrame, least: int = MIN_PAGES) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
-    Blocks that the host's templates hold are left out, and so are slots for
-    anything but the article.  A page that marks its article, or else its main part,
-    has its text there alone if that is most of it; then all of it stays, also what
-    many pages say.  Blocks are joined by an empty line.  A null or empty
-    page has an empty text; pages without a url form one host."""
+    The text comes from the slots for the article in the template of the page's host; see
+    :func:`host_templates`, :func:`host_slots` and :func:`page_text`.  Blocks are joined by an empty
+    line.  A null or empty page has an empty text; pages without a url form one host; repeated
+    rows each have their text."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                         F.lower(F.coalesce(F.regexp_extract("url", r"//([^/?#]*)", 1), F.lit(""))).alias("host"))
     ready_workers()
-    templates = cut_lineage(host_templates(rows, least))
-    size = templates.agg(F.sum(F.size("template") + 8)).first()[0] or 0
-    if size <= MAX_BROADCAST_TOKENS:  # else the texts move to their host's template
-        templates = F.broadcast(templates)
-
-    @F.pandas_udf("array<struct<token:long,text:string>>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for s in batches:
-            out = []
-            for page in s:
-                blocks, marked = article_blocks(page)
-                out.append([{"token": None if marked else token_key(p, t), "text": t} for p, t in blocks])
-            yield pd.Series(out)
-
-    slots = rows.select("page_id", "url", "host", cut.asNondeterministic()("html").alias("slots")).join(templates, "host", "left")
-    kept = F.filter("slots", lambda b: ~F.coalesce(F.array_contains("template", b["token"]), F.lit(False)))
-    return slots.select("page_id", "url", F.concat_ws("\n\n", F.transform(kept, lambda b: b["text"])).alias("text"))
+    found = cut_lineage(page_tokens(rows))
+    templates = cut_lineage(host_templates(found, least))
+    known = cut_lineage(templates.join(host_slots(found, small(templates, "template")), "host"))
+
+    @F.pandas_udf("string")
+    def cut(html: pd.Series, host: pd.Series, template: pd.Series, slots: pd.Series) -> pd.Series:
+        hosts: dict[str, tuple[Set[int], Mapping[int, bool]]] = {}
+        out = []
+        for source, name, tokens_, slots_ in zip(html, host, template, slots):
+            if name not in hosts:
+                hosts[name] = (frozenset(), {}) if tokens_ is None else (frozenset(tokens_.tolist()), {x["slot"]: x["article"] for x in slots_})
+            out.append(page_text(source, *hosts[name]))
+        return pd.Series(out, dtype=object)
+
+    return (rows.join(small(known, "template", "slots"), "host", "left")
+            .select("page_id", "url", cut("html", "host", "template", "slots").alias("text")))
+
+
+def small(templates: DataFrame, *columns: str) -> DataFrame:
+    """``templates`` sent to all executors if these columns have at most MAX_BROADCAST_TOKENS
+    entries; else pages move to their host's template."""
+    size = templates.agg(F.sum(sum((F.size(c) for c in columns), F.lit(8)))).first()[0] or 0
+    return F.broadcast(templates) if size <= MAX_BROADCAST_TOKENS else templates
 
 
 def page_texts(spark, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mailplan.llm.chat import digests, escape, format_turns, read_turn, text_parts, unescape
-from mailplan.llm.html_text import article_blocks, extract_text
+from mailplan.llm.html_text import extract_text, host_templates, page_text, page_tokens, token_classes, token_key, tokens
 from mailplan.llm.packing import pack_documents
 from mailplan.llm.token_files import read_token_files, write_token_files
 from mailplan.llm.tokens import Encoder, tokenizer_file
@@ -178,7 +178,7 @@ def test_copies_of_a_page_keep_their_text(spark):
     ("<article>Card</article><article>Card</article><div>The text of the page</div>", "Card\n\nCard\n\nThe text of the page"),
 ])
 def test_names_and_cards_do_not_hide_the_article(page, text):
-    assert "\n\n".join(t for _, t in article_blocks(page)[0]) == text
+    assert page_text(page, frozenset(), {}) == text
 
 
 def test_every_page_of_a_folder_has_a_text(spark, data_dir):
@@ -190,3 +190,38 @@ def test_lines_that_all_articles_share_stay(spark):
     page = "<html><body><div>Menu of the site</div><article><h2>Conclusion</h2><p>Text number {0} ends here.</p></article></body></html>"
     pages = spark.createDataFrame([(i, "https://a.example/x", page.format(i)) for i in range(20)], "page_id long, url string, html string")
     assert {r.text for r in extract_text(pages).collect()} == {f"Conclusion\n\nText number {i} ends here." for i in range(20)}
+
+
+# Made-up pages whose texts all differ, so that only their tags form a template.
+TEASED = "<body><div><p>Teaser {0} {1}</p></div><article><h1>Title {0}</h1><p>The text of page {0}, {2} long.</p></article><div><p>Credits {0}</p></div>"
+
+
+def test_slots_between_tags_tell_what_one_page_cannot(spark):
+    """On the last page the teaser is longer than the marked article."""
+    rows = [(i, "https://a.example/x", TEASED.format(i, "", "quite " * 9)) for i in range(20)]
+    rows += [(20, "https://a.example/y", TEASED.format(20, "and more " * 30, "not"))]
+    rows += [(21, "https://a.example/y", rows[-1][2]), (21, "https://a.example/y", rows[-1][2])]  # repeated rows
+    rows += [(22, "https://alone.example/y", rows[-1][2])]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    got = {r.page_id: r.text for r in found}
+    assert len(found) == len(rows) and got[3] == f"Title 3\n\nThe text of page 3, {'quite ' * 9} long.".replace("  ", " ")
+    assert got[20] == got[21] == "Title 20\n\nThe text of page 20, not long."
+    assert got[22].startswith("Teaser")  # no template, so the page alone decides
+
+
+def test_token_classes_equal_those_of_plain_counting(spark):
+    pages = [TEASED.format(i, "", "") + "<ul><li>a<li>b</ul>" * (i % 3) + "<hr><p>Same</p>" * (i % 2) for i in range(24)]
+    found = page_tokens(spark.createDataFrame([("h", p) for p in pages], "host string, html string"))
+    vectors = {}
+    for t in {t for p in pages for t in tokens(p)}:
+        vectors.setdefault(tuple(list(tokens(p)).count(t) for p in pages), set()).add(token_key(*t))
+    want = {frozenset(v) for k, v in vectors.items() if (n := sum(map(bool, k))) >= 10 and (len(v) > 1 or 2 * n > len(pages))}
+    classes = token_classes(found, 10).first().classes
+    assert {frozenset(c.tokens) for c in classes} == want and len(want) > 2
+    assert len(host_templates(found, 10).first().template) > 5
+
+
+def test_very_long_page(spark):
+    page = "<body><nav>Menu</nav><div>" + "".join(f"<p>Part {i}</p>" for i in range(60_000)) + "</div>"
+    text = extract_text(spark.createDataFrame([(1, "https://a.example", page)], "page_id long, url string, html string")).first().text
+    assert text == "\n\n".join(f"Part {i}" for i in range(60_000))
