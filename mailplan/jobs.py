@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailplan.operators import clean, files as lists, graph, history as hist, merge, ml, offers as off, runs, stats
+from mailplan.operators import clean, files as lists, graph, history as hist, merge, ml, offers as off, outcomes, runs, stats
 from mailplan.params import PlanParams
 from mailplan.plans.recommend import recommend
 from mailplan.session import cut_lineage, lasting_path, output_path
@@ -424,6 +424,17 @@ def publish_plan_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
                          DEFAULT.run_date)
 
 
+# ---- outcomes -----------------------------------------------------------------------
+
+def plan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    placements, started, report = (read_table(spark, folder, t) for t in ("run_placements", "plan_runs", "send_report"))
+    return outcomes.plan_outcomes(placements, started, outcomes.daily_mailings(report))
+
+
+def repeat_send_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.repeat_effect(outcomes.daily_mailings(read_table(spark, folder, "send_report")))
+
+
 # ---- service responses --------------------------------------------------------------
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -452,8 +452,42 @@ SELECT placement_id, run_id, campaign_name, datafile, cpm, volume, priority, isp
 FROM ranked WHERE offers <= m OR (nth = 1 AND campaign_name IS NOT NULL AND place <= m)"""
 
 
+_SENDS = f"""
+SELECT {_key('campaign_name')} AS campaign, {_key('isp_name')} AS isp, datafile, CAST({_date_text('offer_date')} AS DATE) AS day,
+       coalesce({_money('sent')}, 0) AS sent, coalesce({_money('revenue')}, 0) AS revenue
+FROM (SELECT DISTINCT * EXCLUDE (report_id, landed_at) FROM send_report)
+WHERE campaign_name IS NOT NULL AND isp_name IS NOT NULL AND datafile IS NOT NULL AND {_date_text('offer_date')} IS NOT NULL"""
+
+REPEAT_SEND_EFFECT_SQL = f"""
+WITH mailing AS (SELECT campaign, isp, datafile, day, sum(sent) AS sent, sum(revenue) AS revenue FROM ({_SENDS}) GROUP BY ALL),
+gap AS (SELECT m.*, (SELECT max(p.day) FROM mailing p WHERE (p.campaign, p.isp, p.datafile) = (m.campaign, m.isp, m.datafile)
+                     AND p.day < m.day) AS previous FROM mailing m)
+SELECT CAST(coalesce(g.day - g.previous, 0) AS INTEGER) AS gap_days, count(*) AS mailings, sum(g.sent) AS sent, sum(g.revenue) AS revenue,
+       coalesce(sum(p.sent), 0) AS previous_sent, coalesce(sum(p.revenue), 0) AS previous_revenue
+FROM gap g LEFT JOIN mailing p ON (p.campaign, p.isp, p.datafile, p.day) = (g.campaign, g.isp, g.datafile, g.previous)
+GROUP BY 1"""
+
+PLAN_OUTCOMES_SQL = f"""
+WITH placed AS (
+  SELECT * FROM run_placements
+  QUALIFY row_number() OVER (PARTITION BY run_id, campaign_name, datafile, isp_name ORDER BY placement_id) = 1),
+send AS (SELECT row_number() OVER () AS n, * FROM ({_SENDS})),
+credited AS (
+  SELECT s.n, s.sent, s.revenue, p.placement_id
+  FROM send s JOIN placed p ON p.datafile = s.datafile AND p.campaign_name IS NOT NULL AND p.isp_name IS NOT NULL
+       AND {_key('p.campaign_name')} = s.campaign AND {_key('p.isp_name')} = s.isp
+  JOIN plan_runs r ON r.run_id = p.run_id AND CAST(r.started_at AS DATE) <= s.day
+  QUALIFY row_number() OVER (PARTITION BY s.n ORDER BY r.started_at DESC, p.run_id DESC, p.placement_id) = 1)
+SELECT p.placement_id, p.run_id, p.campaign_name, p.datafile, p.isp_name, p.cpm, p.volume, count(c.n) AS sends,
+       coalesce(sum(c.sent), 0) AS sent, coalesce(sum(c.revenue), 0) AS revenue
+FROM placed p LEFT JOIN credited c ON c.placement_id = p.placement_id
+GROUP BY ALL"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "planner_run_audit": PLANNER_RUN_AUDIT_SQL,
+    "plan_outcomes": PLAN_OUTCOMES_SQL,
+    "repeat_send_effect": REPEAT_SEND_EFFECT_SQL,
     "recommend_plan_trimmed": RECOMMEND_PLAN_TRIMMED_SQL,
     "clean_report": CLEAN_REPORT_SQL,
     "clean_campaigns": CLEAN_CAMPAIGNS_SQL,
