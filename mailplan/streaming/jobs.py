@@ -1,6 +1,6 @@
 """Structured Streaming jobs over landed tables.
 
-Sources are folders of Parquet files read as a file stream (oldest files
+Sources are Parquet tables, each a file or a folder of files, read as a file stream (oldest files
 first).  Row-level jobs append to a file sink, which commits each batch
 exactly once through the checkpoint.  Per-key jobs keep their aggregate in
 the streaming state store and publish the whole current table after each
@@ -20,19 +20,22 @@ from mailplan.operators import clean, files as lists, merge, offers as off
 from mailplan.params import PlanParams
 from mailplan.session import ship_package
 from mailplan.sources import envelopes
+from mailplan.sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, folder: str, name: str | None = None, files_per_batch: int | None = None
                 ) -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` (only ``name``.parquet when given)."""
-    schema_src = os.path.join(folder, f"{name}.parquet") if name else folder
-    schema = spark.read.parquet(schema_src).schema
-    r = spark.readStream.schema(schema)
-    if name:
-        r = r.option("pathGlobFilter", f"{name}.parquet")
+    """A file stream of the Parquet files in ``folder``, or of its table ``name``.
+
+    A table is one file or a folder of files.  A stream reads folders, so a single
+    file is picked by its name from the folder that it lies in."""
+    table = spark.read.parquet(table_path(folder, name) if name else folder)
+    r = spark.readStream.schema(table.schema)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    if name and any(os.path.basename(f) == f"{name}.parquet" for f in table.inputFiles()):
+        return r.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return r.parquet(table_path(folder, name) if name else folder)
 
 
 def _run(writer, checkpoint: str) -> None:

@@ -2,12 +2,14 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from mailplan import jobs
 from mailplan.operators import clean, files as lists, merge, offers as off
 from mailplan.params import PlanParams
-from mailplan.sources.tables import read_table
+from mailplan.sources.tables import REQUIRED_COLUMNS, read_table
 from mailplan.streaming import jobs as streams
 
 
@@ -93,3 +95,33 @@ def test_streams_fall_back_to_the_report_until_the_catalogue_matches(spark, data
     check(first.unionByName(second))
     report.where(matching).write.mode("append").parquet(landing)  # the first matches
     check(report)
+
+
+def land_as_folders(spark, folder):
+    """A few report, catalogue and inventory rows and responses, made up for the tests, each table a folder of files."""
+    text = dict.fromkeys(["offer_code", "sent", "opens", "esp_name", "sub_id", "mailer_name", "epc"], "1")
+    sent = [("Sun Club", "North", "a", "2.5", "3"), ("sun club", "north", "a", "1", "7"), ("Moon Club", "East", None, "4", "1")]
+    tables = {
+        "send_report": [dict(text, report_id=i, landed_at=datetime(2025, 4, i), offer_date=f"2025-04-0{i}", revenue="9", campaign_name=c,
+                             isp_name=isp, datafile=file, cpm=cpm, clicks=clicks)
+                        for i, (c, isp, file, cpm, clicks) in enumerate(sent, start=1)],
+        "campaigns": [dict.fromkeys(REQUIRED_COLUMNS["campaigns"], "1") | {"catalog_id": i, "campaign_name": c}
+                      for i, c in enumerate(["Sun Club", "Moon Club"])],
+        "list_inventory": [{"inventory_id": i, "isp_name": isp, "datafile": file, "df_count": "5", "file_type": "x"}
+                           for i, (isp, file) in enumerate([("North", "a"), ("East", "b")])],
+        "send_log": [dict.fromkeys(["campaign_name", "datafile", "isp_name", "send_date"], "1")],
+        "landed_responses": [{"response_id": i, "source": "report", "status_code": 200, "landed_at": datetime(2025, 4, i),
+                              "body": '{"data": [{"campaign_name": "Sun Club", "cpm": 2.50}]}'} for i in (1, 2)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows).repartition(2).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def same_rows(stream, batch):
+    found = sorted(map(str, stream.select(*batch.columns).collect()))
+    return len(found) > 0 and found == sorted(map(str, batch.collect()))
+
+
+def test_clean_report_stream_reads_a_table_of_several_files(spark, tmp_path):
+    land_as_folders(spark, str(tmp_path))
+    assert same_rows(jobs.stream_clean_report(spark, str(tmp_path)), jobs.clean_report(spark, str(tmp_path)))
