@@ -125,3 +125,8 @@ def same_rows(stream, batch):
 def test_clean_report_stream_reads_a_table_of_several_files(spark, tmp_path):
     land_as_folders(spark, str(tmp_path))
     assert same_rows(jobs.stream_clean_report(spark, str(tmp_path)), jobs.clean_report(spark, str(tmp_path)))
+
+
+def test_list_performance_stream_reads_a_table_of_several_files(spark, tmp_path):
+    land_as_folders(spark, str(tmp_path))
+    assert same_rows(jobs.stream_file_performance(spark, str(tmp_path)), jobs.file_performance(spark, str(tmp_path)))
