@@ -130,3 +130,8 @@ def test_clean_report_stream_reads_a_table_of_several_files(spark, tmp_path):
 def test_list_performance_stream_reads_a_table_of_several_files(spark, tmp_path):
     land_as_folders(spark, str(tmp_path))
     assert same_rows(jobs.stream_file_performance(spark, str(tmp_path)), jobs.file_performance(spark, str(tmp_path)))
+
+
+def test_envelope_stream_reads_a_table_of_several_files(spark, tmp_path):
+    land_as_folders(spark, str(tmp_path))
+    assert same_rows(jobs.stream_envelope_ingest(spark, str(tmp_path)), jobs.ingest_report_envelopes(spark, str(tmp_path)))
