@@ -135,3 +135,9 @@ def test_list_performance_stream_reads_a_table_of_several_files(spark, tmp_path)
 def test_envelope_stream_reads_a_table_of_several_files(spark, tmp_path):
     land_as_folders(spark, str(tmp_path))
     assert same_rows(jobs.stream_envelope_ingest(spark, str(tmp_path)), jobs.ingest_report_envelopes(spark, str(tmp_path)))
+
+
+def test_first_offer_stream_reads_a_table_of_several_files(spark, tmp_path):
+    land_as_folders(spark, str(tmp_path))
+    assert same_rows(jobs.stream_first_offer_per_isp_campaign(spark, str(tmp_path)),
+                     jobs.first_offer_per_isp_campaign(spark, str(tmp_path)))
