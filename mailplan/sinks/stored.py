@@ -43,7 +43,9 @@ class StoredTable(NamedTuple):
             .json(f"{self.path}/_ids/first_id={first}")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path)
+        """Write ``rows`` with each partition gathered in one task, or a few if it is large; else
+        every task would add a file to every partition."""
+        rows.hint("rebalance", self.partition).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path)
 
     def create(self, spark: SparkSession, rows: DataFrame | None = None) -> DataFrame:
         """Open the table, first creating it from ``rows`` if it does not exist.  A

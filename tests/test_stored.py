@@ -75,3 +75,11 @@ def test_a_fresh_plan_is_audited_for_every_asked_isp(spark):
                                  "isp_position int, placement int, isp_name string, campaign_name string, datafile string, volume long")
     got = sorted(map(tuple, audit_plan(plan, ["x", "y"], PlanParams()).collect()))
     assert got == [("x", 900_000, 1, 10, 15, True, True, False), ("y", 0, 0, 10, 15, False, True, False)]
+
+
+def test_a_partition_gets_few_files_however_many_tasks_write(spark, table):
+    many = spark.range(400).selectExpr("id", "string(id % 4) as day", "'x' as isp_name", "1.0D as cpm", "1L as volume").repartition(16)
+    table.create(spark, many)
+    assert len(files(table.path)) == 4
+    table.replace(spark, ["0", "1"], lambda h: h.where("id > 100").repartition(16))
+    assert len(files(table.path)) == 4
