@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailplan.functions import file_category
-from mailplan.params import PlanParams
+from mailplan.operators.merge import row_order
+from mailplan.params import FILES_PER_OFFER, PlanParams
 
 PIECE = 3
 
@@ -59,6 +60,27 @@ def file_performance_as_written(inventory: DataFrame, scoped: DataFrame) -> Data
                     F.coalesce("cpm", F.lit(0.0)).alias("cpm"), F.coalesce("clicks", F.lit(0.0)).alias("clicks"))
 
 
+def _first_of_list(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
+    w = Window.partitionBy("isp_name", "datafile").orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
+
+
+def best_sends_as_written(inventory: DataFrame, scoped: DataFrame) -> DataFrame:
+    """The rows of :func:`file_performance_as_written` that a plan can use: each
+    list's first five by CPM and its first by clicks.
+
+    Those rows pair the first inventory rows of a list with its first sends, so both sides
+    are cut before they are joined; the whole join grows with their product."""
+    ties = [F.col(c).asc_nulls_first() for c in ["inventory_id", "report_id", "catalog_id", "report_inventory_id"]]
+
+    def best(measure: str, k: int) -> DataFrame:
+        score = F.coalesce(measure, F.lit(0.0)).desc()
+        pairs = file_performance_as_written(_first_of_list(inventory, ties[:1], k), _first_of_list(scoped, [score, *row_order()], k))
+        return _first_of_list(pairs, [score, *ties], k)
+
+    return best("cpm", FILES_PER_OFFER).unionByName(best("clicks", 1)).dropDuplicates()
+
+
 def shortlist(files: DataFrame, k: int = 5) -> DataFrame:
     """The k best lists per ISP by past CPM, ties by inventory id: the
     shortlist every offer sees before any list is retired."""

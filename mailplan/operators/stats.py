@@ -18,9 +18,11 @@ MAX_BROADCAST_ROWS = 100_000
 BUCKETS = 512
 
 
-def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]]) -> dict[str, list[float | None]]:
+def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]], copies: str | None = None
+                       ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of several columns (null and NaN
-    ignored), ``{column: [p, ...]}`` -> ``{column: [value, ...]}``.
+    ignored), ``{column: [p, ...]}`` -> ``{column: [value, ...]}``.  A row counts as often
+    as its column ``copies`` says, or once.
 
     Radix selection: values are counted by their sign and binary exponent, and
     only the buckets that hold a wanted rank are looked at again, cut into
@@ -29,15 +31,16 @@ def exact_quantiles_of(df: DataFrame, wanted: dict[str, list[float]]) -> dict[st
     reach the driver, whatever the size of the table.  There are few
     passes: each divides the open ranges by BUCKETS."""
     cols = list(wanted)
-    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    times = F.col(copies) if copies else F.lit(1)
+    vals = df.select(times.alias("_times"), *[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
     pair = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in cols]))
-    rows = vals.select(pair.alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
+    rows = vals.select("_times", pair.alias("p")).select("_times", "p.k", "p.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
     v = F.col("v")
 
     def counted(place: Column) -> dict[str, list]:
         """For each column its buckets (place, rows, smallest value, largest value), in order."""
-        found = rows.select("k", "v", place.alias("at")).where(F.col("at").isNotNull()).groupBy("k", "at").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        found = rows.select("_times", "k", "v", place.alias("at")).where(F.col("at").isNotNull()).groupBy("k", "at").agg(
+            F.sum("_times").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
         return {c: sorted((r.low, r.high, r.n) for r in found if r.k == c) for c in cols}
 
     try:
@@ -91,9 +94,9 @@ def exact_quantiles(df: DataFrame, col: str, ps: list[float]) -> list[float | No
     return exact_quantiles_of(df, {col: ps})[col]
 
 
-def threshold_values(scoped: DataFrame) -> dict[str, float | None]:
+def threshold_values(scoped: DataFrame, copies: str | None = None) -> dict[str, float | None]:
     """The four thresholds as numbers (None when there are no rows)."""
-    q = exact_quantiles_of(scoped, {"revenue": [0.5, 0.75], "cpm": [0.5, 0.75]})
+    q = exact_quantiles_of(scoped, {"revenue": [0.5, 0.75], "cpm": [0.5, 0.75]}, copies)
     return dict(zip(THRESHOLD_COLUMNS, [*q["revenue"], *q["cpm"]]))
 
 
@@ -130,10 +133,12 @@ def top_quartile(scoped: DataFrame, th: dict | None = None, carry: tuple[str, ..
     return scoped.where(cond).select(*ROW_KEY, "isp_name", "campaign_name", "revenue", "cpm", *carry)
 
 
-def recent_count(scoped: DataFrame, params: PlanParams) -> DataFrame:
-    """One row: scoped rows (all, not only first offers) that are recent and high-CPM."""
+def recent_count(scoped: DataFrame, params: PlanParams, copies: str | None = None) -> DataFrame:
+    """One row: scoped rows (all, not only first offers) that are recent and high-CPM, each
+    counted as often as its column ``copies`` says, or once."""
     cond = (F.col("offer_date") >= F.to_timestamp(F.lit(params.cutoff))) & (F.col("cpm") >= RECENT_MIN_CPM)
-    return scoped.agg(F.count_if(cond).cast("long").alias("recent_count"))
+    times = F.when(cond, F.col(copies) if copies else F.lit(1))
+    return scoped.agg(F.coalesce(F.sum(times), F.lit(0)).cast("long").alias("recent_count"))
 
 
 def budget_tiers(scoped: DataFrame, params: PlanParams) -> DataFrame:

@@ -35,12 +35,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailplan.functions import file_category, is_new_tagged
-from mailplan.operators.files import blocked_pairs, file_performance, file_performance_as_written
+from mailplan.operators.files import best_sends_as_written, blocked_pairs, file_performance, file_performance_as_written
 from mailplan.operators.graph import components
 from mailplan.operators.history import trim_max_offers, trim_volume
 from mailplan.operators.merge import isp_processing_order, scope
 from mailplan.operators.offers import first_offers, logged_same_isp
-from mailplan.operators.stats import cross_isp_candidates, recent_count
+from mailplan.operators.stats import cross_isp_candidates, recent_count, threshold_values
 from mailplan.params import (
     FILES_PER_OFFER, HISTORICAL_MIN_CPM, RECENT_MIN_CPM, TEST_PHASES_MIN_BUDGET, PlanParams,
 )
@@ -54,6 +54,12 @@ SCOPED_COLUMNS = [*ROW_KEY, "isp_name", "campaign_name", "datafile", "offer_code
                   "sponsor", "tags"]
 
 
+def planning_table(merged: DataFrame) -> DataFrame:
+    """What a plan needs of the merged table, written once; each row stands for ``copies`` merged rows."""
+    copies = F.col("copies") if "copies" in merged.columns else F.lit(1).cast("long")
+    return cut_lineage(merged.select(*SCOPED_COLUMNS, copies.alias("copies")))
+
+
 def isp_slots(spark: SparkSession, merged: DataFrame, scoped: DataFrame, params: PlanParams) -> DataFrame:
     """The ISPs to plan, in processing order: (slot, isp_key, isp_label).
 
@@ -101,11 +107,14 @@ def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams,
     max_offers = params.tier.max_offers
     placements = FILES_PER_OFFER * max_offers
     if params.mode == "as_written":
-        rows = file_performance_as_written(inventory, scoped).select(
+        past = best_sends_as_written(inventory, scoped) if cut else file_performance_as_written(inventory, scoped)
+        rows = past.select(
             F.col("isp_name").alias("isp_key"), "datafile", F.col("df_count").alias("volume"), "file_type",
             file_category("datafile").alias("file_category"), "cpm", "clicks",
             F.col("inventory_id").alias("k1"), F.col("report_id").alias("k2"), F.col("catalog_id").alias("k3"),
             F.col("report_inventory_id").alias("k4"))
+        if cut:
+            rows = cut_lineage(rows)
         ties = [F.col(k).asc_nulls_first() for k in ["k1", "k2", "k3", "k4"]]
         per_file = ["isp_key", "datafile"]
         # Each list's best row by CPM and by clicks stands for the list when lists are ranked.
@@ -136,14 +145,6 @@ def _kernel_files(inventory: DataFrame, scoped: DataFrame, params: PlanParams,
     keys = ["isp_key", "datafile"]
     keep = _top_keys(files, ["isp_key"], [score_cpm.desc(), *ties], 5 + placements + zmax, keys).unionByName(
         _top_keys(files, ["isp_key", "file_category"], [score_cat.desc(), *ties], 1 + placements + zmax, keys))
-    if params.mode == "as_written":
-        # A shortlist holds at most five rows of one list; a category pick takes its top row.
-        w = Window.partitionBy("isp_key", "datafile")
-        top_cpm = rows.withColumn("_r", F.row_number().over(w.orderBy(F.col("cpm").desc(), *ties))).where(
-            F.col("_r") <= FILES_PER_OFFER)
-        top_clicks = rows.withColumn("_r", F.row_number().over(w.orderBy(F.col("clicks").desc(), *ties))).where(
-            F.col("_r") <= 1)
-        rows = top_cpm.unionByName(top_clicks).drop("_r").dropDuplicates()
     return _null_safe_semi(rows, keep, keys).select(*out_cols), zmax
 
 
@@ -166,7 +167,8 @@ def _kernel_offers(spark, scoped, send_log, slots, files, zmax: int, params: Pla
     if params.projection_volume >= TEST_PHASES_MIN_BUDGET:
         targets = slots.select(F.col("isp_key").alias("target_isp")).distinct()
         # Borrowed rows carry the source row's CPM, sponsor and date; priority is 99.
-        borrow = cross_isp_candidates(scoped, send_log, targets=targets, carry=("sponsor", "offer_date"))
+        borrow = cross_isp_candidates(scoped, send_log, targets=targets, th=threshold_values(scoped, "copies"),
+                                      carry=("sponsor", "offer_date"))
         parts.append(borrow.select(
             F.col("target_isp").alias("isp_key"), "campaign_name", "cpm", F.lit(99).alias("priority"), "sponsor",
             "offer_date", F.lit(False).alias("is_recent"), F.lit(False).alias("is_historical"),
@@ -213,7 +215,7 @@ def kernel_config(scoped: DataFrame, params: PlanParams) -> KernelConfig:
     if recent_limit is None:
         # The quota is the count of recent rows in scope, at least as large as
         # any ISP's recent list, so it never binds; it is computed for fidelity.
-        recent_limit = int(recent_count(scoped, params).first()["recent_count"])
+        recent_limit = int(recent_count(scoped, params, "copies").first()["recent_count"])
     return KernelConfig(volume=params.projection_volume, recent_limit=recent_limit,
                         historical_limit=tier.historical_limit, new_limit=tier.new_limit,
                         max_offers=tier.max_offers, cutoff=pd.Timestamp(params.cutoff),
@@ -221,18 +223,20 @@ def kernel_config(scoped: DataFrame, params: PlanParams) -> KernelConfig:
 
 
 def allocate_plan(spark: SparkSession, merged: DataFrame, inventory: DataFrame, send_log: DataFrame,
-                  params: PlanParams, cut: bool = True) -> DataFrame:
+                  params: PlanParams, cut: bool = True, written: bool = False) -> DataFrame:
     """Raw placements of every ISP slot (before de-duplication and trims).
 
-    The narrow scoped table feeds six branches (offers, lists, cooldown,
+    ``merged`` is the merged table, whole or brief.  Its narrow part in scope feeds six branches (offers, lists, cooldown,
     percentiles, borrowing, ISP order), so it is written once to the
-    checkpoint folder; the small kernel inputs and the plan are checkpointed
+    checkpoint folder, unless ``merged`` is :func:`planning_table`, ``written`` already; the small kernel inputs and the plan are checkpointed
     too, which keeps each branch from re-reading the report.
 
     ``cut=False`` hands the walk every candidate instead of the exact bound;
     the plan is the same, only slower and unbounded in memory."""
     work_dir(spark)
-    scoped = cut_lineage(scope(merged, params).select(*SCOPED_COLUMNS))
+    if not written:
+        merged = planning_table(merged if params.all_isps else scope(merged, params))
+    scoped = scope(merged, params)
     if not params.all_isps:
         keys = [s.lower() for s in params.selected_isps]
         inventory = inventory.where(F.lower("isp_name").isin(keys))
@@ -267,12 +271,12 @@ def dedup_plan(plan: DataFrame) -> DataFrame:
 
 
 def recommend(spark: SparkSession, merged: DataFrame, inventory: DataFrame, send_log: DataFrame,
-              params: PlanParams, cut: bool = True) -> DataFrame:
+              params: PlanParams, cut: bool = True, written: bool = False) -> DataFrame:
     """The recommended plan: placements of every ISP, de-duplicated, then
     trimmed to the budget and the offer maximum where an ISP exceeds them.
 
     Rows carry ``isp_position`` and ``placement``, the plan order."""
-    plan = dedup_plan(allocate_plan(spark, merged, inventory, send_log, params, cut))
+    plan = dedup_plan(allocate_plan(spark, merged, inventory, send_log, params, cut, written))
     tier = params.tier
     keyed = plan.withColumn("recommendation_date", F.lit(params.run_date)).withColumn(
         "id", F.col("isp_position").cast("long") * 1_000_000 + F.col("placement"))
