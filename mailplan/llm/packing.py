@@ -8,12 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailplan.llm.frames import ready_workers, texts
-from mailplan.llm.tokens import encoder, tokenizer_file
+from mailplan.llm.tokens import encoder, task_encoder, tokenizer_file
 from mailplan.session import cut_lineage
 
 WINDOW = 2048
@@ -53,12 +54,22 @@ def frequencies(pieces: DataFrame, dtype: np.dtype, vocabulary: int) -> Frequenc
     return Frequencies(df[:-2], int(df[-1]), df[-2] / max(df[-1], 1))
 
 
-def route(ids: np.ndarray, df: np.ndarray, least: int) -> list[int]:
-    """The piece's rarest terms among those that at least ``least`` pieces hold,
-    the rarest first: rarer ones gather too few pieces to fill a shard."""
-    terms = np.unique(ids)
+def shared_terms(df: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that at least ``least`` pieces hold, the rarest first, and the place of
+    every term among them (their number for all others)."""
+    terms = np.argsort(df, kind="stable")
     terms = terms[df[terms] >= least]
-    return terms[np.lexsort((terms, df[terms]))][:ROUTE_TERMS].tolist()
+    places = np.full(len(df), len(terms), np.int32)
+    places[terms] = np.arange(len(terms))
+    return terms, places
+
+
+def route(ids: np.ndarray, terms: np.ndarray, places: np.ndarray) -> list[int]:
+    """The piece's rarest terms among the ``shared_terms``, the rarest first: rarer
+    ones gather too few pieces to fill a shard."""
+    found = np.sort(places[ids])
+    found = found[:np.searchsorted(found, len(terms))]
+    return terms[found[np.flatnonzero(np.diff(found, prepend=-1))[:ROUTE_TERMS]]].tolist()
 
 
 class ShardIndex:
@@ -139,28 +150,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
     coder = encoder(tokenizer)
     dtype, vocabulary = coder.dtype, coder.tokenizer.get_vocab_size()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = encoder(definition.value)
-        end, step = np.array([end_id], coder.dtype).tobytes(), window * coder.dtype.itemsize
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = task_encoder(definition.value)
+        size = coder.dtype.itemsize
+        end, step = np.array([end_id], coder.dtype).tobytes(), window * size
         for b in batches:
-            for low in range(0, len(b), 200):
-                part = b.iloc[low:low + 200]
-                out = []
-                for doc, ids in zip(part["doc_id"], coder.encode(part["text"].tolist())):
+            for low in range(0, b.num_rows, 200):  # only so many texts at a time become Python's
+                part, out = b.slice(low, 200), []
+                for row, ids in enumerate(coder.encode(part.column("text").to_pylist())):
                     ids += end
-                    out += [(doc, at // coder.dtype.itemsize, len(ids) // coder.dtype.itemsize, ids[at:at + step])
-                            for at in range(0, len(ids), step)]
-                yield pd.DataFrame(out, columns=["doc_id", "start", "doc_tokens", "ids"])
+                    out += [(row, at // size, len(ids) // size, ids[at:at + step]) for at in range(0, len(ids), step)]
+                row, start, tokens, ids = zip(*out)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(row)), pa.array(start, pa.int64()), pa.array(tokens, pa.int64()), pa.array(ids, pa.binary())],
+                    ["doc_id", "start", "doc_tokens", "ids"])
 
-    pieces = cut_lineage(rows.mapInPandas(cut, f"doc_id {kind}, start long, doc_tokens long, ids binary"))
+    pieces = cut_lineage(rows.mapInArrow(cut, f"doc_id {kind}, start long, doc_tokens long, ids binary"))
     is_full = F.length("ids") == window * dtype.itemsize
     found = frequencies(pieces.where(~is_full), dtype, max(vocabulary, end_id + 1))
     corpus = session.sparkContext.broadcast(found)
 
     @F.pandas_udf("array<int>")
     def terms(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        shared = shared_terms(corpus.value.df, docs_per_shard)
         for s in batches:
-            yield pd.Series([route(np.frombuffer(x, dtype), corpus.value.df, docs_per_shard) for x in s], dtype=object)
+            yield pd.Series([route(np.frombuffer(x, dtype), *shared) for x in s], dtype=object)
 
     def placed(windows: Iterator[list[tuple[int, int, int]]], shard: list[tuple], first: int) -> tuple[pd.DataFrame, int]:
         out, number = [], first

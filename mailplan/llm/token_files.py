@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailplan.llm.frames import ready_workers, texts
-from mailplan.llm.tokens import encoder, tokenizer_file
+from mailplan.llm.tokens import task_encoder, tokenizer_file
 from mailplan.session import output_path
 
 END_ID = 1
@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, at, offsets, ids = encoder(definition.value), 0, [0], []
+        coder, at, offsets, ids = task_encoder(definition.value), 0, [0], []
         end = np.array([end_id], coder.dtype).tobytes()
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         target, place = _place(path)

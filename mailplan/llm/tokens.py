@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -9,6 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_UNITS = 3 << 17
+JOINED_UNITS = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -18,6 +20,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def byte_lengths(definition: str, tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer's ids keep every
+    byte of a text as it is; else None."""
+    parts = json.loads(definition)
+    before, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    if (parts.get("normalizer") or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or not before.get("use_regex", True)
+            or model.get("type") != "BPE" or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))):
+        return None
+    lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
+        lengths[i] = len(token)
+    return lengths
+
+
 class Encoder:
     """Encodes texts as little-endian ids of 2 or, for large vocabularies, 4 bytes.
 
@@ -27,17 +43,36 @@ class Encoder:
     space are split by what follows them.  Special tokens' strings in a text
     are ordinary text.
 
-    The cache has two halves of CACHED_UNITS pieces.  When the newer one is full, the
+    The cache has two halves of CACHED_UNITS pieces, a third of that where pieces can be
+    learned joined and so cost less.  When the newer one is full, the
     older one goes, but for the pieces that were met again meanwhile."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.lengths = byte_lengths(definition, self.tokenizer)
+        self.most = CACHED_UNITS if self.lengths is None else CACHED_UNITS // 3
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
-    def _learn(self, units: list[str], whole: bool = False) -> None:
+    def _learn_joined(self, units: list[str]) -> None:
+        """Learn pieces that begin with a blank and do not end in white space.  They are
+        encoded as one text, which is faster; the ids' byte lengths tell them apart again."""
+        for low in range(0, len(units), 100 * JOINED_UNITS):
+            part = units[low:low + 100 * JOINED_UNITS]
+            rows = ["".join(part[i:i + JOINED_UNITS]) for i in range(0, len(part), JOINED_UNITS)]
+            found = self.tokenizer.encode_batch_fast(rows, add_special_tokens=False)
+            ids = np.concatenate([np.array(x.ids, self.dtype) for x in found])
+            ends = np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in part])
+            ends = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * self.dtype.itemsize
+            data, ends = ids.tobytes(), ends.tolist()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends))))
+
+    def _learn(self, units: list[str]) -> None:
+        if self.lengths is not None:
+            self._learn_joined([u for u in units if u[0] in " \n"])
+            units = [u for u in units if u[0] not in " \n"]
         for low in range(0, len(units), 10_000):
             part = units[low:low + 10_000]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
@@ -57,12 +92,12 @@ class Encoder:
         return [*out, held] if held else out
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_UNITS:
+        if len(self.known) > self.most:
             self.known, self.older = {}, self.known
         self.known[""] = b""
         known, older, out = self.known, self.older, []
         cut = [t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in t else [t] for t in texts]
-        new = {u for units in cut for u in units if u not in known}
+        new = set().union(*cut).difference(known)
         met = new & older.keys()
         known.update((u, older[u]) for u in met)
         new -= met
@@ -86,3 +121,9 @@ class Encoder:
 def encoder(definition: str) -> Encoder:
     """One encoder, with its cache, for each worker and tokenizer."""
     return Encoder(definition)
+
+
+def task_encoder(definition: str) -> Encoder:
+    """The encoder of a task.  Tasks fill all cores, so the library starts no threads of its own."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return encoder(definition)

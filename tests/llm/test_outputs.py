@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from mailplan.llm.chat import digests, escape, format_turns, read_turn, text_parts, unescape
 from mailplan.llm.html_text import extract_text, host_templates, page_text, page_tokens, token_classes, token_key, tokens
-from mailplan.llm.packing import pack_documents
+from mailplan.llm.packing import pack_documents, route, shared_terms
 from mailplan.llm.token_files import read_token_files, write_token_files
 from mailplan.llm.tokens import Encoder, tokenizer_file
 
@@ -34,6 +34,33 @@ def test_word_cache_gives_the_tokenizer_s_ids(name):
             assert np.frombuffer(ids, coder.dtype).tolist() == plain_ids(name, text), repr(text)
 
 
+def test_distinct_words_are_encoded_together():
+    words = [f"{a}{b}é{i}," for i, (a, b) in enumerate((a, b) for a in "abcdefghij" for b in ["x'll", "日本", "-1", "\u00a0y", "\tz"])]
+    texts = [" ".join(words[i:] + words[:i]) + "\n".join(words) for i in range(3)]
+    coder, calls = Encoder(tokenizer_file(FILES[0])), []
+
+    class Counted:
+        """Counts how many texts the tokenizer gets."""
+
+        def encode(self, units, **options):
+            calls.extend(units)
+            return inner.encode(units, **options)
+
+        def encode_batch_fast(self, rows, **options):
+            calls.extend(rows)
+            return inner.encode_batch_fast(rows, **options)
+
+    inner, coder.tokenizer = coder.tokenizer, Counted()
+    assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == [plain_ids(FILES[0], t) for t in texts]
+    assert len(calls) < len(words) / 2
+
+
+def test_route_takes_the_rarest_shared_terms():
+    df = np.array([9, 3, 5, 5, 1, 7, 8, 6, 5])
+    assert route(np.array([0, 8, 4, 3, 3, 5, 2, 6, 7, 1]), *shared_terms(df, 5)) == [2, 3, 8, 7, 5, 6]
+    assert route(np.array([4, 1, 1]), *shared_terms(df, 5)) == []
+
+
 def test_token_files_hold_every_document_in_order(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     path = tempfile.mkdtemp(prefix="token-files-") + "/corpus"
