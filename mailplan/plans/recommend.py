@@ -44,7 +44,7 @@ from mailplan.operators.stats import cross_isp_candidates, recent_count, thresho
 from mailplan.params import (
     FILES_PER_OFFER, HISTORICAL_MIN_CPM, RECENT_MIN_CPM, TEST_PHASES_MIN_BUDGET, PlanParams,
 )
-from mailplan.session import cut_lineage, ship_package, work_dir
+from mailplan.session import cut_lineage, ship_package, work_dir, written_table
 from mailplan.operators.merge import ROW_KEY
 from mailplan.plans.kernel import PLAN_COLUMNS, PLAN_SCHEMA, KernelConfig, allocate
 
@@ -57,7 +57,7 @@ SCOPED_COLUMNS = [*ROW_KEY, "isp_name", "campaign_name", "datafile", "offer_code
 def planning_table(merged: DataFrame) -> DataFrame:
     """What a plan needs of the merged table, written once; each row stands for ``copies`` merged rows."""
     copies = F.col("copies") if "copies" in merged.columns else F.lit(1).cast("long")
-    return cut_lineage(merged.select(*SCOPED_COLUMNS, copies.alias("copies")))
+    return written_table(merged.select(*SCOPED_COLUMNS, copies.alias("copies")), "planning")
 
 
 def isp_slots(spark: SparkSession, merged: DataFrame, scoped: DataFrame, params: PlanParams) -> DataFrame:
@@ -227,8 +227,8 @@ def allocate_plan(spark: SparkSession, merged: DataFrame, inventory: DataFrame,
     """Raw placements of every ISP slot (before de-duplication and trims).
 
     ``merged`` is the merged table, whole or brief.  Its narrow part in scope feeds six branches (offers, lists, cooldown,
-    percentiles, borrowing, ISP order), so it is written once to the
-    checkpoint folder, unless ``merged`` is :func:`planning_table`, ``written`` already; the small kernel inputs and the plan are checkpointed
+    percentiles, borrowing, ISP order), so it is written once as a
+    table in the work folder, unless ``merged`` is :func:`planning_table`, ``written`` already; the small kernel inputs and the plan are checkpointed
     too, which keeps each branch from re-reading the report.
 
     ``cut=False`` hands the walk every candidate instead of the exact bound;

@@ -23,6 +23,11 @@ def test_parse_money(spark):
                                                  None, 7.5, None, None]
 
 
+def test_parse_money_parses_a_value_once(spark):
+    plan = spark.createDataFrame([("1",)], "v string").select(parse_money("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as double") == 1
+
+
 def test_parse_count_keeps_separators_unreadable(spark):
     assert one_col(spark, ["12000", "12,000", "1234.5", "n/a", "-", "", None, "-3.9"], parse_count) == \
         [12000, None, 1234, None, None, None, None, -3]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mailplan.operators.files import best_sends_as_written, file_performance_as_written
 from mailplan.operators.merge import build_merged, build_merged_brief, row_order
 from mailplan.operators.stats import threshold_values
+from mailplan.plans.recommend import planning_table
 
 SIZE = 30
 
@@ -39,3 +40,12 @@ def test_the_best_past_sends_are_found_without_joining_all(tables):
         order = [F.col(measure).desc(), F.col("inventory_id"), *row_order()[:2], "report_inventory_id"]
         for name in (F.col("datafile").isNull(), F.col("datafile") == "a"):
             assert best.where(name).orderBy(*order).limit(k).collect() == whole.where(name).orderBy(*order).limit(k).collect()
+
+
+def test_branches_of_a_plan_read_only_their_columns(tables):
+    brief = build_merged_brief(*tables, True)
+    written = planning_table(brief)
+    kept = [c for c in written.columns if c != "offer_date"]  # the rows' time is that of each run
+    assert sorted(written.select(*kept).collect()) == sorted(brief.select(*kept).collect())
+    plan = written.groupBy("isp_name").count()._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<isp_name:string>" in plan
