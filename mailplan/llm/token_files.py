@@ -20,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -64,29 +65,29 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     store.create_dir(folder, recursive=True)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, at, offsets, ids = task_encoder(definition.value), 0, [0], []
         end = np.array([end_id], coder.dtype).tobytes()
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         target, place = _place(path)
         with target.open_output_stream(f"{place}/{name}.ids") as out:
             for b in batches:
-                for low in range(0, len(b), 200):
-                    for x in coder.encode(b["text"].iloc[low:low + 200].tolist()):
-                        out.write(x + end)
-                        at += len(x) // coder.dtype.itemsize + 1
-                        offsets.append(at)
-                ids.append(b["doc_id"].to_numpy("<i8"))
+                for x in coder.encode(b.column("text")):
+                    out.write(x + end)
+                    at += len(x) // coder.dtype.itemsize + 1
+                    offsets.append(at)
+                ids.append(b.column("doc_id").to_numpy().astype("<i8"))
         with target.open_output_stream(f"{place}/{name}.offsets") as out:
             out.write(np.array(offsets, "<u8").tobytes())
         with target.open_output_stream(f"{place}/{name}.docs") as out:
             out.write(b"".join(x.tobytes() for x in ids))
-        yield pd.DataFrame([(part, name, coder.dtype.str, len(offsets) - 1, at)],
-                           columns=["part", "name", "dtype", "documents", "tokens"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), pa.array([name]), pa.array([coder.dtype.str]), pa.array([len(offsets) - 1]), pa.array([at])],
+            ["part", "name", "dtype", "documents", "tokens"])
 
     rows = texts(docs).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
     parts = sorted(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-                   .mapInPandas(write, "part int, name string, dtype string, documents long, tokens long").collect())
+                   .mapInArrow(write, "part int, name string, dtype string, documents long, tokens long").collect())
     bases = [0, *accumulate(p.tokens for p in parts)]
     index = [{"name": p.name, "dtype": p.dtype, "documents": p.documents, "tokens": p.tokens, "base": base}
              for p, base in zip(parts, bases)]

@@ -1,7 +1,9 @@
 """Token files, packed sequences, chat text and page text: exact round trips."""
 
 import os
+import random
 import tempfile
+from itertools import product
 
 import numpy as np
 import pytest
@@ -55,6 +57,51 @@ def test_distinct_words_are_encoded_together():
     assert len(calls) < len(words) / 2
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_word_is_encoded_once_whatever_mark_follows_it(name):
+    words = ["".join(w) for w in product("bcdf", "aé", "lmnr", "io")]
+    texts = ["x " + " ".join(w + mark for w in words) for mark in ",.;:!?)"]
+    coder, got = Encoder(tokenizer_file(name)), []
+
+    class Recorded:
+        """Keeps the texts that the tokenizer gets."""
+
+        def encode(self, units, **options):
+            got.extend(units)
+            return inner.encode(units, **options)
+
+        def encode_batch_fast(self, rows, **options):
+            got.extend(rows)
+            return inner.encode_batch_fast(rows, **options)
+
+    inner, coder.tokenizer = coder.tokenizer, Recorded()
+    assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == [plain_ids(name, t) for t in texts]
+    assert all("".join(got).count(w) == 1 for w in words)
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_texts_of_any_characters_get_the_tokenizer_s_ids(name, monkeypatch):
+    """Texts made up at random from characters that tokenizers treat in ways of their own."""
+    monkeypatch.setattr("mailplan.llm.tokens.CACHED_UNITS", 300)
+    monkeypatch.setattr("mailplan.llm.tokens.SLICE_BYTES", 2000)
+    draw = random.Random(5)
+    signs = [*"  \n\t\r,.;:!?)('-_aabcSsTtJ19éßΣσİıДд", "\0", "\x1c", "\x85", "\u00a0", "\u2003", "\u2028", "\u3000", "\u4000", "\u030c", "\u0307",
+             "\u0338", "\u0958", "\u212a", "“", "”", "’s", "日本", "क्", "😀", " the", " and,", "'ll", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(40))) for _ in range(1500)]
+    coder, plain = Encoder(tokenizer_file(name)), Tokenizer.from_str(tokenizer_file(name))
+    plain.encode_special_tokens = True
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert np.frombuffer(ids, coder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    assert len(coder.units) <= 300
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_shortest_texts_get_the_tokenizer_s_ids(name):
+    for texts in ([], [""], ["", ""], [" "], [","], ["", "a", ""]):
+        coder = Encoder(tokenizer_file(name))
+        assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == [plain_ids(name, t) for t in texts]
+
+
 def test_route_takes_the_rarest_shared_terms():
     df = np.array([9, 3, 5, 5, 1, 7, 8, 6, 5])
     assert route(np.array([0, 8, 4, 3, 3, 5, 2, 6, 7, 1]), *shared_terms(df, 5)) == [2, 3, 8, 7, 5, 6]
