@@ -4,6 +4,7 @@ BM25 fill the rest of its window."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +44,7 @@ def frequencies(pieces: DataFrame, dtype: np.dtype, vocabulary: int) -> Frequenc
         for b in batches:
             for x in b["ids"]:
                 ids = np.frombuffer(x, dtype)
-                df[np.unique(ids)] += 1
+                df[ids] += 1  # an id that repeats counts once
                 size, length = size + 1, length + len(ids)
         held = np.flatnonzero(df)
         yield pd.DataFrame({"term": [-2, -1, *held], "n": [length, size, *df[held]]})
@@ -67,9 +68,10 @@ def shared_terms(df: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
 def route(ids: np.ndarray, terms: np.ndarray, places: np.ndarray) -> list[int]:
     """The piece's rarest terms among the ``shared_terms``, the rarest first: rarer
     ones gather too few pieces to fill a shard."""
-    found = np.sort(places[ids])
-    found = found[:np.searchsorted(found, len(terms))]
-    return terms[found[np.flatnonzero(np.diff(found, prepend=-1))[:ROUTE_TERMS]]].tolist()
+    found = places[ids]
+    found.sort()
+    found = found[:found.searchsorted(len(terms))]
+    return terms[np.append(found[:1], found[1:][found[1:] != found[:-1]][:ROUTE_TERMS - 1])].tolist()
 
 
 class ShardIndex:
@@ -155,14 +157,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
         size = coder.dtype.itemsize
         end, step = np.array([end_id], coder.dtype).tobytes(), window * size
         for b in batches:
-            for low in range(0, b.num_rows, 200):  # only so many texts at a time become Python's
-                part, out = b.slice(low, 200), []
-                for row, ids in enumerate(coder.encode(part.column("text").to_pylist())):
+            found = enumerate(coder.encode(b.column("text")))
+            while part := list(islice(found, 200)):  # only so many texts' ids are held at a time
+                out = []
+                for row, ids in part:
                     ids += end
                     out += [(row, at // size, len(ids) // size, ids[at:at + step]) for at in range(0, len(ids), step)]
                 row, start, tokens, ids = zip(*out)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(start, pa.int64()), pa.array(tokens, pa.int64()), pa.array(ids, pa.binary())],
+                    [b.column("doc_id").take(pa.array(row)), pa.array(start, pa.int64()), pa.array(tokens, pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "start", "doc_tokens", "ids"])
 
     pieces = cut_lineage(rows.mapInArrow(cut, f"doc_id {kind}, start long, doc_tokens long, ids binary"))

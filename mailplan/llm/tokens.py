@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_UNITS = 1 << 19
-SLICE_BYTES = 1 << 22
+CACHED_UNITS = 1 << 18
+SLICE_BYTES = 1 << 21
 JOINED_UNITS = 50
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 BLANK, MARK = 1, 2
@@ -124,8 +124,10 @@ class Encoder:
         offsets, data = _parts(units)
         starts = np.arange(0, len(units), JOINED_UNITS)
         bounds, text = [*offsets[starts].tolist(), int(offsets[-1])], memoryview(data)
-        found = self.tokenizer.encode_batch_fast([str(text[a:b], "utf-8") for a, b in zip(bounds, bounds[1:])], add_special_tokens=False)
-        rows = [np.array(x.ids, self.dtype) for x in found]
+        joined, rows = [str(text[a:b], "utf-8") for a, b in zip(bounds, bounds[1:])], []
+        for low in range(0, len(joined), 100):  # the library's results take much memory
+            found = self.tokenizer.encode_batch_fast(joined[low:low + 100], add_special_tokens=False)
+            rows += [np.array(x.ids, self.dtype) for x in found]
         ids, tokens = np.concatenate(rows), np.array([len(r) for r in rows])
         weights, want = (self.ends, np.ones(len(units), np.int64)) if self.lengths is None else (self.lengths, np.diff(offsets))
         sure = np.add.reduceat(weights[ids], np.cumsum(tokens) - tokens) == np.add.reduceat(want, starts)
