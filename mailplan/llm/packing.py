@@ -91,16 +91,17 @@ class ShardIndex:
         df = corpus.df[term]
         weight = (np.log1p((corpus.pieces - df + 0.5) / (df + 0.5)) * tf * (K1 + 1)
                   / (tf + K1 * (1 - B + B * (length / corpus.length)[owner])))
-        order = np.argsort(term, kind="stable")
+        order = np.argsort(term.astype(pieces[0].dtype), kind="stable")  # small numbers sort faster
         self.docs, self.weight = owner[order], weight[order]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(term))])
 
     def neighbours(self, seed: int) -> np.ndarray:
         """All pieces, those most like ``seed`` first; equal ones in their order."""
         low, high = self.first[self.terms[seed]], self.first[self.terms[seed] + 1]
-        size = high - low
-        at = np.repeat(low - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-        return np.argsort(-np.bincount(self.docs[at], self.weight[at], self.size), kind="stable")
+        ends = np.cumsum(high - low)
+        at = np.arange(ends[-1])
+        at += np.repeat(high - ends, high - low)
+        return np.argsort(-np.bincount(self.docs.take(at), self.weight.take(at), self.size), kind="stable")
 
 
 def pack_shard(pieces: list[np.ndarray], window: int, corpus: Frequencies) -> Iterator[list[tuple[int, int, int]]]:
