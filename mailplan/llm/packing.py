@@ -68,10 +68,11 @@ def shared_terms(df: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
 def route(ids: np.ndarray, terms: np.ndarray, places: np.ndarray) -> list[int]:
     """The piece's rarest terms among the ``shared_terms``, the rarest first: rarer
     ones gather too few pieces to fill a shard."""
-    found = places[ids]
+    found = places.take(ids)
     found.sort()
     found = found[:found.searchsorted(len(terms))]
-    return terms[np.append(found[:1], found[1:][found[1:] != found[:-1]][:ROUTE_TERMS - 1])].tolist()
+    firsts = np.flatnonzero(found[1:] != found[:-1])[:ROUTE_TERMS - 1] + 1
+    return terms[np.append(found[:1], found[firsts])].tolist()
 
 
 class ShardIndex:

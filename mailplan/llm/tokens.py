@@ -75,7 +75,7 @@ KINDS, ALLOWED = _cut_tables()
 
 def _pairs(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The two bytes before each place, as one number."""
-    return data[at - 2].astype(np.uint16) << 8 | data[at - 1]
+    return data.take(at - 2, mode="wrap").astype(np.uint16) << 8 | data.take(at - 1)
 
 
 def _binary(offsets: np.ndarray, data: pa.Buffer) -> pa.LargeBinaryArray:
@@ -110,10 +110,10 @@ class Encoder:
 
     def _cuts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Where pieces begin in ``data``, the texts that begin at ``starts``."""
-        kinds = self.kinds[data]
-        at = np.flatnonzero(kinds[1:]) + 1
+        kinds = np.frombuffer(data.tobytes().translate(self.kinds.tobytes()), np.uint8)
+        at = np.flatnonzero(kinds[1:] > 0) + 1
         cut = np.zeros(len(data) + 1, bool)
-        cut[at[ALLOWED[_pairs(data, at)] & kinds[at] > 0]] = True
+        cut[at] = ALLOWED.take(_pairs(data, at)) & kinds.take(at) > 0
         cut[starts] = True
         return np.flatnonzero(cut[:-1])
 
